@@ -31,7 +31,7 @@ def parse_datetime(c, pattern: str = DATETIME_PATTERN) -> Column:
 
 def parse_short_date(c) -> Column:
     """Parse ``d-MMM-yy`` text as a date, reading years 69 to 99 as 19xx; NULL when it does not parse."""
-    d = F.try_to_date(strip_ws(_col(c)), F.lit(SHORT_DATE_PATTERN))
+    d = F.try_to_date(strip_ws(_col(c)), SHORT_DATE_PATTERN)
     return F.when(F.year(d) >= 2000 + CENTURY_PIVOT, F.add_months(d, -1200)).otherwise(d)
 
 

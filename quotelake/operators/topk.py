@@ -35,6 +35,9 @@ def high_low(df: DataFrame, value: str, k: int = 10, label: str = "which", out:
 
 
 def nearest(df: DataFrame, value: str, k: int = 10, target: float = 0.0, place: str = "place") -> DataFrame:
-    """The ``k`` values closest to ``target``, ties to the smaller signed value; the signed value is kept."""
-    order = [F.abs(F.col(value) - F.lit(target)).asc(), F.col(value).asc()]
+    """The ``k`` values closest to ``target``, ties to the smaller signed value; the signed value is kept.
+
+    Zero and negative zero compare equal, so their text orders them last (``-0.0`` first).
+    """
+    order = [F.abs(F.col(value) - F.lit(target)).asc(), F.col(value).asc(), F.col(value).cast("string").asc()]
     return top_k(df.where(F.col(value).isNotNull()), k, order, place)
