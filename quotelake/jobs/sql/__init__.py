@@ -28,11 +28,16 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
-    """Jobs that have a reference statement (shared step files start with ``WITH`` or ``,`` and are left out)."""
+    """Jobs that have a reference statement.
+
+    Shared step files are left out: they have no ``-- after:`` line and start with
+    ``WITH`` or a ``,`` that continues one.
+    """
     names = []
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
-            body = "\n".join(l for l in entry.read_text().splitlines() if not l.startswith("--")).lstrip()
-            if not (body.startswith("WITH") or body.startswith(",")):
+            text = entry.read_text()
+            body = "\n".join(l for l in text.splitlines() if not l.startswith("--")).lstrip()
+            if text.startswith(_AFTER) or not (body.startswith("WITH") or body.startswith(",")):
                 names.append(entry.name[:-4])
     return sorted(names)

@@ -8,8 +8,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
+from quotelake.executors import ship_by_value
 
 
+ship_by_value(__name__)
+
 def extremes(df: DataFrame, cols: list[str], by: list[str] | tuple = ()) -> DataFrame:
     """Largest and smallest value of each column in one pass: ``max_<c>``, ``min_<c>``."""
     aggs = []

@@ -55,6 +55,8 @@ VALUATION_HISTORY = StructType([
     StructField("daily_change", STORED_VALUE),
     StructField("percentage_change", STORED_PCT),
 ])
+# The stored history with the revision of the valuation each row came from.
+VALUATION_HISTORY_REVISED = StructType(VALUATION_HISTORY.fields + [StructField("revision", LongType())])
 # A published valuation: unrounded values plus a revision that grows when a late
 # day changes the previous-day baseline of a day already published.
 VALUATION_MESSAGE = StructType([
