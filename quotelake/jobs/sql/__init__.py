@@ -3,7 +3,8 @@
 Each ``<job>.sql`` is one statement over the input tables registered as views under their
 own names. Steps shared by several statements live in their own files; a statement names
 them on its first line as ``-- after: <file> <file> ...`` and they are put in front of it,
-in that order.
+in that order. A stream whose final table equals a batch job's result names that job's
+statement the same way.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def reference_sql(name: str) -> str:
     first, _, rest = text.partition("\n")
     if not first.startswith(_AFTER):
         return text
-    steps = [_text(step) for step in first[len(_AFTER):].split()]
+    steps = [reference_sql(step) for step in first[len(_AFTER):].split()]
     return "".join(steps) + rest
 
 
