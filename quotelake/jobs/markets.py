@@ -174,14 +174,13 @@ def stocks_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticks_decode(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Typed trades; lines without a usable symbol or price go to ``<out>/outcome=rejected`` with id and line."""
-    parsed = ticks.parse_ticks(read_table(spark, data_dir, "trade_ticks"))
+    parsed = ticks.parse_ticks(read_table(spark, data_dir, "trade_ticks").distinct())
     good, _ = split_by_outcome(spark, parsed, out_path or fresh_dir(spark, "ticks_decode"))
     return ticks.accepted(good)
 
 
 def ticks_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = ticks.parse_ticks(read_table(spark, data_dir, "trade_ticks"))
-    return ticks.price_stats(ticks.accepted(parsed))
+    return ticks.price_stats_from_lines(read_table(spark, data_dir, "trade_ticks"))
 
 
 # Number files --------------------------------------------------------------------------------

@@ -50,10 +50,16 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 
 def used_envelopes(messages: DataFrame) -> DataFrame:
-    """The lowest-offset usable envelope of each (topic, part_no, trade_date)."""
-    env = usable_envelopes(messages)
-    first = F.min_by(F.struct("msg_offset", "published_at", "tickers"), F.col("msg_offset"))
+    """The lowest-offset usable envelope of each (topic, part_no, trade_date).
+
+    Unusable records take part with a NULL ordering, which ``min_by`` ignores, so no
+    filter over the decoded value is needed before the aggregation.
+    """
+    env = decode_envelopes(messages)
+    usable_offset = F.when(F.col("reject_reason").isNull(), F.col("msg_offset"))
+    first = F.min_by(F.struct("msg_offset", "published_at", "tickers"), usable_offset)
     return (env.groupBy("topic", "part_no", "trade_date").agg(first.alias("e"))
+            .where(F.col("e").isNotNull())
             .select("topic", "part_no", "trade_date", "e.msg_offset", "e.published_at", "e.tickers"))
 
 
@@ -71,10 +77,10 @@ def _market_days(messages: DataFrame) -> DataFrame:
     partition picks that exchange's used envelope, so both sides come out of the same
     shuffle.
     """
-    env = usable_envelopes(messages)
+    env = decode_envelopes(messages)
     sides = []
     for p in EXCHANGES:
-        pick = F.when(F.col("part_no") == p, F.col("msg_offset"))
+        pick = F.when((F.col("part_no") == p) & F.col("reject_reason").isNull(), F.col("msg_offset"))
         sides.append(F.min_by(F.struct("msg_offset", "published_at", "tickers"), pick).alias(f"e{p}"))
     return env.groupBy("topic", "trade_date").agg(*sides)
 
@@ -93,10 +99,11 @@ def day_alignment(messages: DataFrame) -> DataFrame:
 
 def exchange_gaps(messages: DataFrame) -> DataFrame:
     """Days on which exactly one exchange of a market sent a usable envelope, and which one is missing."""
-    env = usable_envelopes(messages).where(F.col("part_no").isin(list(EXCHANGES)))
+    env = decode_envelopes(messages)
+    usable = F.col("reject_reason").isNull()
     seen = env.groupBy("topic", "trade_date").agg(
-        F.max((F.col("part_no") == 0).cast("int")).alias("has0"),
-        F.max((F.col("part_no") == 1).cast("int")).alias("has1"))
+        F.max(F.when(usable & (F.col("part_no") == 0), 1).otherwise(0)).alias("has0"),
+        F.max(F.when(usable & (F.col("part_no") == 1), 1).otherwise(0)).alias("has1"))
     return (seen.where(F.col("has0") + F.col("has1") == 1)
             .select("topic", "trade_date", F.when(F.col("has0") == 1, 1).otherwise(0).cast("int").alias("missing_part_no")))
 
@@ -140,5 +147,6 @@ def on_trading_days(quotes: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def quoted_tickers(messages: DataFrame) -> DataFrame:
     """Every ticker text that appears in some usable envelope, on any topic and day."""
-    return (usable_envelopes(messages).select(F.explode("tickers.TICK").alias("ticker"))
-            .where(F.col("ticker").isNotNull()).distinct())
+    env = decode_envelopes(messages)
+    ticks = F.when(F.col("reject_reason").isNull(), F.col("tickers.TICK"))
+    return env.select(F.explode(ticks).alias("ticker")).where(F.col("ticker").isNotNull()).distinct()

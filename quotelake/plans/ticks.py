@@ -16,46 +16,58 @@ from quotelake.functions.numeric import is_number_text, round_half_up, spread_pc
 from quotelake.functions.text import strip_ws
 
 TICK_COLUMNS = ["tick_id", "traded_at", "ticker", "price", "qty"]
-_NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")
-_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Type names of JSON numbers as Spark's VARIANT reports them (DECIMAL carries its precision).
+_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)\b"
+_INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def _type_of(v: F.Column, path: str) -> F.Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def _is_one_of(t: F.Column, names: tuple[str, ...]) -> F.Column:
-    cond = F.lit(False)
-    for n in names:
-        cond = cond | (t == n) | t.startswith(n + "(")
-    return F.coalesce(cond, F.lit(False))
-
-
 def parse_ticks(raw: DataFrame) -> DataFrame:
-    """Trades with ``ticker``, ``price`` (double) and ``qty``, and a ``reject_reason`` (NULL when accepted)."""
-    v = F.try_parse_json("line")
-    out = raw.select("tick_id", "traded_at", "line", v.alias("_v"))
-    root_t = F.schema_of_variant(F.col("_v"))
-    tick_t = _type_of(F.col("_v"), "$.TICK")
-    price_t = _type_of(F.col("_v"), "$.PRICE")
-    qty_t = _type_of(F.col("_v"), "$.QTY")
-    price_text = strip_ws(F.try_variant_get("_v", "$.PRICE", "string"))
-    price = (F.when(_is_one_of(price_t, _NUMERIC), F.try_variant_get("_v", "$.PRICE", "double"))
-             .when((price_t == "STRING") & is_number_text(price_text), price_text.try_cast("double")))
-    ok_object = F.coalesce(root_t.startswith("OBJECT"), F.lit(False))
-    reason = (F.when(F.col("_v").isNull(), F.lit("not_json"))
-              .when(~ok_object, F.lit("not_object"))
-              .when(F.coalesce(tick_t != "STRING", F.lit(True)), F.lit("no_ticker"))
+    """Trades with ``ticker``, ``price`` (double) and ``qty``, and a ``reject_reason`` (NULL when accepted).
+
+    The line is parsed once; every later step reads the extracted columns.
+    """
+    parsed = raw.select("tick_id", "traded_at", "line", F.try_parse_json("line").alias("_v"))
+    parts = parsed.select(
+        "tick_id", "traded_at", "line",
+        F.col("_v").isNotNull().alias("_json"),
+        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        F.coalesce(_type_of(F.col("_v"), "$.TICK") == "STRING", F.lit(False)).alias("_tick_ok"),
+        _type_of(F.col("_v"), "$.PRICE").alias("_price_t"),
+        _type_of(F.col("_v"), "$.QTY").alias("_qty_t"),
+        F.try_variant_get("_v", "$.TICK", "string").alias("ticker"),
+        F.try_variant_get("_v", "$.PRICE", "double").alias("_price_num"),
+        strip_ws(F.try_variant_get("_v", "$.PRICE", "string")).alias("_price_text"),
+        F.try_variant_get("_v", "$.QTY", "bigint").alias("_qty_num"))
+    price = (F.when(F.coalesce(F.col("_price_t").rlike(_NUMERIC), F.lit(False)), F.col("_price_num"))
+             .when((F.col("_price_t") == "STRING") & is_number_text("_price_text"), F.col("_price_text").try_cast("double")))
+    reason = (F.when(~F.col("_json"), F.lit("not_json"))
+              .when(~F.col("_object"), F.lit("not_object"))
+              .when(~F.col("_tick_ok"), F.lit("no_ticker"))
               .when(price.isNull(), F.lit("no_price")))
-    return out.select(
-        "tick_id", "traded_at", F.try_variant_get("_v", "$.TICK", "string").alias("ticker"), price.alias("price"),
-        F.when(_is_one_of(qty_t, _INTEGRAL), F.try_variant_get("_v", "$.QTY", "bigint")).alias("qty"),
-        "line", reason.alias("reject_reason"))
+    qty = F.when(F.coalesce(F.col("_qty_t").rlike(_INTEGRAL), F.lit(False)), F.col("_qty_num"))
+    return parts.select("tick_id", "traded_at", "ticker", price.alias("price"), qty.alias("qty"), "line",
+                        reason.alias("reject_reason"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    """Accepted trades, each tick id once."""
-    return parsed.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(["tick_id"])
+    """Accepted trades, each tick id once (copies of a tick are identical rows).
+
+    Meant for parsed rows that have been stored: on stored columns the rejection filter
+    is cheap. ``price_stats_from_lines`` shows the in-memory path.
+    """
+    return parsed.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS).distinct()
+
+
+def _stats(ticks: DataFrame) -> DataFrame:
+    agg = ticks.groupBy("ticker").agg(F.max("price").alias("mx"), F.min("price").alias("mn"),
+                                      F.avg("price").alias("mean"), F.count("price").alias("_n"))
+    return agg.where(F.col("_n") > 0).select(
+        "ticker", round_half_up("mx", 2).alias("max_price"), round_half_up("mn", 2).alias("min_price"),
+        round_half_up("mean", 2).alias("avg_price"), round_half_up(spread_pct("mx", "mn", "mean"), 2).alias("spread_pct"))
 
 
 def price_stats(ticks: DataFrame) -> DataFrame:
@@ -64,8 +76,17 @@ def price_stats(ticks: DataFrame) -> DataFrame:
     The aggregation combines per task before the shuffle, so a ticker that carries a large
     share of all trades still sends one partial row per task.
     """
-    agg = ticks.groupBy("ticker").agg(F.max("price").alias("mx"), F.min("price").alias("mn"),
-                                      F.avg("price").alias("mean"))
-    return agg.select("ticker", round_half_up("mx", 2).alias("max_price"), round_half_up("mn", 2).alias("min_price"),
-                      round_half_up("mean", 2).alias("avg_price"),
-                      round_half_up(spread_pct("mx", "mn", "mean"), 2).alias("spread_pct"))
+    return _stats(ticks)
+
+
+def price_stats_from_lines(raw: DataFrame) -> DataFrame:
+    """``price_stats`` straight from raw tick lines in one pass over them.
+
+    Copies of a tick are collapsed on the raw rows (a hash aggregation) before parsing.
+    Rejected lines keep a NULL ticker and price instead of being filtered out, so no
+    filter is pushed beneath the parse to repeat it; their empty group is dropped after
+    the aggregation.
+    """
+    parsed = parse_ticks(raw.select("tick_id", "traded_at", "line").distinct())
+    ok = F.col("reject_reason").isNull()
+    return _stats(parsed.select(F.when(ok, F.col("ticker")).alias("ticker"), F.when(ok, F.col("price")).alias("price")))
