@@ -47,6 +47,11 @@ def flights_carrier_total_delay(spark: SparkSession, data_dir: str) -> DataFrame
     return flights.carrier_total_delay(_legs(spark, data_dir))
 
 
+def flights_carrier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs and summed delay per carrier."""
+    return flights.carrier_totals(_legs(spark, data_dir))
+
+
 def flights_origin_delay(spark: SparkSession, data_dir: str, origin: str = "JFK") -> DataFrame:
     return flights.origin_delay(_legs(spark, data_dir), origin)
 
@@ -205,6 +210,11 @@ def numbers_nearest_zero(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return numbers.nearest_zero(_lines(spark, data_dir), k)
 
 
+def numbers_prime_counts(spark: SparkSession, data_dir: str, kind: str = "delimited") -> DataFrame:
+    """Integer tokens and primes among them per number file."""
+    return numbers.prime_counts(_lines(spark, data_dir), kind)
+
+
 def numbers_export_delimited(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              files: int = 4) -> DataFrame:
     """Write the delimited files' integers as ``files`` comma-terminated files and read them back."""

@@ -65,11 +65,11 @@ def _report(spark: SparkSession, data_dir: str, investor: str | None, out_path:
     portfolios = read_table(spark, data_dir, "portfolios")
     bridge = read_table(spark, data_dir, "investor_portfolios")
     pairs = portfolios_of(investors, bridge, portfolios, investor)
-    rows = portfolio.report_rows(portfolio_valuation(spark, data_dir), pairs)
-    # The rows feed both the text reports and the returned table: materialise them once
-    # in the shared checkpoint folder so neither recomputes the valuation.
+    # Five sections aggregate the same valuations, and the rows feed both the text
+    # reports and the returned table: checkpoint each once in the shared folder.
     ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint()
+    valuations = portfolio_valuation(spark, data_dir).checkpoint()
+    rows = portfolio.report_rows(valuations, pairs).checkpoint()
     write_report(rows, out_path or fresh_dir(spark, name) + "/reports")
     return rows
 

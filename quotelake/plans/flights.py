@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import int_or_zero
-from quotelake.operators.aggregates import arg_max
+from quotelake.operators.aggregates import arg_max, totals
 from quotelake.operators.filters import matching
 from quotelake.operators.topk import top_k
 
@@ -55,6 +55,12 @@ def carrier_total_delay(legs: DataFrame) -> DataFrame:
     return top_k(sums, 1, [F.col("total_delay").desc(), F.col("carrier").asc()], place=None)
 
 
+def carrier_totals(legs: DataFrame) -> DataFrame:
+    """Number of legs and summed departure plus arrival delay of every carrier."""
+    out = totals(legs, ["carrier"], _total())
+    return out.select("carrier", F.col("n").alias("n_flights"), F.col("total").cast("bigint").alias("total_delay"))
+
+
 def origin_delay(legs: DataFrame, origin: str = "JFK") -> DataFrame:
     """Number of legs leaving ``origin`` and their mean departure delay (NULL with no legs)."""
     return matching(legs, origin=origin).agg(

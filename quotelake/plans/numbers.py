@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import is_integer_text, is_number_text
 from quotelake.functions.text import split_tokens
-from quotelake.operators.aggregates import min_max_by_file
+from quotelake.operators.aggregates import is_prime, min_max_by_file
 from quotelake.operators.topk import high_low, nearest
 
 TOKEN_COLUMNS = ["line_id", "file_name", "line_no", "pos", "token", "value"]
@@ -56,3 +56,17 @@ def nearest_zero(lines: DataFrame, k: int = 10, target: float = 0.0) -> DataFram
     """The ``k`` decimals of the ``/floats/`` files closest to ``target``, ties to the smaller signed value."""
     vals = tokens(lines.where(F.col("file_name").contains("/floats/"))).select("value")
     return nearest(vals, "value", k, target).select("place", "value")
+
+
+def prime_counts(lines: DataFrame, kind: str = "delimited") -> DataFrame:
+    """Per number file of one kind: how many integer tokens it holds and how many of them are prime.
+
+    Each distinct value is tested once (exact Miller-Rabin on 64-bit integers, a whole
+    Arrow batch per call); the counts then join back on the value.
+    """
+    ints = integers(lines, kind)
+    distinct = ints.select("value").distinct()
+    tested = distinct.select("value", is_prime("value").alias("prime"))
+    return (ints.join(tested, "value", "inner")
+            .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_values"),
+                                      F.count_if(F.col("prime")).alias("n_primes")))

@@ -208,3 +208,27 @@ def test_json_encoded_once_or_twice_round_trips(spark):
 def test_key_partition(spark):
     df = spark.createDataFrame([("Key7",), ("Key10",), ("bad",)], "k string")
     assert [r.p for r in df.select(key_partition("k").alias("p")).collect()] == [1, 0, None]
+
+
+def test_prime_counts_per_file_match_trial_division(spark, root):
+    from quotelake.sources.files import read_table
+    lines = read_table(spark, f"{root}/sf0.001", "number_lines")
+    got = {r.file_name: (r.n_values, r.n_primes) for r in numbers.prime_counts(lines, "delimited").collect()}
+
+    def prime(n):
+        if n < 2:
+            return False
+        if n % 2 == 0:
+            return n == 2
+        i = 3
+        while i * i <= n:
+            if n % i == 0:
+                return False
+            i += 2
+        return True
+
+    expected = {}
+    for r in numbers.integers(lines, "delimited").collect():
+        n, p = expected.get(r.file_name, (0, 0))
+        expected[r.file_name] = (n + 1, p + prime(r.value))
+    assert got == expected
