@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.plans import feed
+from quotelake.functions.messages import encode_json
 from quotelake.session import fresh_dir
+from quotelake.sinks.topics import to_topic_rows, write_topic
 from quotelake.sources.files import read_table
 
 
@@ -45,3 +48,17 @@ def quotes_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded quotes dated on trading days only."""
     holidays = read_table(spark, data_dir, "market_holidays")
     return feed.on_trading_days(feed.decoded_quotes(_messages(spark, data_dir)), holidays)
+
+
+def quote_topic_publish(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Publish decoded quotes back as the quote topic: one keyed message per exchange and day.
+
+    The key is the ISO day, the partition the exchange and the value the packed envelope
+    encoded twice, as the feed carries it. Returns the messages read back from the topic.
+    """
+    packed = feed.pack_envelopes(feed.decoded_quotes(_messages(spark, data_dir)))
+    rows = to_topic_rows(packed, F.col("topic"), encode_json(F.struct("tickers"), twice=True),
+                         key=F.date_format("trade_date", "yyyy-MM-dd"), partition=F.col("part_no"))
+    out = out_path or fresh_dir(spark, "quote_topic_publish")
+    write_topic(rows, path=out, stream=False)
+    return spark.read.parquet(out)

@@ -9,7 +9,10 @@ from quotelake.operators.joins import portfolios_of
 from quotelake.plans import feed, portfolio
 from quotelake.session import ensure_checkpoint_dir, fresh_dir
 from quotelake.sinks.reports import write_report
+from quotelake.sinks.tables import write_routed
+from quotelake.sinks.topics import write_topic
 from quotelake.sources.files import read_table
+from quotelake.streaming.valuation_streams import publish_valuations
 
 SERIES = portfolio.SERIES
 
@@ -90,3 +93,32 @@ def unquoted_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, holdings = _inputs(spark, data_dir)
     quoted = feed.quoted_tickers(messages)
     return holdings.join(quoted, "ticker", "left_anti").select("investor_id", "portfolio_id", "ticker", "quantity")
+
+
+def valuation_topic_publish(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Publish every daily valuation as an unkeyed message on the valuation topic; return the messages read back."""
+    v = portfolio.valuation_exact(*_inputs(spark, data_dir))
+    msgs = v.select(*portfolio.KEY, F.col("total_exact").cast("double").alias("total_value"),
+                    F.col("change_exact").cast("double").alias("daily_change"),
+                    (F.try_divide(F.col("change_exact").cast("double"), F.col("total_exact").cast("double"))
+                     * F.lit(100.0)).alias("percentage_change"),
+                    F.col("total_exact").cast("string").alias("total_exact"),
+                    F.col("change_exact").cast("string").alias("change_exact"), F.lit(1).cast("bigint").alias("revision"))
+    out = out_path or fresh_dir(spark, "valuation_topic_publish")
+    write_topic(publish_valuations(msgs), path=out, stream=False)
+    return spark.read.parquet(out)
+
+
+def valuation_history_routed(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the daily valuations routed to one folder per investor and portfolio; return them read back."""
+    out = out_path or fresh_dir(spark, "valuation_history_routed")
+    write_routed(portfolio_valuation(spark, data_dir), out, SERIES, mode="overwrite")
+    return spark.read.parquet(out).select(*portfolio.KEY, "total_value", "daily_change", "percentage_change")
+
+
+def report_text(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every portfolio's text report and return its lines with the report each belongs to."""
+    out = out_path or fresh_dir(spark, "report_text") + "/reports"
+    all_investors_report(spark, data_dir, out)
+    lines = spark.read.text(out)
+    return lines.select("investor_id", "portfolio_id", F.col("value").alias("line"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.functions.numeric import is_integer_text
+from quotelake.functions.numeric import is_integer_text, is_number_text
 from quotelake.functions.text import split_tokens, strip_ws
 from quotelake.schemas import TABLES
 
@@ -54,8 +54,11 @@ def read_ticks(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_tokens(spark: SparkSession, path: str | list[str], dtype: str = "bigint") -> DataFrame:
     """One row per token of text files whose tokens are separated by spaces or tabs."""
     lines = spark.read.text(path)
-    return lines.select(F.explode(split_tokens("value")).alias("token")).select(
-        F.col("token").try_cast(dtype).alias("value"))
+    token = F.col("token")
+    integral = dtype in ("tinyint", "smallint", "int", "bigint")
+    value = F.when(is_integer_text(token), token.try_cast(dtype)) if integral else \
+        F.when(is_number_text(token), token.try_cast(dtype))
+    return lines.select(F.explode(split_tokens("value")).alias("token")).select(value.alias("value"))
 
 
 def read_delimited(spark: SparkSession, path: str | list[str]) -> DataFrame:
