@@ -179,9 +179,9 @@ def stocks_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticks_decode(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Typed trades; lines without a usable symbol or price go to ``<out>/outcome=rejected`` with id and line."""
-    parsed = ticks.parse_ticks(read_table(spark, data_dir, "trade_ticks").distinct())
+    parsed = ticks.parse_unique_ticks(read_table(spark, data_dir, "trade_ticks"))
     good, _ = split_by_outcome(spark, parsed, out_path or fresh_dir(spark, "ticks_decode"))
-    return ticks.accepted(good)
+    return good.select(*ticks.TICK_COLUMNS)
 
 
 def ticks_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ POSITIONS = {0: ("leg_id", "bigint"), 1: ("fl_date", "string"), 2: ("tail_num",
 
 def parse_legs(records: DataFrame) -> DataFrame:
     """Legs with integer delays and a ``reject_reason`` (NULL when accepted); a repeated leg counts once."""
-    legs = records.dropDuplicates(["leg_id"])
+    # Rows repeating a leg are exact copies, so a distinct over the used columns keeps one
+    # per leg as a hash aggregation that combines copies before the shuffle.
+    legs = records.select("leg_id", "fl_date", "carrier", "origin", "dest", "dep_delay", "arr_delay").distinct()
     dep, dep_ok = int_or_zero("dep_delay")
     arr, arr_ok = int_or_zero("arr_delay")
     reason = F.when(~dep_ok, F.lit("bad_dep_delay")).when(~arr_ok, F.lit("bad_arr_delay"))

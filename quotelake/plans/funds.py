@@ -23,7 +23,11 @@ def parse_navs(raw: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    """Parsed rows, one per fund and day."""
+    """Parsed rows, one per fund and day.
+
+    De-duplicating on the key (rather than on every column) lets unused columns be pruned
+    from the scan; the remaining numeric columns still aggregate by hash.
+    """
     return parsed.where(F.col("reject_reason").isNull()).select(*FUND_COLUMNS).dropDuplicates(["fund_code", "nav_date"])
 
 

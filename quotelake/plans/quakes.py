@@ -25,7 +25,7 @@ def parse_quakes(raw: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    """Parsed quakes, each once."""
+    """Parsed quakes, each once; de-duplicating on the id lets each analysis prune the columns it does not use."""
     return parsed.where(F.col("reject_reason").isNull()).select(*QUAKE_COLUMNS).dropDuplicates(["quake_id"])
 
 

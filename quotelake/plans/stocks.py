@@ -17,6 +17,11 @@ BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume"]
 
 
 def unique_bars(bars: DataFrame) -> DataFrame:
+    """One bar per (ticker, trade_date).
+
+    De-duplicating on the key lets each analysis prune the columns it does not read, and
+    the numeric columns left aggregate by hash, combined before the shuffle.
+    """
     return bars.dropDuplicates(["ticker", "trade_date"])
 
 

@@ -82,11 +82,20 @@ def price_stats(ticks: DataFrame) -> DataFrame:
 def price_stats_from_lines(raw: DataFrame) -> DataFrame:
     """``price_stats`` straight from raw tick lines in one pass over them.
 
-    Copies of a tick are collapsed on the raw rows (a hash aggregation) before parsing.
-    Rejected lines keep a NULL ticker and price instead of being filtered out, so no
-    filter is pushed beneath the parse to repeat it; their empty group is dropped after
-    the aggregation.
+    Lines are parsed first and copies of a tick collapsed on the small typed columns, so
+    the shuffle never carries the raw text. Rejected lines keep a NULL ticker and price
+    instead of being filtered out: no filter is pushed beneath the parse to repeat it,
+    and their empty group is dropped after the aggregation.
     """
-    parsed = parse_ticks(raw.select("tick_id", "traded_at", "line").distinct())
+    parsed = parse_ticks(raw)
     ok = F.col("reject_reason").isNull()
-    return _stats(parsed.select(F.when(ok, F.col("ticker")).alias("ticker"), F.when(ok, F.col("price")).alias("price")))
+    one = parsed.select("tick_id", F.when(ok, F.col("ticker")).alias("ticker"),
+                        F.when(ok, F.col("price")).alias("price")).distinct()
+    return _stats(one.select("ticker", "price"))
+
+
+def parse_unique_ticks(raw: DataFrame) -> DataFrame:
+    """``parse_ticks`` with copies of a tick collapsed; only rejected rows keep their raw line."""
+    parsed = parse_ticks(raw)
+    line = F.when(F.col("reject_reason").isNotNull(), F.col("line"))
+    return parsed.select(*TICK_COLUMNS, line.alias("line"), "reject_reason").distinct()
