@@ -40,10 +40,12 @@ def flights_parse(spark: SparkSession, data_dir: str, out_path: str | None = Non
 
 
 def flights_worst_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier, id and total delay of the single leg with the largest departure plus arrival delay."""
     return flights.worst_delay(_legs(spark, data_dir))
 
 
 def flights_carrier_total_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier whose legs add up to the largest total delay."""
     return flights.carrier_total_delay(_legs(spark, data_dir))
 
 
@@ -53,18 +55,22 @@ def flights_carrier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_origin_delay(spark: SparkSession, data_dir: str, origin: str = "JFK") -> DataFrame:
+    """Number of legs leaving ``origin`` and their mean departure delay."""
     return flights.origin_delay(_legs(spark, data_dir), origin)
 
 
 def flights_daily_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed departure plus arrival delay of all legs per flight date."""
     return flights.daily_delay(_legs(spark, data_dir))
 
 
 def flights_carrier_delay(spark: SparkSession, data_dir: str, carrier: str = "AA") -> DataFrame:
+    """Number of legs of ``carrier`` and their mean total delay."""
     return flights.carrier_delay(_legs(spark, data_dir), carrier)
 
 
 def flights_route_daily_count(spark: SparkSession, data_dir: str, origin: str = "JFK", dest: str = "LAX") -> DataFrame:
+    """Legs per day on the ``origin`` to ``dest`` route."""
     return flights.route_daily_count(_legs(spark, data_dir), origin, dest)
 
 
@@ -82,22 +88,27 @@ def fund_parse(spark: SparkSession, data_dir: str, out_path: str | None = None)
 
 
 def fund_change_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest and smallest supplied daily and percentage change of each fund."""
     return funds.change_extremes(_navs(spark, data_dir))
 
 
 def fund_nav_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation of each fund's NAV."""
     return funds.nav_mean_std(_navs(spark, data_dir))
 
 
 def fund_nav_std_year(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Population standard deviation of each fund's NAV within ``year``."""
     return funds.nav_std_year(_navs(spark, data_dir), year)
 
 
 def fund_monthly_nav(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean NAV per fund and ``yyyy-MM``, newest month first."""
     return funds.monthly_nav(_navs(spark, data_dir), "year_month").orderBy("fund_code", F.col("month").desc())
 
 
 def fund_month_of_year_nav(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean NAV per fund and month of the year over all years, December first."""
     return funds.monthly_nav(_navs(spark, data_dir), "month_of_year").orderBy("fund_code", F.col("month").desc())
 
 
@@ -115,26 +126,32 @@ def quakes_parse(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 
 def quakes_strongest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` strongest quakes with their time and date."""
     return quakes.strongest(_quakes(spark, data_dir), k)
 
 
 def quakes_monthly_count(spark: SparkSession, data_dir: str, since: int = 2010) -> DataFrame:
+    """Quakes per ``yyyy-MM`` from year ``since`` on, months ascending."""
     return quakes.monthly_count(_quakes(spark, data_dir), since).orderBy("month")
 
 
 def quakes_yearly_count(spark: SparkSession, data_dir: str, since: int = 2000) -> DataFrame:
+    """Quakes and largest magnitude per year from ``since`` on, years ascending."""
     return quakes.yearly_count(_quakes(spark, data_dir), since).orderBy("year")
 
 
 def quakes_yearly_stats(spark: SparkSession, data_dir: str, lo: int = 2010, hi: int = 2020) -> DataFrame:
+    """Smallest, largest and mean magnitude per year in ``[lo, hi]``, years ascending."""
     return quakes.yearly_stats(_quakes(spark, data_dir), lo, hi).orderBy("year")
 
 
 def quakes_strongest_in_box(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` strongest quakes inside the default search box, as whole rows."""
     return quakes.strongest_in_box(_quakes(spark, data_dir), quakes.ATHENS_BOX, k)
 
 
 def quakes_year_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quake counts with one row per year and one column per month."""
     return quakes.year_month_pivot(_quakes(spark, data_dir)).orderBy("year")
 
 
@@ -152,26 +169,32 @@ def stocks_bars_load(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def stocks_peak_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's day or days of largest volume, ties kept."""
     return stocks.peak_volume_days(_bars(spark, data_dir))
 
 
 def stocks_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean volume per month of the year, months ascending."""
     return stocks.volume_by_month(_bars(spark, data_dir)).orderBy("month")
 
 
 def stocks_volume_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean volume per ticker, tickers ascending."""
     return stocks.volume_by_ticker(_bars(spark, data_dir)).orderBy("ticker")
 
 
 def stocks_widest_spread_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's day or days of largest high-low spread, ties kept."""
     return stocks.widest_spread_days(_bars(spark, data_dir))
 
 
 def stocks_avg_close(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """Mean close per ticker within ``year``."""
     return stocks.avg_close(_bars(spark, data_dir), year)
 
 
 def stocks_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tickers of the daily bars."""
     return stocks.tickers(_bars(spark, data_dir))
 
 
@@ -185,6 +208,7 @@ def ticks_decode(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 
 def ticks_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest, lowest and mean price and the spread in percent per ticker."""
     return ticks.price_stats_from_lines(read_table(spark, data_dir, "trade_ticks"))
 
 
@@ -195,18 +219,22 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbers_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token of every number file, with its value."""
     return numbers.tokens(_lines(spark, data_dir))
 
 
 def numbers_file_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest integer per delimited file and overall."""
     return numbers.file_min_max(_lines(spark, data_dir))
 
 
 def numbers_high_low_10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` lowest and ``k`` highest integers of the whitespace-separated integer files."""
     return numbers.high_low_10(_lines(spark, data_dir), k)
 
 
 def numbers_nearest_zero(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` decimals closest to zero, with their signs."""
     return numbers.nearest_zero(_lines(spark, data_dir), k)
 
 
