@@ -109,25 +109,41 @@ REPORT_COLUMNS = ["max_daily_change", "min_daily_change", "max_pct_change", "min
 def report_rows(valuations: DataFrame, pairs: DataFrame, lo: int = 2000, hi: int = 2002) -> DataFrame:
     """The five report sections for every portfolio in ``pairs``, in one long table.
 
-    ``pairs`` holds ``(investor_id, portfolio_id)``; valuations of other portfolios are
-    left out by a semi join before any statistic is computed. Each section is one
-    aggregation over the shared, filtered valuations.
+    ``pairs`` holds ``(investor_id, portfolio_id)``; other portfolios' valuations are left
+    out by a semi join first. One aggregation over three grouping sets (portfolio,
+    portfolio and year, portfolio and month) computes every statistic in a single scan
+    and shuffle. Each aggregated row then yields its section rows: extremes and mean/std
+    per portfolio, the same per year (mean/std only for years in ``[lo, hi]``), and the
+    monthly mean.
     """
-    v = valuations.join(pairs.select(*SERIES).distinct(), SERIES, "left_semi")
-
-    def shape(df, section, period):
-        cols = {c: (F.col(c).cast("double") if c in df.columns else F.lit(None).cast("double")) for c in REPORT_COLUMNS}
-        return df.select(*SERIES, F.lit(section).alias("section"), period.alias("period"),
-                         *[e.alias(c) for c, e in cols.items()])
-
-    parts = [
-        shape(change_extremes(v), "change_extremes", F.lit(None).cast("string")),
-        shape(change_extremes(v, by_year=True), "yearly_extremes", F.format_string("%04d", F.col("year"))),
-        shape(value_mean_std(v), "mean_std", F.lit(None).cast("string")),
-        shape(value_mean_std(v, lo, hi, by_year=True), "yearly_mean_std", F.format_string("%04d", F.col("year"))),
-        shape(monthly_avg(v), "monthly_avg", F.col("month")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    v = (valuations.join(pairs.select(*SERIES).distinct(), SERIES, "left_semi")
+         .select(*SERIES, F.year("trade_date").alias("year"), F.date_format("trade_date", "yyyy-MM").alias("month"),
+                 "daily_change", "percentage_change", F.col("total_value").cast("double").alias("value")))
+    stats = v.groupingSets([SERIES, SERIES + ["year"], SERIES + ["month"]], *SERIES, "year", "month").agg(
+        F.max("daily_change").cast("double").alias("max_daily_change"),
+        F.min("daily_change").cast("double").alias("min_daily_change"),
+        F.max("percentage_change").cast("double").alias("max_pct_change"),
+        F.min("percentage_change").cast("double").alias("min_pct_change"),
+        F.avg("value").alias("avg_value"), F.stddev_samp("value").alias("std_value"),
+        F.grouping_id().alias("_set"))
+    none = F.lit(None).cast("double")
+    extremes_cols = ["max_daily_change", "min_daily_change", "max_pct_change", "min_pct_change"]
+
+    def section(name, period, extremes: bool, mean: bool, std: bool = True):
+        vals = [F.col(c) if extremes else none for c in extremes_cols]
+        vals += [F.col("avg_value") if mean else none, F.col("std_value") if mean and std else none]
+        return F.struct(F.lit(name).alias("section"), period.alias("period"),
+                        *[x.alias(c) for x, c in zip(vals, REPORT_COLUMNS)])
+
+    year_text = F.format_string("%04d", F.col("year"))
+    in_range = F.col("year").between(lo, hi)
+    by_portfolio, by_year, by_month = 3, 1, 2  # grouping ids: a set bit marks a column left out
+    rows = (F.when(F.col("_set") == by_portfolio,
+                   F.array(section("change_extremes", F.lit(None).cast("string"), True, False),
+                           section("mean_std", F.lit(None).cast("string"), False, True)))
+            .when((F.col("_set") == by_year) & in_range,
+                  F.array(section("yearly_extremes", year_text, True, False),
+                          section("yearly_mean_std", year_text, False, True)))
+            .when(F.col("_set") == by_year, F.array(section("yearly_extremes", year_text, True, False)))
+            .otherwise(F.array(section("monthly_avg", F.col("month"), False, True, std=False))))
+    return stats.select(*SERIES, F.inline(rows))
