@@ -61,12 +61,9 @@ def nearest_zero(lines: DataFrame, k: int = 10, target: float = 0.0) -> DataFram
 def prime_counts(lines: DataFrame, kind: str = "delimited") -> DataFrame:
     """Per number file of one kind: how many integer tokens it holds and how many of them are prime.
 
-    Each distinct value is tested once (exact Miller-Rabin on 64-bit integers, a whole
-    Arrow batch per call); the counts then join back on the value.
+    The test is exact Miller-Rabin on 64-bit integers, a whole Arrow batch per call, run
+    where the tokens are; only one partial count per file and task is shuffled.
     """
     ints = integers(lines, kind)
-    distinct = ints.select("value").distinct()
-    tested = distinct.select("value", is_prime("value").alias("prime"))
-    return (ints.join(tested, "value", "inner")
-            .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_values"),
-                                      F.count_if(F.col("prime")).alias("n_primes")))
+    return ints.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_values"),
+                                         F.count_if(is_prime("value")).alias("n_primes"))
