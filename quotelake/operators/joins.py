@@ -48,7 +48,7 @@ def portfolios_of(investors: DataFrame, bridge: DataFrame, portfolios: DataFrame
     return pairs.join(ports, "portfolio_id", "inner").select("investor_id", "portfolio_id", "name", "cumulative")
 
 
-def positions(quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def positions(quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
     """Match holdings to quotes on the exact ticker; unmatched rows on either side drop out.
 
     ``position_value = price x quantity`` is exact (decimal). Holdings are broadcast when

@@ -77,7 +77,7 @@ def _value_days(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     yield pd.DataFrame(rows, columns=[c.split()[0] for c in VALUATION_SCHEMA.split(", ")])
 
 
-def value_portfolios(day_quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def value_portfolios(day_quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
     """Streaming valuations from complete-day quotes (``complete_day_quotes_stream``) and static holdings.
 
     The holdings join is stream-static; holdings are broadcast when provably small.

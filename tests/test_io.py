@@ -130,3 +130,9 @@ def test_database_setup_is_repeatable(spark, root, scratch):
     assert spark.table("test_db.valuation_history").schema["total_value"].dataType.simpleString() == "decimal(20,1)"
     bridge = read_table(spark, f"{root}/odd", "investor_portfolios")
     assert counts["investor_portfolios"] < bridge.count()
+
+
+def test_command_line_lists_every_job():
+    from quotelake.__main__ import available_jobs
+    jobs = available_jobs()
+    assert "portfolio_valuation" in jobs and "quote_feed_valuation" in jobs and "feed_stream" not in jobs
