@@ -36,11 +36,6 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     return out.withColumn("reject_reason", reason)
 
 
-def usable_envelopes(messages: DataFrame) -> DataFrame:
-    """Records that decode to a usable envelope (repeats not yet collapsed)."""
-    return decode_envelopes(messages).where(F.col("reject_reason").isNull()).drop("reject_reason")
-
-
 def quarantine(messages: DataFrame) -> DataFrame:
     """Records that do not decode to a usable envelope, once per record, with the reason."""
     bad = decode_envelopes(messages).where(F.col("reject_reason").isNotNull())
