@@ -77,17 +77,36 @@ def _value_days(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     yield pd.DataFrame(rows, columns=[c.split()[0] for c in VALUATION_SCHEMA.split(", ")])
 
 
-def value_portfolios(day_quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
-    """Streaming valuations from complete-day quotes (``complete_day_quotes_stream``) and static holdings.
+def sum_positions(day_quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
+    """Exact total per (portfolio, day) in cents of complete-day quotes (a batch) held by ``holdings``.
 
-    The holdings join is stream-static; holdings are broadcast when provably small.
-    Positions are exact integer cents; totals, changes and percentages are computed per
-    portfolio in its state, in date order.
+    A batch aggregation: positions are summed per task before the shuffle, so a portfolio
+    with very many holdings still reaches the state function as one row per day.
     """
     held = broadcast_if_small(holdings.select(*SERIES, F.col("ticker").alias("_t"), "quantity"), max_broadcast_rows)
     pos = day_quotes.join(held, day_quotes["ticker"] == held["_t"], "inner").select(
         *SERIES, "trade_date", (F.col("price_cents") * F.col("quantity").cast("bigint")).alias("value_cents"))
-    return pos.groupBy(*SERIES).applyInPandasWithState(
+    return pos.groupBy(*KEY).agg(F.sum("value_cents").alias("value_cents"))
+
+
+def daily_totals_writer(holdings: DataFrame, path: str, max_broadcast_rows: int = 500_000):
+    """``foreachBatch`` function writing each micro-batch's portfolio-day totals to ``path/batch-<id>``.
+
+    A retried batch overwrites its own folder, so every total is written exactly once.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = sum_positions(batch, holdings, max_broadcast_rows)
+        totals.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
+    return write
+
+
+def value_portfolios(day_totals: DataFrame) -> DataFrame:
+    """Streaming valuations from portfolio-day totals in cents (see ``sum_positions``).
+
+    Totals, changes and percentages are computed per portfolio in its state, in date
+    order; a late day republishes the day after it with a higher revision.
+    """
+    return day_totals.groupBy(*SERIES).applyInPandasWithState(
         _value_days, VALUATION_SCHEMA, "history string, revision bigint", "append", GroupStateTimeout.NoTimeout)
 
 
