@@ -45,13 +45,12 @@ def _value_days(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         history = {int(d): int(c) for d, c in json.loads(stored).items()}
     else:
         history, revision = {}, 0
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if pdf.empty:
-        return
-    days = pd.to_datetime(pdf["trade_date"]).dt.date
-    pdf = pdf.assign(day=[d.toordinal() for d in days])
-    totals = pdf.groupby("day")["value_cents"].sum()
-    new_days = sorted(int(d) for d in totals.index if int(d) not in history)
+    totals: dict[int, int] = {}
+    for chunk in pdfs:
+        days = [d.toordinal() for d in pd.to_datetime(chunk["trade_date"]).dt.date]
+        for d, c in chunk.assign(day=days).groupby("day")["value_cents"].sum().items():
+            totals[int(d)] = totals.get(int(d), 0) + int(c)
+    new_days = sorted(d for d in totals if d not in history)
     if not new_days:
         return
     for d in new_days:
