@@ -150,7 +150,7 @@ def store_history(spark: SparkSession, valuation_messages: DataFrame, table_path
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = to_stored(decode_valuations(batch).where(valid_name("investor_id") & valid_name("portfolio_id")))
-        if rows.limit(1).count() == 0:
+        if rows.isEmpty():
             return
         merge_partitions(spark, rows, table_path, SERIES, KEY, "revision", schema)
 
