@@ -21,7 +21,11 @@ def unpack_quotes(df: DataFrame, tickers: str = "tickers", keep: list[str] | Non
 
 
 def holdings_map(ticker="ticker", quantity="quantity") -> Column:
-    """Aggregate: map from ticker to quantity; exact copies of a holding count once."""
+    """Aggregate: map from ticker to quantity; exact copies of a holding count once.
+
+    The map holds a whole portfolio by design, so its size is that portfolio's number of
+    holdings.
+    """
     return F.map_from_entries(F.array_sort(F.collect_set(F.struct(F.col(ticker), F.col(quantity)))))
 
 
