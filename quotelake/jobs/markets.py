@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators.aggregates import summarize
+from quotelake.operators.filters import in_box, in_years, matching, project
 from quotelake.plans import flights, funds, numbers, quakes, stocks, ticks
 from quotelake.session import fresh_dir
 from quotelake.sinks.files import write_delimited
@@ -39,6 +41,17 @@ def flights_parse(spark: SparkSession, data_dir: str, out_path: str | None = Non
     return good.select(*flights.LEG_COLUMNS)
 
 
+def flights_with_total_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted leg with its departure plus arrival delay as a derived column."""
+    legs = _legs(spark, data_dir)
+    return project(legs, *legs.columns, total_delay=F.col("dep_delay").cast("bigint") + F.col("arr_delay"))
+
+
+def flights_on_route(spark: SparkSession, data_dir: str, origin: str = "JFK", dest: str = "LAX") -> DataFrame:
+    """Every accepted leg flying ``origin`` to ``dest`` (exact, case-sensitive codes)."""
+    return matching(_legs(spark, data_dir), origin=origin, dest=dest)
+
+
 def flights_worst_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier, id and total delay of the single leg with the largest departure plus arrival delay."""
     return flights.worst_delay(_legs(spark, data_dir))
@@ -125,6 +138,16 @@ def quakes_parse(spark: SparkSession, data_dir: str, out_path: str | None = None
     return quakes.accepted(good)
 
 
+def quakes_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parsed quake inside the default search box, edges included."""
+    return in_box(_quakes(spark, data_dir), "lat", "lon", quakes.ATHENS_BOX)
+
+
+def quakes_magnitude_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest, largest and mean magnitude over all parsed quakes with a magnitude."""
+    return summarize(_quakes(spark, data_dir).where(F.col("magnitude").isNotNull()), "magnitude")
+
+
 def quakes_strongest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` strongest quakes with their time and date."""
     return quakes.strongest(_quakes(spark, data_dir), k)
@@ -168,6 +191,11 @@ def stocks_bars_load(spark: SparkSession, data_dir: str, out_path: str | None =
     return good.select(*stocks.BAR_COLUMNS)
 
 
+def stocks_bars_in_year(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """Every bar dated in ``year``, one per ticker and day; the date range reaches the scan."""
+    return stocks.unique_bars(in_years(_bars(spark, data_dir), "trade_date", year, year)).select(*stocks.BAR_COLUMNS)
+
+
 def stocks_peak_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's day or days of largest volume, ties kept."""
     return stocks.peak_volume_days(_bars(spark, data_dir))

@@ -10,7 +10,9 @@ from quotelake.plans import feed, portfolio
 from quotelake.session import ensure_checkpoint_dir, fresh_dir
 from quotelake.sinks.reports import write_report
 from quotelake.sinks.tables import write_routed
-from quotelake.sinks.topics import write_topic
+from quotelake.functions.messages import encode_json
+from quotelake.functions.text import key_partition
+from quotelake.sinks.topics import to_topic_rows, write_topic
 from quotelake.sources.files import read_table
 from quotelake.streaming.valuation_streams import publish_valuations
 
@@ -109,6 +111,23 @@ def valuation_topic_publish(spark: SparkSession, data_dir: str, out_path: str |
     return spark.read.parquet(out)
 
 
+def valuation_topic_by_investor(spark: SparkSession, data_dir: str, partitions: int = 2,
+                                out_path: str | None = None) -> DataFrame:
+    """Publish daily valuations keyed by investor id, the partition taken from the key.
+
+    The partition is the integer after the id's three-character prefix (``Inv7`` gives 7)
+    modulo ``partitions``, so one investor's valuations always share a partition and stay
+    in order. Returns the messages read back.
+    """
+    v = portfolio.valuation_unrounded(*_inputs(spark, data_dir))
+    body = F.struct(*[F.col(c) for c in v.columns])
+    rows = to_topic_rows(v, "portfolios", encode_json(body), key=F.col("investor_id"),
+                         partition=key_partition("investor_id", partitions))
+    out = out_path or fresh_dir(spark, "valuation_topic_by_investor")
+    write_topic(rows, path=out, stream=False)
+    return spark.read.parquet(out)
+
+
 def valuation_history_routed(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Store the daily valuations routed to one folder per investor and portfolio; return them read back."""
     out = out_path or fresh_dir(spark, "valuation_history_routed")

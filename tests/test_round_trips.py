@@ -43,3 +43,14 @@ def test_holdings_map_explodes_back_to_the_holdings(spark, root):
     back = holdings_from_map(maps.drop("n_holdings")).select("investor_id", "portfolio_id", "ticker", "quantity")
     assert bag(back) == bag(read_table(spark, d, "holdings").distinct())
     assert maps.where(F.size("holdings") != F.col("n_holdings")).count() == 0
+
+
+def test_valuations_keyed_by_investor_land_on_the_key_partition(spark, root, scratch):
+    d = f"{root}/sf0.01"
+    msgs = portfolio_jobs.valuation_topic_by_investor(spark, d, partitions=2, out_path=scratch)
+    rows = msgs.select("key", "partition", "value").collect()
+    assert rows and all(r.partition == int(r.key[3:]) % 2 for r in rows)
+    schema = "investor_id string, portfolio_id string, trade_date date, total_value double"
+    back = msgs.select(decode_json("value", schema).alias("v")).select("v.*")
+    expected = portfolio.valuation_unrounded(read_table(spark, d, "feed_messages"), read_table(spark, d, "holdings"))
+    assert bag(back) == bag(expected.select("investor_id", "portfolio_id", "trade_date", "total_value"))
