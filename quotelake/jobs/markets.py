@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.aggregates import summarize
 from quotelake.operators.filters import in_box, in_years, matching, project
+from quotelake.operators.topk import ordered
 from quotelake.plans import flights, funds, numbers, quakes, stocks, ticks
 from quotelake.session import fresh_dir
 from quotelake.sinks.files import write_delimited
@@ -208,7 +209,7 @@ def stocks_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stocks_volume_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean volume per ticker, tickers ascending."""
-    return stocks.volume_by_ticker(_bars(spark, data_dir)).orderBy("ticker")
+    return ordered(stocks.volume_by_ticker(_bars(spark, data_dir)), "ticker")
 
 
 def stocks_widest_spread_days(spark: SparkSession, data_dir: str) -> DataFrame:
