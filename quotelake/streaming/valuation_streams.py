@@ -1,22 +1,22 @@
 """Streams of portfolio valuations: value complete days, publish them, and store the history.
 
-``value_portfolios`` keeps each portfolio's daily totals in its state (exact, in cents).
-A new day is valued against the latest earlier day; when a late day lands between two
-days already published, the following day is published again with its corrected change
-and a higher ``revision``. The latest revision of every day therefore equals valuing
-all complete days in date order. A portfolio's state grows by one entry per trading day.
+``value_portfolios`` keeps each portfolio's exact daily totals (in cents) in map state. A
+new day is valued against the latest earlier day; when a late day lands between two days
+already published, the following day is published again with its corrected change and a
+higher ``revision``. The latest revision of every day therefore equals valuing all
+complete days in date order.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from quotelake.functions.messages import decode_json, encode_json
 from quotelake.functions.text import valid_name
@@ -31,6 +31,9 @@ ship_by_value(__name__)
 VALUATION_SCHEMA = ("investor_id string, portfolio_id string, trade_date date, total_value double, "
                     "daily_change double, percentage_change double, total_exact string, change_exact string, "
                     "revision bigint")
+VALUATION_COLUMNS = [c.split()[0] for c in VALUATION_SCHEMA.split(", ")]
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SERIES = ["investor_id", "portfolio_id"]
 KEY = SERIES + ["trade_date"]
 
@@ -39,41 +42,66 @@ def _money(cents: int) -> str:
     return str(Decimal(cents).scaleb(-2))
 
 
-def _value_days(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        stored, revision = state.get
-        history = {int(d): int(c) for d, c in json.loads(stored).items()}
-    else:
-        history, revision = {}, 0
-    totals: dict[int, int] = {}
-    for chunk in pdfs:
-        days = [d.toordinal() for d in pd.to_datetime(chunk["trade_date"]).dt.date]
-        for d, c in chunk.assign(day=days).groupby("day")["value_cents"].sum().items():
-            totals[int(d)] = totals.get(int(d), 0) + int(c)
-    new_days = sorted(d for d in totals if d not in history)
-    if not new_days:
-        return
-    for d in new_days:
-        history[d] = int(totals[d])
-    ordered = sorted(history)
-    index = {d: i for i, d in enumerate(ordered)}
-    affected = set(new_days)
-    for d in new_days:
-        i = index[d] + 1
-        if i < len(ordered):
-            affected.add(ordered[i])
-    revision += 1
-    rows = []
-    for d in sorted(affected):
-        i = index[d]
-        total = history[d]
-        prev = history[ordered[i - 1]] if i > 0 else total
-        change = total - prev
-        pct = (change / 100) / (total / 100) * 100 if total != 0 else None
-        rows.append((key[0], key[1], pd.Timestamp.fromordinal(d).date(), total / 100, change / 100, pct,
-                     _money(total), _money(change), revision))
-    state.update((json.dumps({str(d): c for d, c in history.items()}), revision))
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in VALUATION_SCHEMA.split(", ")])
+def _valuation_row(key, day: int, total: int, prev: int, revision: int) -> tuple:
+    change = total - prev
+    pct = (change / 100) / (total / 100) * 100 if total != 0 else None
+    return (key[0], key[1], dt.date.fromordinal(day), total / 100, change / 100, pct,
+            _money(total), _money(change), revision)
+
+
+class DailyValuation(StatefulProcessor):
+    """Per portfolio: value each new day against the latest earlier day, in date order.
+
+    State is a map from day to exact total (cents) plus the latest day, its total and a
+    revision counter. A day after the latest one touches only its own map entry; only a
+    day that arrives late reads the portfolio's map to find its neighbours and republish
+    the day after it.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getMapState("totals", "day int", "cents bigint")
+        self.latest = handle.getValueState("latest", "day int, cents bigint, revision bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        totals: dict[int, int] = {}
+        for chunk in rows:
+            days = [d.toordinal() for d in pd.to_datetime(chunk["trade_date"]).dt.date]
+            for d, c in chunk.assign(day=days).groupby("day")["value_cents"].sum().items():
+                totals[int(d)] = totals.get(int(d), 0) + int(c)
+        new_days = sorted(d for d in totals if not self.totals.containsKey((d,)))
+        if not new_days:
+            return
+        latest = self.latest.get() if self.latest.exists() else None
+        revision = (latest[2] if latest else 0) + 1
+        out = []
+        if latest is None or new_days[0] > latest[0]:
+            prev = latest[1] if latest else None
+            for d in new_days:
+                total = totals[d]
+                out.append(_valuation_row(key, d, total, total if prev is None else prev, revision))
+                prev = total
+        else:
+            history = {k[0]: v[0] for k, v in self.totals.iterator()}
+            history.update({d: totals[d] for d in new_days})
+            ordered = sorted(history)
+            index = {d: i for i, d in enumerate(ordered)}
+            affected = set(new_days)
+            for d in new_days:
+                if index[d] + 1 < len(ordered):
+                    affected.add(ordered[index[d] + 1])
+            for d in sorted(affected):
+                i = index[d]
+                prev = history[ordered[i - 1]] if i > 0 else history[d]
+                out.append(_valuation_row(key, d, history[d], prev, revision))
+        for d in new_days:
+            self.totals.updateValue((d,), (totals[d],))
+        last = max(new_days[-1], latest[0]) if latest else new_days[-1]
+        last_cents = totals[last] if last in totals else latest[1]
+        self.latest.update((last, last_cents, revision))
+        yield pd.DataFrame(out, columns=VALUATION_COLUMNS)
+
+    def close(self) -> None:
+        pass
 
 
 def sum_positions(day_quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
@@ -102,11 +130,16 @@ def daily_totals_writer(holdings: DataFrame, path: str, max_broadcast_rows: int
 def value_portfolios(day_totals: DataFrame) -> DataFrame:
     """Streaming valuations from portfolio-day totals in cents (see ``sum_positions``).
 
-    Totals, changes and percentages are computed per portfolio in its state, in date
-    order; a late day republishes the day after it with a higher revision.
+    Totals, changes and percentages are computed per portfolio by ``DailyValuation``, in
+    date order; a late day republishes the day after it with a higher revision. The
+    processor's map state needs the RocksDB state store, which the session is switched to
+    when it uses another (a checkpoint keeps the store it was started with).
     """
-    return day_totals.groupBy(*SERIES).applyInPandasWithState(
-        _value_days, VALUATION_SCHEMA, "history string, revision bigint", "append", GroupStateTimeout.NoTimeout)
+    spark = day_totals.sparkSession
+    if spark.conf.get(STATE_STORE_CONF, "") != ROCKSDB:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    return day_totals.groupBy(*SERIES).transformWithStateInPandas(
+        DailyValuation(), VALUATION_SCHEMA, "Append", "None")
 
 
 def publish_valuations(valuations: DataFrame, topic: str = "portfolios", twice: bool = True) -> DataFrame:
