@@ -52,14 +52,15 @@ def _valuation_row(key, day: int, total: int, prev: int, revision: int) -> tuple
 class DailyValuation(StatefulProcessor):
     """Per portfolio: value each new day against the latest earlier day, in date order.
 
-    State is a map from day to exact total (cents) plus the latest day, its total and a
-    revision counter. A day after the latest one touches only its own map entry; only a
-    day that arrives late reads the portfolio's map to find its neighbours and republish
-    the day after it.
+    State is the list of (day, exact total in cents) valued so far plus the latest day,
+    its total and a revision counter. Days after the latest one are appended in one call
+    per micro-batch without reading the list; only a day at or before the latest one (a
+    late day, or a replay) reads the portfolio's list to find its neighbours, and a late
+    day republishes the day after it.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getMapState("totals", "day int", "cents bigint")
+        self.days = handle.getListState("days", "day int, cents bigint")
         self.latest = handle.getValueState("latest", "day int, cents bigint, revision bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
@@ -68,20 +69,26 @@ class DailyValuation(StatefulProcessor):
             days = [d.toordinal() for d in pd.to_datetime(chunk["trade_date"]).dt.date]
             for d, c in chunk.assign(day=days).groupby("day")["value_cents"].sum().items():
                 totals[int(d)] = totals.get(int(d), 0) + int(c)
-        new_days = sorted(d for d in totals if not self.totals.containsKey((d,)))
-        if not new_days:
+        if not totals:
             return
         latest = self.latest.get() if self.latest.exists() else None
+        if latest is None or min(totals) > latest[0]:
+            new_days = sorted(totals)
+            history = None
+        else:
+            history = {int(d): int(c) for d, c in self.days.get()}
+            new_days = sorted(d for d in totals if d not in history)
+        if not new_days:
+            return
         revision = (latest[2] if latest else 0) + 1
         out = []
-        if latest is None or new_days[0] > latest[0]:
+        if history is None:
             prev = latest[1] if latest else None
             for d in new_days:
                 total = totals[d]
                 out.append(_valuation_row(key, d, total, total if prev is None else prev, revision))
                 prev = total
         else:
-            history = {k[0]: v[0] for k, v in self.totals.iterator()}
             history.update({d: totals[d] for d in new_days})
             ordered = sorted(history)
             index = {d: i for i, d in enumerate(ordered)}
@@ -93,11 +100,9 @@ class DailyValuation(StatefulProcessor):
                 i = index[d]
                 prev = history[ordered[i - 1]] if i > 0 else history[d]
                 out.append(_valuation_row(key, d, history[d], prev, revision))
-        for d in new_days:
-            self.totals.updateValue((d,), (totals[d],))
-        last = max(new_days[-1], latest[0]) if latest else new_days[-1]
-        last_cents = totals[last] if last in totals else latest[1]
-        self.latest.update((last, last_cents, revision))
+        self.days.appendList([(d, totals[d]) for d in new_days])
+        last = new_days[-1] if latest is None or new_days[-1] > latest[0] else latest[0]
+        self.latest.update((last, totals[last] if last in totals else latest[1], revision))
         yield pd.DataFrame(out, columns=VALUATION_COLUMNS)
 
     def close(self) -> None:
