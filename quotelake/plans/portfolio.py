@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import year_range
 from quotelake.functions.numeric import to_stored_pct, to_stored_value
-from quotelake.operators.aggregates import by_period, extremes, mean_std
+from quotelake.operators.aggregates import by_period, extremes, mean_std, weighted_sum
 from quotelake.operators.joins import positions
 from quotelake.operators.windows import with_change
 from quotelake.plans.feed import complete_day_quotes
@@ -36,8 +36,8 @@ def portfolio_positions(messages: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def daily_totals(positions_df: DataFrame) -> DataFrame:
-    """Exact total value per portfolio and day (map-side partial sums before the shuffle)."""
-    return positions_df.groupBy(*KEY).agg(F.sum("position_value").alias("total_exact"))
+    """Exact total value (sum of price x quantity) per portfolio and day, summed per task before the shuffle."""
+    return weighted_sum(positions_df, KEY, "price", "quantity", name="total_exact")
 
 
 def valuation_exact(messages: DataFrame, holdings: DataFrame, base: str = "current") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import parse_datetime, year_range
+from quotelake.functions.dates import date_parts, parse_datetime, year_range
 from quotelake.functions.numeric import round_half_up
 from quotelake.operators.aggregates import to_wide
 from quotelake.operators.filters import in_box
@@ -42,7 +42,7 @@ def strongest(quakes: DataFrame, k: int = 10) -> DataFrame:
 def monthly_count(quakes: DataFrame, since: int = 2010) -> DataFrame:
     """Quakes per ``yyyy-MM`` from year ``since`` on."""
     v = quakes.where(year_range("origin_ts", since, None))
-    return v.groupBy(F.date_format("origin_ts", "yyyy-MM").alias("month")).agg(F.count(F.lit(1)).alias("n_quakes"))
+    return v.groupBy(date_parts("origin_ts")["year_month"].alias("month")).agg(F.count(F.lit(1)).alias("n_quakes"))
 
 
 def yearly_count(quakes: DataFrame, since: int = 2000) -> DataFrame:
@@ -68,7 +68,8 @@ def strongest_in_box(quakes: DataFrame, box=ATHENS_BOX, k: int = 5) -> DataFrame
 
 def year_month_pivot(quakes: DataFrame) -> DataFrame:
     """Quake counts with one row per year and one column per month, plus the year's total."""
-    v = quakes.select(F.year("origin_ts").alias("year"), F.month("origin_ts").alias("month"))
+    parts = date_parts("origin_ts")
+    v = quakes.select(parts["year"].alias("year"), parts["month"].alias("month"))
     wide = to_wide(v, ["year"], "month", list(range(1, 13)), F.count(F.lit(1)), MONTH_COLUMNS, fill=0)
     total = sum((F.col(c) for c in MONTH_COLUMNS[1:]), F.col(MONTH_COLUMNS[0]))
     return wide.select("year", *[F.col(c).cast("bigint").alias(c) for c in MONTH_COLUMNS], total.cast("bigint").alias("total"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.functions.numeric import is_integer_text, is_number_text
+from quotelake.operators.filters import drop_headers
 from quotelake.functions.text import split_tokens, strip_ws
 from quotelake.schemas import TABLES
 
@@ -36,7 +37,7 @@ def read_fields(spark: SparkSession, path: str | list[str], fields: dict[int, tu
     """
     lines = spark.read.text(path)
     if header is not None:
-        lines = lines.where(F.col("value") != F.lit(header))
+        lines = drop_headers(lines, "value", header)
     parts = F.split(F.col("value"), F.lit(sep), -1)
     cols = []
     for index, (name, dtype) in sorted(fields.items()):
