@@ -11,7 +11,7 @@ from quotelake.session import ensure_checkpoint_dir, fresh_dir
 from quotelake.sinks.reports import write_report
 from quotelake.sinks.tables import write_routed
 from quotelake.functions.messages import encode_json
-from quotelake.functions.text import key_partition
+from quotelake.functions.text import key_partition, route_name
 from quotelake.sinks.topics import to_topic_rows, write_topic
 from quotelake.sources.files import read_table
 from quotelake.streaming.valuation_streams import publish_valuations
@@ -136,8 +136,9 @@ def valuation_history_routed(spark: SparkSession, data_dir: str, out_path: str |
 
 
 def report_text(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write every portfolio's text report and return its lines with the report each belongs to."""
+    """Write every portfolio's text report and return its lines, each with its report's name (``Inv1_P11``)."""
     out = out_path or fresh_dir(spark, "report_text") + "/reports"
     all_investors_report(spark, data_dir, out)
     lines = spark.read.text(out)
-    return lines.select("investor_id", "portfolio_id", F.col("value").alias("line"))
+    return lines.select("investor_id", "portfolio_id", route_name("investor_id", "portfolio_id").alias("report"),
+                        F.col("value").alias("line"))
