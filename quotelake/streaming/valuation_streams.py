@@ -71,7 +71,7 @@ class DailyValuation(StatefulProcessor):
                 totals[int(d)] = totals.get(int(d), 0) + int(c)
         if not totals:
             return
-        latest = self.latest.get() if self.latest.exists() else None
+        latest = self.latest.get()
         if latest is None or min(totals) > latest[0]:
             new_days = sorted(totals)
             history = None
