@@ -1,3 +1,5 @@
+"""Shared fixtures: one local session, the test-data folder from TEST_DATA_DIR, fresh scratch folders."""
+
 import os
 import tempfile
 
