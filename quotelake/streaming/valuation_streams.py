@@ -16,6 +16,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from quotelake.functions.messages import decode_json, encode_json
@@ -35,6 +36,10 @@ VALUATION_COLUMNS = [c.split()[0] for c in VALUATION_SCHEMA.split(", ")]
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SERIES = ["investor_id", "portfolio_id"]
+# The stored history: one row per portfolio and day, with the revision it came from, in
+# folders by investor, portfolio and year.
+HISTORY_PARTITIONS = SERIES + ["year"]
+HISTORY_TABLE = StructType(VALUATION_HISTORY_REVISED.fields + [StructField("year", IntegerType())])
 KEY = SERIES + ["trade_date"]
 
 
@@ -181,16 +186,18 @@ def store_history(spark: SparkSession, valuation_messages: DataFrame, table_path
 
     Each micro-batch decodes the messages, drops rows whose investor or portfolio is not a
     valid name, keeps the latest revision per key and merges it into the table, which is
-    partitioned by investor and portfolio. Merging on the key makes repeats and replays
-    after a restart leave the table as it is.
+    partitioned by investor, portfolio and year. A merge rewrites only the portfolio-years it
+    touches (a daily batch: one year of each portfolio), and merging on the key makes repeats
+    and replays after a restart leave the table as it is.
     """
-    schema = VALUATION_HISTORY_REVISED
+    schema = HISTORY_TABLE
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = to_stored(decode_valuations(batch).where(valid_name("investor_id") & valid_name("portfolio_id")))
         if rows.isEmpty():
             return
-        merge_partitions(spark, rows, table_path, SERIES, KEY, "revision", schema)
+        rows = rows.withColumn("year", F.year("trade_date"))
+        merge_partitions(spark, rows, table_path, HISTORY_PARTITIONS, KEY, "revision", schema)
 
     writer = valuation_messages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
