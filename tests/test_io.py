@@ -73,6 +73,7 @@ def test_tick_json_lines_and_whitespace_tokens(spark, root, scratch):
 
 
 def test_broker_rows_map_to_log_records(spark):
+    # A broker record made up for the test.
     df = spark.createDataFrame([("t", 1, 5, bytearray(b"Key7"), bytearray(b'{"Num": 7}'), dt.datetime(2024, 1, 1))],
                                "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
     r = kafka_rows_to_messages(df).first()
@@ -101,6 +102,7 @@ def test_report_files_have_titled_tab_separated_sections(spark, root, scratch):
 
 
 def test_merge_keeps_one_row_per_key_and_latest_revision(spark, scratch):
+    # Valuation rows made up for the test.
     from quotelake.schemas import VALUATION_HISTORY_REVISED as S
     from decimal import Decimal
     d = dt.date(2000, 1, 3)
@@ -116,6 +118,7 @@ def test_merge_keeps_one_row_per_key_and_latest_revision(spark, scratch):
 
 
 def test_routed_tables_reject_unsafe_names(spark, scratch):
+    # The second route name is deliberately unsafe text, made up for the test.
     df = spark.createDataFrame([("Inv1", "P11", 1), ("Inv1; DROP", "P11", 2)], "investor_id string, portfolio_id string, v int")
     write_routed(df, scratch, ["investor_id", "portfolio_id"])
     assert [r.v for r in spark.read.parquet(scratch).collect()] == [1]
