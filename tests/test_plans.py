@@ -36,3 +36,19 @@ def test_batch_valuation_runs_without_python(spark, root):
                markets.ticks_price_stats(spark, f"{root}/sf0.01")):
         p = plan(df)
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_feed_json_is_decoded_once_per_record(spark, root):
+    for df in (portfolio.portfolio_valuation(spark, f"{root}/sf0.01"), feed_jobs.feed_day_alignment(spark, f"{root}/sf0.01"),
+               feed_jobs.feed_exchange_gaps(spark, f"{root}/sf0.01")):
+        assert plan(df).count("from_json(") == 1
+
+
+def test_tick_lines_are_parsed_once(spark, root):
+    p = plan(markets.ticks_price_stats(spark, f"{root}/sf0.01"))
+    assert p.count("parseJson(") == 1
+
+
+def test_holdings_join_is_a_checked_broadcast(spark, root):
+    df = portfolio.portfolio_valuation(spark, f"{root}/sf0.01")
+    assert "BroadcastHashJoin" in plan(df)
