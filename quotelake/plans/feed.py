@@ -37,8 +37,15 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Records that do not decode to a usable envelope, once per record, with the reason."""
-    bad = decode_envelopes(messages).where(F.col("reject_reason").isNotNull())
+    """Records that do not decode to a usable envelope, once per record, with the reason.
+
+    Bad records are emitted by exploding a one-element array that is NULL for good ones,
+    rather than by a filter, which the optimizer would push beneath the decoding and so
+    decode every record again.
+    """
+    env = decode_envelopes(messages)
+    record = F.struct(*RECORD_KEY, "msg_key", "msg_value", "published_at", "reject_reason")
+    bad = env.select(F.explode(F.when(F.col("reject_reason").isNotNull(), F.array(record))).alias("b")).select("b.*")
     return (bad.groupBy(*RECORD_KEY)
             .agg(F.min(F.struct("msg_key", "msg_value", "published_at", "reject_reason")).alias("r"))
             .select(*RECORD_KEY, "r.*"))

@@ -39,8 +39,10 @@ def test_batch_valuation_runs_without_python(spark, root):
 
 
 def test_feed_json_is_decoded_once_per_record(spark, root):
+    from quotelake.plans import feed
+    messages = read_table(spark, f"{root}/sf0.01", "feed_messages")
     for df in (portfolio.portfolio_valuation(spark, f"{root}/sf0.01"), feed_jobs.feed_day_alignment(spark, f"{root}/sf0.01"),
-               feed_jobs.feed_exchange_gaps(spark, f"{root}/sf0.01")):
+               feed_jobs.feed_exchange_gaps(spark, f"{root}/sf0.01"), feed.quarantine(messages)):
         assert plan(df).count("from_json(") == 1
 
 
