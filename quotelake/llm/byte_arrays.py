@@ -84,3 +84,22 @@ def flat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     first = np.cumsum(lengths) - lengths
     return np.repeat(starts - first, lengths) + np.arange(total)
+
+
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, index of each text's first word and the total) of the words between ASCII white space."""
+    inside = np.concatenate((~_SPACE[data], [False]))
+    before = np.concatenate(([False], inside[:-1]))
+    edge = np.zeros(len(inside), bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(inside & (~before | edge))
+    ends = np.flatnonzero(before & (~inside | edge))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    return data + np.uint8(32) * ((data >= 65) & (data <= 90))

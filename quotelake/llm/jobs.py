@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import find_passages
 from quotelake.llm.mixing import mix_sources, word_count
+from quotelake.llm.near_copies import find_near_copies
+from quotelake.llm.near_vectors import find_near_vectors
 from quotelake.llm.sharding import assign_shards
 from quotelake.llm.token_files import token_digests, write_token_files
 from quotelake.session import fresh_dir
@@ -48,3 +50,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mixed = mix_sources(docs)
     return mixed.select("doc_id", "source", "mix_pass", "mix_order")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return find_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.9 or more, and the one kept of each linked group."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"), least=0.9)

@@ -222,5 +222,6 @@ def token_digests(manifest: DataFrame) -> DataFrame:
                          pa.array(np.diff(at)), pa.array(sums, pa.int64())],
                         ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    parts = manifest.select("file", "id_bytes", "token_base").repartition("file")
+    # A task for each file; without a number, adaptive execution would put these few rows into one task.
+    parts = manifest.select("file", "id_bytes", "token_base").repartition(max(1, manifest.count()), "file")
     return parts.mapInArrow(read, DOCUMENT)
