@@ -7,7 +7,8 @@
    prefix shingles. Small sets are found by equal subsets of two prefix shingles, far more
    selective but many for a long prefix. The boundary is the size up to which subsets cost
    less than the lists' measured lengths.
-3. Found pairs are compared in full. In a list whose sets are already connected there is
+3. The more alike in size two similar sets are, the more of their prefixes they share, so
+   pairs are counted first, and only those with enough in common are compared in full. In a list whose sets are already connected there is
    nothing to find, so lists are first searched around one member each, a different one in
    each round; what is left between separate components is compared pair by pair. A group
    of near copies thus costs a few comparisons per document, and no link between
@@ -32,7 +33,7 @@ ship_by_value(__name__)
 
 COMMON_KEPT = 1 << 16  # shingles whose order is adjusted; which ones only affects speed
 ROUNDS = 8  # the last one compares everything that is left
-SETS = "doc_id long, n_shingles long, set_id long, shingles array<long>"
+ROWS = "doc_id long, text_hash long, n_shingles long, set_id long, shingles array<long>"
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,38 +63,41 @@ def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
     return top["h"].to_numpy(np.uint64), (1 + (top["n"] >= 64) + (top["n"] >= 1024)).to_numpy(np.uint64)
 
 
-def shingle_sets(docs: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:
-    """One row per document: doc_id, n_shingles, set_id (equal for equal sets) and the ordered set.
+def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarray], percent: int | None = None) -> DataFrame:
+    """One row per document (id, text_hash, text): its set's size, id (equal for equal sets) and ordered shingles.
 
-    The set is null where a task has already given it for another document.
+    With ``percent``, only the prefix that sets of this similarity must share two shingles of.
+    The shingles are null where the same task has already given them for another document.
     """
-    common, levels = common_shingles(docs.select(F.col(text_column).cast("string")), width)
+    known, levels = common
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for a, b, data, offsets in text_slices(batch.column(1)):
+            for a, b, data, offsets in text_slices(batch.column(2)):
                 hashes, at = shingle_hashes(data, offsets, width)
-                if len(common):
-                    near = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-                    hashes |= np.where(common[near] == hashes, levels[near], np.uint64(0)) << np.uint64(61)
+                if len(known):
+                    near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                    hashes |= np.where(known[near] == hashes, levels[near], np.uint64(0)) << np.uint64(61)
                 sets, ids, sizes = [], [], []
                 for i, j in zip(at[:-1], at[1:]):
                     own = np.unique(hashes[i:j])
-                    key = int(Hashes(own).spans(np.array([0]), np.array([len(own)]))[0] >> np.uint64(1)) if len(own) else None
+                    n = len(own)
+                    key = int(Hashes(own).spans(np.array([0]), np.array([n]))[0] >> np.uint64(1)) if n else None
                     ids.append(key)
-                    sizes.append(len(own))
-                    sets.append(None if key is None or key in seen else own.astype(np.int64))
+                    sizes.append(n)
+                    part = own if percent is None else own[:n + 2 + -n * percent // 100]
+                    sets.append(None if key is None or key in seen else part.astype(np.int64))
                     seen.add(key)
                 flat = [s for s in sets if s is not None]
                 ends = np.cumsum([0] + [0 if s is None else len(s) for s in sets]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(flat) if flat else np.empty(0, np.int64)),
                                                  mask=pa.array([s is None for s in sets]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists],
-                    ["doc_id", "n_shingles", "set_id", "shingles"])
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(sizes, pa.int64()),
+                     pa.array(ids, pa.int64()), lists], ["doc_id", "text_hash", "n_shingles", "set_id", "shingles"])
 
-    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(make, SETS)
+    return docs.mapInArrow(make, ROWS)
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -121,16 +125,18 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    rows = keep(shingle_sets(docs, width, id_column, text_column), "rows")
+    text = F.col(text_column).cast("string")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    common = common_shingles(texts.select("text"), width)
+    rows = keep(shingle_sets(texts, width, common, percent), "rows")
     sets = rows.where("shingles is not null")
-    needed = F.ceil(F.col("n_shingles") * percent / 100)
-    missing = (F.col("n_shingles") - needed).cast("int")
+    missing = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)).cast("int")
 
     # Inverted lists of single shingles, and what reading them would cost for each size of set.
-    singles = sets.select("set_id", "n_shingles", F.explode(F.slice("shingles", F.lit(1), missing + 1)).alias("key")).distinct()
-    lists = keep(_shared(singles), "lists")
-    reading = {r[0]: r[1] for r in lists.groupBy("n_shingles").agg(F.sum("n_sets")).where("n_shingles < 200").collect()}
-    members = {r[0]: r[1] for r in lists.select("set_id", "n_shingles").distinct().groupBy("n_shingles").count().where("n_shingles < 200").collect()}
+    singles = sets.select("set_id", "n_shingles", F.explode(F.slice("shingles", F.lit(1), missing + 1)).alias("key"))
+    lists = keep(_shared(_shared(singles).select("set_id", "n_shingles", "key").distinct()), "lists")
+    reading = {r[0]: r[1] for r in lists.where("n_shingles < 200").groupBy("n_shingles").agg(F.sum("n_sets")).collect()}
+    members = {r[0]: r[1] for r in lists.where("n_shingles < 200").groupBy("n_shingles").agg(F.count_distinct("set_id")).collect()}
     boundary = small_set_boundary(reading, members, percent)
 
     prefix = F.slice("shingles", F.lit(1), missing + 2)
@@ -139,12 +145,17 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
                .select("set_id", "n_shingles", "one", F.explode(F.slice("prefix", F.col("at") + 2, F.size("prefix"))).alias("two"))
                .select("set_id", "n_shingles", F.xxhash64("one", "two").alias("key")).distinct())
     # Sets just below the boundary can link with larger ones, so the lists hold them as well.
-    large = lists.where(F.col("n_shingles") * 100 > boundary * percent).drop("n_sets")
-    keys = keep(large.unionByName(_shared(subsets).drop("n_sets")), "keys") if boundary else large
-    full = keep(sets.join(keys.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
-                .agg(F.first("shingles").alias("shingles")), "full")
+    large = lists.where(F.col("n_shingles") * 100 > boundary * percent).select("key", "set_id", "n_shingles", F.lit(False).alias("subset"))
+    keys = keep(large.union(_shared(subsets).select("key", "set_id", "n_shingles", F.lit(True))), "keys") if boundary else large
 
-    found = compare_lists(keys, full, percent, keep)
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        """The whole sets of the wanted ids, made again from one text each."""
+        one = rows.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
+        own = texts.join(one.select("text_hash"), "text_hash", "left_semi").select("id", "text_hash", "text")
+        return (shingle_sets(own, width, common).where("shingles is not null").groupBy("set_id")
+                .agg(F.first("shingles").alias("shingles")))
+
+    found = compare_lists(keys, full_sets, percent, keep)
     of_set = connected_components(found).withColumnRenamed("vertex", "set_id")
     grouped = rows.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
     group = F.coalesce("component", "set_id")
@@ -164,24 +175,29 @@ def small_set_boundary(reading: dict[int, int], members: dict[int, int], percent
     return boundary
 
 
-def compare_lists(keys: DataFrame, full: DataFrame, percent: int, keep) -> DataFrame:
+def compare_lists(keys: DataFrame, full_sets, percent: int, keep) -> DataFrame:
     """Links (a, b) between sets that connect all sets of the wanted similarity that share a key."""
-    def similar(pairs: DataFrame) -> DataFrame:
+    def enough(pairs: DataFrame) -> DataFrame:
+        """Distinct pairs, from one row per shared key (a, n, b, m), that share as many keys as similar sets must."""
+        n, m = F.col("n"), F.col("m")
+        both = F.ceil((n + m) * percent / (100 + percent))
+        least = F.when(F.col("subset"), F.lit(1)).otherwise(both - F.ceil(F.greatest(n, m) * percent / 100) + 1)
+        counted = pairs.where(F.least(n, m) * 100 >= F.greatest(n, m) * percent).groupBy("a", "n", "b", "m", "subset").count()
+        return counted.where(F.col("count") >= least).select("a", "b").distinct()
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = keep(pairs, f"{name}-pairs")
+        full = keep(full_sets(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b"))), f"{name}-sets")
         a = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
         b = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.join(a, "a").join(b, "b")
-                .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b"))
-
-    def sizes_fit(n: Column, m: Column) -> Column:
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+        return keep(pairs.join(a, "a").join(b, "b")
+                    .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b"), name)
 
     links, of_set, last = None, None, None
     for step in range(ROUNDS):
-        if of_set is None:
-            now = keys.withColumn("component", F.col("set_id"))
-        else:
-            now = keys.join(of_set, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        now = keys.withColumn("component", F.col("set_id")) if of_set is None else (
+            keys.join(of_set, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
         mixed = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                        F.min_by(F.struct("set_id", "n_shingles", "component"), F.xxhash64("set_id", F.lit(step))).alias("middle"))
         open_keys = keep(now.join(mixed.where("low < high").select("key", "middle"), "key"), f"open-{step}")
@@ -190,17 +206,17 @@ def compare_lists(keys: DataFrame, full: DataFrame, percent: int, keep) -> DataF
         rows, pairs = open_keys.count(), crossing.agg(F.sum("pairs")).first()[0] or 0
         if not pairs:
             break
-        if pairs <= 2 * rows or last is not None and pairs > 0.7 * last or step == ROUNDS - 1:
+        if step and (pairs <= 8 * rows or pairs > 0.7 * last) or step == ROUNDS - 1:
             one, two = groups.select("key", F.col("component").alias("c1")), groups.select("key", F.col("component").alias("c2"))
             apart = one.join(two, "key").where("c1 < c2")
-            a = open_keys.select("key", F.col("component").alias("c1"), F.col("set_id").alias("a"), F.col("n_shingles").alias("n"))
+            a = open_keys.select("key", "subset", F.col("component").alias("c1"), F.col("set_id").alias("a"), F.col("n_shingles").alias("n"))
             b = open_keys.select("key", F.col("component").alias("c2"), F.col("set_id").alias("b"), F.col("n_shingles").alias("m"))
-            left = apart.join(a, ["key", "c1"]).join(b, ["key", "c2"]).where(sizes_fit(F.col("n"), F.col("m")))
-            new = keep(similar(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), f"links-{step}")
+            new = similar(enough(apart.join(a, ["key", "c1"]).join(b, ["key", "c2"])), f"links-{step}")
             return new if links is None else links.union(new)
         last = pairs
-        around = open_keys.where((F.col("component") != F.col("middle.component")) & sizes_fit(F.col("n_shingles"), F.col("middle.n_shingles")))
-        new = keep(similar(around.select(F.col("middle.set_id").alias("a"), F.col("set_id").alias("b")).distinct()), f"links-{step}")
+        around = open_keys.where(F.col("component") != F.col("middle.component")).select(
+            F.col("middle.set_id").alias("a"), F.col("middle.n_shingles").alias("n"), F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), "subset")
+        new = similar(enough(around), f"links-{step}")
         links = new if links is None else links.union(new)
         of_set = keep(connected_components(links).withColumnRenamed("vertex", "set_id"), f"components-{step}")
     return links if links is not None else keys.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
