@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import find_passages
+from quotelake.llm.language_id import identify_languages, learn_languages
 from quotelake.llm.mixing import mix_sources, word_count
 from quotelake.llm.near_copies import find_near_copies
 from quotelake.llm.near_vectors import find_near_vectors
@@ -60,3 +61,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings linked at a cosine of 0.9 or more, and the one kept of each linked group."""
     return find_near_vectors(read_table(spark, data_dir, "embeddings"), least=0.9)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them; ``held_out`` marks the others."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = docs.withColumn("held_out", held_out)
+    found = identify_languages(docs.drop("lang"), learn_languages(docs.where(~F.col("held_out"))))
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted"))
