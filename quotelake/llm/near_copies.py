@@ -1,6 +1,6 @@
 """Link documents whose sets of word shingles are similar: a Jaccard join that treats small and large sets apart.
 
-1. Every text becomes its set of distinct shingles, as 61-bit hashes in one order for all
+1. Every text becomes its set of distinct shingles, as 59-bit hashes in one order for all
    documents: rare shingles first, those of widely shared passages last.
 2. Two sets of the wanted similarity share at least one shingle of their prefixes, and two if
    the prefixes are one longer. Large sets are found by scanning inverted lists of single
@@ -31,7 +31,7 @@ from quotelake.session import fresh_dir
 
 ship_by_value(__name__)
 
-COMMON_KEPT = 1 << 16  # shingles whose order is adjusted; which ones only affects speed
+COMMON_KEPT = 1 << 18  # shingles whose order is adjusted; which ones only affects speed
 ROUNDS = 8  # the last one compares everything that is left
 ROWS = "doc_id long, text_hash long, n_shingles long, set_id long, shingles array<long>"
 
@@ -45,31 +45,48 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
     at = np.concatenate(([0], np.cumsum(counts)))
     begins = np.repeat(first[:-1] - at[:-1], counts) + np.arange(at[-1])
     hashes = Hashes(Hashes(data).spans(starts, ends)).spans(begins, np.minimum(begins + width, np.repeat(first[1:], counts)))
-    return hashes >> np.uint64(3), at
+    return hashes >> np.uint64(5), at
 
 
-def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles of the corpus and how common each is, from 1 to 3."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), 8 << 20):
-                values, counts = np.unique(shingle_hashes(data, offsets, width)[0], return_counts=True)
-                often = counts >= 4
-                yield pa.RecordBatch.from_arrays([pa.array(values[often].astype(np.int64)), pa.array(counts[often])], ["h", "n"])
-
-    top = (texts.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "h").limit(COMMON_KEPT).toPandas())
-    top = top.sort_values("h")
-    return top["h"].to_numpy(np.uint64), (1 + (top["n"] >= 64) + (top["n"] >= 1024)).to_numpy(np.uint64)
+def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The most frequent shingles by document, shortened; how common each is, from 1 to 15; and the bits cut off.
 
+    Counts cover all shingles. Tasks send them shortened, sorted and packed, a few thousand to a row.
+    """
+    bits = max(8, (texts.count() // 1000).bit_length())  # of the bucket, so that a bucket's size stays the same
+    cut = 59 - 32 - min(bits, 27)
 
-def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarray], percent: int | None = None) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0), 4 << 20):
+                hashes, at = shingle_hashes(data, offsets, width)
+                own = np.concatenate([np.unique(hashes[i:j]) for i, j in zip(at[:-1], at[1:])]) >> np.uint64(cut)
+                own.sort()
+                bucket = own >> np.uint64(32)
+                edges = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(own)])) if len(own) else np.array([0])
+                short = own.astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]].astype(np.int64)),
+                                                  pa.array([short[i:j].tobytes() for i, j in zip(edges[:-1], edges[1:])], pa.binary())],
+                                                 ["bucket", "packed"])
+
+    def count(table: pa.Table) -> pa.Table:
+        values, counts = np.unique(np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint32), return_counts=True)
+        often = counts >= 8
+        h = table["bucket"][0].as_py() << 32 | values[often].astype(np.int64)
+        return pa.table({"h": h, "n": counts[often].astype(np.int64)})
+
+    top = (texts.mapInArrow(pack, "bucket long, packed binary").groupBy("bucket").applyInArrow(count, "h long, n long")
+           .orderBy(F.desc("n"), "h").limit(COMMON_KEPT).toPandas().sort_values("h"))
+    return top["h"].to_numpy(np.uint64), np.minimum(np.log2(top["n"].to_numpy()) - 2, 15).astype(np.uint64), cut
+
+
+def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarray, int], percent: int | None = None) -> DataFrame:
     """One row per document (id, text_hash, text): its set's size, id (equal for equal sets) and ordered shingles.
 
     With ``percent``, only the prefix that sets of this similarity must share two shingles of.
     The shingles are null where the same task has already given them for another document.
     """
-    known, levels = common
+    known, levels, cut = common
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -77,8 +94,8 @@ def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarr
             for a, b, data, offsets in text_slices(batch.column(2)):
                 hashes, at = shingle_hashes(data, offsets, width)
                 if len(known):
-                    near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    hashes |= np.where(known[near] == hashes, levels[near], np.uint64(0)) << np.uint64(61)
+                    near = np.minimum(np.searchsorted(known, hashes >> np.uint64(cut)), len(known) - 1)
+                    hashes |= np.where(known[near] == hashes >> np.uint64(cut), levels[near], np.uint64(0)) << np.uint64(59)
                 sets, ids, sizes = [], [], []
                 for i, j in zip(at[:-1], at[1:]):
                     own = np.unique(hashes[i:j])
@@ -206,7 +223,7 @@ def compare_lists(keys: DataFrame, full_sets, percent: int, keep) -> DataFrame:
         rows, pairs = open_keys.count(), crossing.agg(F.sum("pairs")).first()[0] or 0
         if not pairs:
             break
-        if step and (pairs <= 8 * rows or pairs > 0.7 * last) or step == ROUNDS - 1:
+        if pairs <= rows or step == ROUNDS - 1 or last is not None and pairs > 0.7 * last:
             one, two = groups.select("key", F.col("component").alias("c1")), groups.select("key", F.col("component").alias("c2"))
             apart = one.join(two, "key").where("c1 < c2")
             a = open_keys.select("key", "subset", F.col("component").alias("c1"), F.col("set_id").alias("a"), F.col("n_shingles").alias("n"))
