@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import find_passages
 from quotelake.llm.language_id import identify_languages, learn_languages
+from quotelake.llm.main_text import extract_main_text, fit_node_trees
 from quotelake.llm.mixing import mix_sources, word_count
 from quotelake.llm.near_copies import find_near_copies
 from quotelake.llm.near_vectors import find_near_vectors
+from quotelake.llm.quality import judge_quality, learn_quality
 from quotelake.llm.sharding import assign_shards
 from quotelake.llm.token_files import token_digests, write_token_files
 from quotelake.session import fresh_dir
@@ -70,3 +72,18 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", held_out)
     found = identify_languages(docs.drop("lang"), learn_languages(docs.where(~F.col("held_out"))))
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learnt from the labelled ones; a host is a source, a path its texts in one language."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = learn_quality(docs.join(labels, "doc_id"))
+    return judge_quality(docs, model, F.col("source"), F.col("lang"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    found = extract_main_text(pages, fit_node_trees(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
