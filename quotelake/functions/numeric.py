@@ -57,3 +57,15 @@ def to_stored_value(c) -> Column:
 def to_stored_pct(c) -> Column:
     """Round a percentage to the stored five decimals, halves away from zero."""
     return _col(c).cast(STORED_PCT)
+
+
+def exact_percent(part, whole) -> Column:
+    """``part / whole x 100`` of amounts with two decimals, cut off after ten decimals; NULL for a zero ``whole``.
+
+    Cutting off keeps halves apart from what lies just below them, so the result can be
+    rounded once more without error. Division of decimals would round by itself.
+    """
+    cents = (_col(whole).cast("decimal(24,2)") * 100).cast("decimal(24,0)")
+    scaled = (_col(part).cast("decimal(24,2)") * 100).cast("decimal(24,0)") * F.lit(10**12).cast("decimal(13,0)")
+    steps = ((scaled - scaled % cents) / cents).cast("decimal(27,0)")
+    return F.when(cents != 0, steps * F.lit("0.0000000001").cast("decimal(10,10)"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Characters removed by strip_ws: ASCII white space, as Java's \s.
 _EDGE_WS = r"^\s+|\s+$"
-# Route names become folder and table names, so only these characters pass.
-_NAME_PATTERN = r"^[A-Za-z0-9_]{1,64}$"
+# Route names become folder names. Spark escapes special characters in them, up to three
+# characters for each byte, and file systems allow 255 bytes for the whole name.
+_NAME_BYTES = 200
 
 
 def _col(c) -> Column:
@@ -41,8 +42,9 @@ def key_partition(key, n: int = 2) -> Column:
 
 
 def valid_name(c) -> Column:
-    """True when a value is safe to use as a route, folder or table name."""
-    return F.coalesce(_col(c).rlike(_NAME_PATTERN), F.lit(False))
+    """True when a value can name a route's folder and is the same when read back."""
+    escaped = F.octet_length(_col(c)) + 2 * F.octet_length(F.regexp_replace(_col(c), r"[A-Za-z0-9_.-]", ""))
+    return F.coalesce((_col(c) != "") & (escaped <= _NAME_BYTES), F.lit(False))
 
 
 def route_name(*cols) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelake.operators.aggregates import summarize
 from quotelake.operators.filters import in_box, in_years, matching, project
@@ -23,7 +24,7 @@ def split_by_outcome(spark: SparkSession, parsed: DataFrame, path: str) -> tuple
     """Write rows once, partitioned by whether ``reject_reason`` is set; return (accepted, rejected) read back."""
     outcome = F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     parsed.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    both = spark.read.parquet(path)
+    both = spark.read.schema(StructType([*parsed.schema.fields, StructField("outcome", StringType())])).parquet(path)
     keep = [c for c in parsed.columns]
     return (both.where(F.col("outcome") == "accepted").select(*keep),
             both.where(F.col("outcome") == "rejected").select(*keep))
@@ -31,6 +32,11 @@ def split_by_outcome(spark: SparkSession, parsed: DataFrame, path: str) -> tuple
 
 # Flights -------------------------------------------------------------------------------------
 
+def _all_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leg, also those whose delays cannot be read (NULL then)."""
+    return flights.parse_legs(read_table(spark, data_dir, "flight_legs")).select(*flights.LEG_COLUMNS)
+
+
 def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.accepted(flights.parse_legs(read_table(spark, data_dir, "flight_legs")))
 
@@ -70,7 +76,7 @@ def flights_carrier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_origin_delay(spark: SparkSession, data_dir: str, origin: str = "JFK") -> DataFrame:
     """Number of legs leaving ``origin`` and their mean departure delay."""
-    return flights.origin_delay(_legs(spark, data_dir), origin)
+    return flights.origin_delay(_all_legs(spark, data_dir), origin)
 
 
 def flights_daily_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,7 @@ def flights_carrier_delay(spark: SparkSession, data_dir: str, carrier: str = "AA
 
 def flights_route_daily_count(spark: SparkSession, data_dir: str, origin: str = "JFK", dest: str = "LAX") -> DataFrame:
     """Legs per day on the ``origin`` to ``dest`` route."""
-    return flights.route_daily_count(_legs(spark, data_dir), origin, dest)
+    return flights.route_daily_count(_all_legs(spark, data_dir), origin, dest)
 
 
 # Funds ---------------------------------------------------------------------------------------

@@ -131,14 +131,15 @@ def valuation_topic_by_investor(spark: SparkSession, data_dir: str, partitions:
 def valuation_history_routed(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Store the daily valuations routed to one folder per investor and portfolio; return them read back."""
     out = out_path or fresh_dir(spark, "valuation_history_routed")
-    write_routed(portfolio_valuation(spark, data_dir), out, SERIES, mode="overwrite")
-    return spark.read.parquet(out).select(*portfolio.KEY, "total_value", "daily_change", "percentage_change")
+    valued = portfolio_valuation(spark, data_dir)
+    write_routed(valued, out, SERIES, mode="overwrite")
+    return spark.read.schema(valued.schema).parquet(out).select(*portfolio.KEY, "total_value", "daily_change", "percentage_change")
 
 
 def report_text(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write every portfolio's text report and return its lines, each with its report's name (``Inv1_P11``)."""
     out = out_path or fresh_dir(spark, "report_text") + "/reports"
     all_investors_report(spark, data_dir, out)
-    lines = spark.read.text(out)
+    lines = spark.read.schema("value string, investor_id string, portfolio_id string").text(out)
     return lines.select("investor_id", "portfolio_id", route_name("investor_id", "portfolio_id").alias("report"),
                         F.col("value").alias("line"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.numeric import exact_percent
+
 
 def with_change(df: DataFrame, by: list[str], order: str, value: str, base: str = "current",
                 change: str = "daily_change", pct: str = "percentage_change",
@@ -14,7 +16,7 @@ def with_change(df: DataFrame, by: list[str], order: str, value: str, base: str
     The first row of a series has change 0. ``base="current"`` divides by the current
     value (the stored definition); ``base="previous"`` divides by the previous value (the
     usual return). A zero divisor gives NULL. Exact for decimal input; the percentage is
-    computed with enough scale to round to five decimals.
+    cut off (not rounded) after ten decimals, so rounding it to fewer rounds the true value.
 
     One series is one portfolio's days, so a window partition holds at most one row per
     calendar day of that series.
@@ -24,8 +26,7 @@ def with_change(df: DataFrame, by: list[str], order: str, value: str, base: str
     out = df.withColumn("_prev", prev).withColumn(change, F.col(value) - F.col("_prev"))
     divisor = F.col(value) if base == "current" else F.col("_prev")
     if dict(df.dtypes)[value].startswith("decimal"):
-        num = F.col(change).cast("decimal(24,2)") * F.lit(100).cast("decimal(3,0)")
-        ratio = F.when(divisor != 0, num / divisor.cast("decimal(24,2)"))
+        ratio = exact_percent(F.col(change), divisor)
     else:
         ratio = F.try_divide(F.col(change).cast("double"), divisor.cast("double")) * F.lit(100.0)
     out = out.withColumn(pct, ratio)

@@ -148,7 +148,7 @@ def on_trading_days(quotes: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def quoted_tickers(messages: DataFrame) -> DataFrame:
-    """Every ticker text that appears in some usable envelope, on any topic and day."""
+    """Every ticker text that appears in some envelope that lists quotes, dated or not, on any topic."""
     env = decode_envelopes(messages)
-    ticks = F.when(F.col("reject_reason").isNull(), F.col("tickers.TICK"))
+    ticks = F.when(F.size("tickers") > 0, F.col("tickers.TICK"))
     return env.select(F.explode(ticks).alias("ticker")).where(F.col("ticker").isNotNull()).distinct()

@@ -53,11 +53,11 @@ def yearly_count(quakes: DataFrame, since: int = 2000) -> DataFrame:
 
 
 def yearly_stats(quakes: DataFrame, lo: int = 2010, hi: int = 2020) -> DataFrame:
-    """Smallest, largest and mean magnitude per year in ``[lo, hi]``; the mean rounded to 2 places."""
+    """Smallest, largest and mean magnitude per year in ``[lo, hi]``; the mean, exact whatever the order of rows, rounded to 2 places."""
     v = quakes.where(year_range("origin_ts", lo, hi) & F.col("magnitude").isNotNull())
     return v.groupBy(F.year("origin_ts").alias("year")).agg(
         F.min("magnitude").alias("min_magnitude"), F.max("magnitude").alias("max_magnitude"),
-        round_half_up(F.avg("magnitude"), 2).alias("avg_magnitude"))
+        F.round(F.avg(F.col("magnitude").cast("decimal(12,6)")), 2).cast("double").alias("avg_magnitude"))
 
 
 def strongest_in_box(quakes: DataFrame, box=ATHENS_BOX, k: int = 5) -> DataFrame:

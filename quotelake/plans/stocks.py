@@ -26,10 +26,14 @@ def unique_bars(bars: DataFrame) -> DataFrame:
 
 
 def load_bars(bars: DataFrame) -> DataFrame:
-    """Bars with a ``reject_reason``: unusable when the day, ticker or close is missing."""
+    """Bars with a ``reject_reason``: unusable when the day, ticker or close is missing.
+
+    Usable bars are kept once per ticker and day; every different unusable row is kept.
+    """
     reason = (F.when(F.col("trade_date").isNull(), F.lit("no_date")).when(F.col("ticker").isNull(), F.lit("no_ticker"))
               .when(F.col("close").isNull(), F.lit("no_close")))
-    return unique_bars(bars).select(*BAR_COLUMNS, reason.alias("reject_reason"))
+    judged = bars.select(*BAR_COLUMNS, reason.alias("reject_reason"))
+    return unique_bars(judged.where("reject_reason is null")).union(judged.where("reject_reason is not null").distinct())
 
 
 def peak_volume_days(bars: DataFrame) -> DataFrame:

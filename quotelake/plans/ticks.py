@@ -30,7 +30,10 @@ def parse_ticks(raw: DataFrame) -> DataFrame:
 
     The line is parsed once; every later step reads the extracted columns.
     """
-    parsed = raw.select("tick_id", "traded_at", "line", F.try_parse_json("line").alias("_v"))
+    # Read as a list of one, so that a line with anything behind its object is no JSON.
+    listed = raw.select("tick_id", "traded_at", "line", F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).alias("_l"))
+    parsed = listed.select("tick_id", "traded_at", "line", F.when(
+        F.try_variant_get("_l", "$[1]", "variant").isNull(), F.try_variant_get("_l", "$[0]", "variant")).alias("_v"))
     parts = parsed.select(
         "tick_id", "traded_at", "line",
         F.col("_v").isNotNull().alias("_json"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from quotelake.functions.messages import decode_json, encode_json
+from quotelake.functions.numeric import exact_percent
 from quotelake.functions.text import valid_name
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.schemas import STORED_PCT, STORED_VALUE, VALUATION_HISTORY_REVISED, VALUATION_MESSAGE
@@ -174,7 +175,7 @@ def to_stored(valuations: DataFrame) -> DataFrame:
     """Valuations at stored precision, each rounded from its exact value; percentages from exact values."""
     total = F.col("total_exact").cast("decimal(24,2)")
     change = F.col("change_exact").cast("decimal(24,2)")
-    pct = F.when(total != 0, change * F.lit(100).cast("decimal(3,0)") / total)
+    pct = exact_percent(change, total)
     return valuations.select(*KEY, total.cast(STORED_VALUE).alias("total_value"),
                              change.cast(STORED_VALUE).alias("daily_change"),
                              pct.cast(STORED_PCT).alias("percentage_change"), "revision")
@@ -184,8 +185,8 @@ def store_history(spark: SparkSession, valuation_messages: DataFrame, table_path
                   trigger: dict | None = None):
     """Start the query that stores published valuations in the history table at ``table_path``.
 
-    Each micro-batch decodes the messages, drops rows whose investor or portfolio is not a
-    valid name, keeps the latest revision per key and merges it into the table, which is
+    Each micro-batch decodes the messages, sets rows whose investor or portfolio cannot name
+    a folder aside in ``<table_path>-rejected``, keeps the latest revision per key and merges it into the table, which is
     partitioned by investor, portfolio and year. A merge rewrites only the portfolio-years it
     touches (a daily batch: one year of each portfolio), and merging on the key makes repeats
     and replays after a restart leave the table as it is.
@@ -193,7 +194,12 @@ def store_history(spark: SparkSession, valuation_messages: DataFrame, table_path
     schema = HISTORY_TABLE
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = to_stored(decode_valuations(batch).where(valid_name("investor_id") & valid_name("portfolio_id")))
+        valued = decode_valuations(batch)
+        named = valid_name("investor_id") & valid_name("portfolio_id")
+        rejected = valued.where(~named)
+        if not rejected.isEmpty():
+            rejected.write.mode("overwrite").parquet(f"{table_path}-rejected/batch-{batch_id:012d}")
+        rows = to_stored(valued.where(named))
         if rows.isEmpty():
             return
         rows = rows.withColumn("year", F.year("trade_date"))

@@ -117,11 +117,14 @@ def test_merge_keeps_one_row_per_key_and_latest_revision(spark, scratch):
     assert got == [("Inv1", "P11", Decimal("2.0")), ("Inv2", "P21", Decimal("3.0"))]
 
 
-def test_routed_tables_reject_unsafe_names(spark, scratch):
-    # The second route name is deliberately unsafe text, made up for the test.
-    df = spark.createDataFrame([("Inv1", "P11", 1), ("Inv1; DROP", "P11", 2)], "investor_id string, portfolio_id string, v int")
+def test_routed_tables_keep_every_row_and_id(spark, scratch):
+    # Made-up ids: ones that look like numbers, hold special characters, or cannot name a folder.
+    ids = ["001", "1e3", "Inv-1; a/b", "x" * 65, "", None, "y" * 300]
+    df = spark.createDataFrame([(i, "P11", n) for n, i in enumerate(ids)], "investor_id string, portfolio_id string, v int")
     write_routed(df, scratch, ["investor_id", "portfolio_id"])
-    assert [r.v for r in spark.read.parquet(scratch).collect()] == [1]
+    stored = {(r.investor_id, r.v) for r in spark.read.schema(df.schema).parquet(scratch).collect()}
+    assert stored == {(i, n) for n, i in enumerate(ids[:4])}
+    assert {r.v for r in spark.read.parquet(f"{scratch}-rejected").collect()} == {4, 5, 6}
 
 
 def test_database_setup_is_repeatable(spark, root, scratch):
