@@ -18,6 +18,7 @@ from quotelake.llm.mixing import mix_sources, word_count
 from quotelake.llm.near_copies import find_near_copies
 from quotelake.llm.near_vectors import find_near_vectors
 from quotelake.llm.quality import judge_quality, learn_quality
+from quotelake.llm.repeated_text import find_repeated_text
 from quotelake.llm.sharding import assign_shards
 from quotelake.llm.token_files import token_digests, write_token_files
 from quotelake.session import fresh_dir
@@ -87,3 +88,9 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     found = extract_main_text(pages, fit_node_trees(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps after removing strings of 50 bytes that earlier documents hold."""
+    found = find_repeated_text(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
