@@ -151,7 +151,9 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
 
     # Inverted lists of single shingles, and what reading them would cost for each size of set.
     singles = sets.select("set_id", "n_shingles", F.explode(F.slice("shingles", F.lit(1), missing + 1)).alias("key"))
-    lists = keep(_shared(_shared(singles).select("set_id", "n_shingles", "key").distinct()), "lists")
+    # Tasks that hold copies of a text repeat its set, so keys are counted again without repeats.
+    shared = keep(_shared(singles).select("set_id", "n_shingles", "key").distinct(), "shared")
+    lists = keep(_shared(shared), "lists")
     reading = {r[0]: r[1] for r in lists.where("n_shingles < 200").groupBy("n_shingles").agg(F.sum("n_sets")).collect()}
     members = {r[0]: r[1] for r in lists.where("n_shingles < 200").groupBy("n_shingles").agg(F.count_distinct("set_id")).collect()}
     boundary = small_set_boundary(reading, members, percent)
