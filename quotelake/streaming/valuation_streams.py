@@ -1,6 +1,6 @@
 """Streams of portfolio valuations: value complete days, publish them, and store the history.
 
-``value_portfolios`` keeps each portfolio's exact daily totals (in cents) in map state. A
+``value_portfolios`` keeps each portfolio's exact daily totals per market (in cents) in state. A
 new day is valued against the latest earlier day; when a late day lands between two days
 already published, the following day is published again with its corrected change and a
 higher ``revision``. The latest revision of every day therefore equals valuing all
@@ -58,57 +58,44 @@ def _valuation_row(key, day: int, total: int, prev: int, revision: int) -> tuple
 class DailyValuation(StatefulProcessor):
     """Per portfolio: value each new day against the latest earlier day, in date order.
 
-    State is the list of (day, exact total in cents) valued so far plus the latest day,
-    its total and a revision counter. Days after the latest one are appended in one call
-    per micro-batch without reading the list; only a day at or before the latest one (a
-    late day, or a replay) reads the portfolio's list to find its neighbours, and a late
-    day republishes the day after it.
+    A portfolio can hold tickers of several markets, whose totals for a day may arrive apart.
+    State is the list of (day, topic, exact total in cents) seen so far, plus the latest day,
+    its value and a revision counter. Days after the latest one are appended without reading
+    the list. Anything else (a late day, another market's total, a replay) reads it: totals
+    already held add nothing, and a day whose value is new or changed is published again
+    together with the day after it.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getListState("days", "day int, cents bigint")
+        self.days = handle.getListState("days", "day int, topic string, cents bigint")
         self.latest = handle.getValueState("latest", "day int, cents bigint, revision bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        totals: dict[int, int] = {}
+        arrived: dict[tuple[int, str], int] = {}
         for chunk in rows:
             days = [d.toordinal() for d in pd.to_datetime(chunk["trade_date"]).dt.date]
-            for d, c in chunk.assign(day=days).groupby("day")["value_cents"].sum().items():
-                totals[int(d)] = totals.get(int(d), 0) + int(c)
-        if not totals:
+            for day, topic, cents in zip(days, chunk["topic"].fillna(""), chunk["value_cents"]):
+                arrived[day, topic] = arrived.get((day, topic), 0) + int(cents)
+        if not arrived:
             return
-        latest = self.latest.get()
-        if latest is None or min(totals) > latest[0]:
-            new_days = sorted(totals)
-            history = None
-        else:
-            history = {int(d): int(c) for d, c in self.days.get()}
-            new_days = sorted(d for d in totals if d not in history)
-        if not new_days:
+        latest, known = self.latest.get(), {}
+        if latest is not None and min(arrived)[0] <= latest[0]:
+            known = {(int(day), topic): int(cents) for day, topic, cents in self.days.get()}
+        new = {k: cents for k, cents in arrived.items() if k not in known}
+        if not new:
             return
         revision = (latest[2] if latest else 0) + 1
-        out = []
-        if history is None:
-            prev = latest[1] if latest else None
-            for d in new_days:
-                total = totals[d]
-                out.append(_valuation_row(key, d, total, total if prev is None else prev, revision))
-                prev = total
-        else:
-            history.update({d: totals[d] for d in new_days})
-            ordered = sorted(history)
-            index = {d: i for i, d in enumerate(ordered)}
-            affected = set(new_days)
-            for d in new_days:
-                if index[d] + 1 < len(ordered):
-                    affected.add(ordered[index[d] + 1])
-            for d in sorted(affected):
-                i = index[d]
-                prev = history[ordered[i - 1]] if i > 0 else history[d]
-                out.append(_valuation_row(key, d, history[d], prev, revision))
-        self.days.appendList([(d, totals[d]) for d in new_days])
-        last = new_days[-1] if latest is None or new_days[-1] > latest[0] else latest[0]
-        self.latest.update((last, totals[last] if last in totals else latest[1], revision))
+        values: dict[int, int] = {}
+        for (day, _), cents in [*known.items(), *new.items()]:
+            values[day] = values.get(day, 0) + cents
+        changed = {day for day, _ in new}
+        previous, after_change, out = latest[1] if latest and not known else None, False, []
+        for day in sorted(values):
+            if day in changed or after_change:
+                out.append(_valuation_row(key, day, values[day], values[day] if previous is None else previous, revision))
+            previous, after_change = values[day], day in changed
+        self.days.appendList([(day, topic, cents) for (day, topic), cents in new.items()])
+        self.latest.update((max(values), previous, revision))
         yield pd.DataFrame(out, columns=VALUATION_COLUMNS)
 
     def close(self) -> None:
@@ -116,15 +103,15 @@ class DailyValuation(StatefulProcessor):
 
 
 def sum_positions(day_quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
-    """Exact total per (portfolio, day) in cents of complete-day quotes (a batch) held by ``holdings``.
+    """Exact total per (portfolio, day, topic) in cents of complete-day quotes (a batch) held by ``holdings``.
 
     A batch aggregation: positions are summed per task before the shuffle, so a portfolio
     with very many holdings still reaches the state function as one row per day.
     """
     held = broadcast_if_small(holdings.select(*SERIES, F.col("ticker").alias("_t"), "quantity"), max_broadcast_rows)
     pos = day_quotes.join(held, day_quotes["ticker"] == held["_t"], "inner").select(
-        *SERIES, "trade_date", (F.col("price_cents") * F.col("quantity").cast("bigint")).alias("value_cents"))
-    return pos.groupBy(*KEY).agg(F.sum("value_cents").alias("value_cents"))
+        *KEY, "topic", (F.col("price_cents") * F.col("quantity").cast("bigint")).alias("value_cents"))
+    return pos.groupBy(*KEY, "topic").agg(F.sum("value_cents").alias("value_cents"))
 
 
 def daily_totals_writer(holdings: DataFrame, path: str, max_broadcast_rows: int = 500_000):
@@ -143,7 +130,7 @@ def value_portfolios(day_totals: DataFrame) -> DataFrame:
 
     Totals, changes and percentages are computed per portfolio by ``DailyValuation``, in
     date order; a late day republishes the day after it with a higher revision. The
-    processor's map state needs the RocksDB state store, which the session is switched to
+    processor's state needs the RocksDB state store, which the session is switched to
     when it uses another (a checkpoint keeps the store it was started with).
     """
     spark = day_totals.sparkSession
@@ -189,7 +176,8 @@ def store_history(spark: SparkSession, valuation_messages: DataFrame, table_path
     a folder aside in ``<table_path>-rejected``, keeps the latest revision per key and merges it into the table, which is
     partitioned by investor, portfolio and year. A merge rewrites only the portfolio-years it
     touches (a daily batch: one year of each portfolio), and merging on the key makes repeats
-    and replays after a restart leave the table as it is.
+    and replays after a restart leave the table as it is. Merged rows are kept beside the
+    checkpoint until later batches replace them, so a crash during a rewrite loses nothing.
     """
     schema = HISTORY_TABLE
 
@@ -203,7 +191,8 @@ def store_history(spark: SparkSession, valuation_messages: DataFrame, table_path
         if rows.isEmpty():
             return
         rows = rows.withColumn("year", F.year("trade_date"))
-        merge_partitions(spark, rows, table_path, HISTORY_PARTITIONS, KEY, "revision", schema)
+        merge_partitions(spark, rows, table_path, HISTORY_PARTITIONS, KEY, "revision", schema,
+                         (f"{checkpoint}-merges", batch_id))
 
     writer = valuation_messages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -117,6 +117,24 @@ def test_merge_keeps_one_row_per_key_and_latest_revision(spark, scratch):
     assert got == [("Inv1", "P11", Decimal("2.0")), ("Inv2", "P21", Decimal("3.0"))]
 
 
+def test_merge_replays_a_batch_after_a_crash_in_the_rewrite(spark, scratch):
+    # Valuation rows made up for the test.
+    from quotelake.schemas import VALUATION_HISTORY_REVISED as S
+    from decimal import Decimal
+    by, key = ["investor_id", "portfolio_id"], ["investor_id", "portfolio_id", "trade_date"]
+    table, merges = f"{scratch}/table", f"{scratch}/merges"
+
+    def day(n):
+        return spark.createDataFrame([("Inv1", "P11", dt.date(2000, 1, n), Decimal("1.0"), Decimal("0.0"), None, 1)], S)
+
+    for batch in range(3):
+        merge_partitions(spark, day(batch + 3), table, by, key, "revision", S, (merges, batch))
+    # As after a crash: the partition's earlier days are gone.
+    day(5).write.mode("overwrite").partitionBy(*by).parquet(table)
+    merge_partitions(spark, day(5), table, by, key, "revision", S, (merges, 2))
+    assert sorted(r.trade_date.day for r in spark.read.schema(S).parquet(table).collect()) == [3, 4, 5]
+
+
 def test_routed_tables_keep_every_row_and_id(spark, scratch):
     # Made-up ids: ones that look like numbers, hold special characters, or cannot name a folder.
     ids = ["001", "1e3", "Inv-1; a/b", "x" * 65, "", None, "y" * 300]
