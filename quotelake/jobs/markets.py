@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quotelake.operators.aggregates import count_primes_below as primes_below
 from quotelake.operators.aggregates import summarize
 from quotelake.operators.filters import in_box, in_years, matching, project
 from quotelake.operators.topk import ordered
@@ -135,7 +136,7 @@ def fund_month_of_year_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 # Earthquakes ---------------------------------------------------------------------------------
 
 def _quakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quakes.accepted(quakes.parse_quakes(read_table(spark, data_dir, "quake_events")))
+    return quakes.readable(quakes.parse_quakes(read_table(spark, data_dir, "quake_events")))
 
 
 def quakes_parse(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -147,12 +148,12 @@ def quakes_parse(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 def quakes_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed quake inside the default search box, edges included."""
-    return in_box(_quakes(spark, data_dir), "lat", "lon", quakes.ATHENS_BOX)
+    return quakes.once(in_box(_quakes(spark, data_dir), "lat", "lon", quakes.ATHENS_BOX))
 
 
 def quakes_magnitude_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest, largest and mean magnitude over all parsed quakes with a magnitude."""
-    return summarize(_quakes(spark, data_dir).where(F.col("magnitude").isNotNull()), "magnitude")
+    return summarize(quakes.once(_quakes(spark, data_dir).where(F.col("magnitude").isNotNull())), "magnitude")
 
 
 def quakes_strongest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -278,6 +279,12 @@ def numbers_prime_counts(spark: SparkSession, data_dir: str, kind: str = "delimi
     return numbers.prime_counts(_lines(spark, data_dir), kind)
 
 
+def count_primes_below(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of primes below each upper limit of the table of limits."""
+    limits = read_table(spark, data_dir, "number_limits").select("limit_id", "upper_limit")
+    return primes_below(limits)
+
+
 def numbers_export_delimited(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              files: int = 4) -> DataFrame:
     """Write the delimited files' integers as ``files`` comma-terminated files and read them back."""

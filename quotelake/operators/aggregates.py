@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 from quotelake.executors import ship_by_value
@@ -124,9 +126,29 @@ def _is_prime_int(n: int) -> bool:
     return True
 
 
+def _are_prime(n: np.ndarray) -> np.ndarray:
+    """Exact primality of unsigned numbers below 2**32, whose products fit 64 bits.
+
+    Miller-Rabin with the bases 2, 7 and 61 makes no mistake there: base ** (n - 1) must be 1,
+    and no square on the way may be 1 unless it is that of 1 or -1.
+    """
+    prime, odd, exponent = (n == 2) | (n > 2) & (n % 2 == 1), n | np.uint64(1), n - np.uint64(1)
+    for base in np.array([2, 7, 61], np.uint64):
+        x = np.ones_like(n)
+        for bit in np.arange(32, dtype=np.uint64)[::-1]:
+            square = x * x % odd
+            prime &= (square != 1) | (x == 1) | (x == exponent)
+            x = np.where(exponent >> bit & np.uint64(1), square * base % odd, square)
+        prime &= (x == 1) | (n == base) | (n == 2)
+    return prime
+
+
 @F.pandas_udf(BooleanType())
 def _is_prime_batch(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if pd.isna(v) else _is_prime_int(int(v))).astype("boolean")
+    n = values.dropna().astype("int64")
+    small, large = n[n < 2**32], n[n >= 2**32]  # few are large
+    small = pd.Series(_are_prime(small.clip(lower=0).to_numpy(np.uint64)), small.index, "boolean")
+    return pd.concat([small, large.map(_is_prime_int).astype("boolean")]).reindex(values.index)
 
 
 def is_prime(c) -> Column:
@@ -134,25 +156,48 @@ def is_prime(c) -> Column:
     return _is_prime_batch(F.col(c) if isinstance(c, str) else c)
 
 
-def count_primes_below(spark: SparkSession, limits: list[int], slices: int | None = None) -> DataFrame:
-    """Number of primes in ``[0, n)`` for each limit, as a distributed sieve.
+SEGMENT = 1 << 20  # numbers sieved at a time
+
+
+def _sieve(start: int, stop: int) -> np.ndarray:
+    """Whether each number from ``start`` to before ``stop`` is prime."""
+    prime, root = np.ones(stop - start, bool), math.isqrt(stop)
+    prime[:max(0, 2 - start)] = False
+    small = np.ones(root + 1, bool)
+    for p in range(2, root + 1):
+        if small[p]:
+            small[p * p::p] = False
+            prime[max(p * p, -(-start // p) * p) - start::p] = False
+    return prime
+
+
+def count_primes_below(limits: DataFrame, limit: str = "upper_limit") -> DataFrame:
+    """``limits`` with ``n_primes``, the number of primes from 0 to before each limit (NULL for a NULL limit).
 
-    Primes up to the square root of the largest limit are found by trial division; their
-    multiples are generated in parallel, made distinct, and counted below each limit in
-    one aggregation. Values below 4 need no sieving.
+    The range up to the largest limit is sieved in segments, in parallel. Each segment returns
+    its number of primes and those below each limit inside it, so what is added up in order is
+    one row per segment and distinct limit.
     """
-    top = max(limits)
-    root = math.isqrt(max(top - 1, 0))
-    small = (spark.range(2, root + 1)
-             .where(F.expr("id < 4 OR NOT exists(sequence(2, CAST(floor(sqrt(id)) AS BIGINT)), d -> id % d = 0)"))
-             .withColumnRenamed("id", "p"))
-    parts = slices or max(spark.sparkContext.defaultParallelism, 1)
-    composites = (small.repartition(parts)
-                  .select(F.explode(F.sequence(F.col("p") * F.col("p"), F.lit(max(top - 1, 4)), F.col("p"))).alias("c"))
-                  .where(F.col("c") < top)
-                  .distinct())
-    counts = composites.agg(*[F.count_if(F.col("c") < n).alias(f"c{i}") for i, n in enumerate(limits)])
-    rows = [F.struct(F.lit(n).cast("bigint").alias("limit"),
-                     (F.lit(max(n - 2, 0)) - F.col(f"c{i}")).cast("bigint").alias("n_primes"))
-            for i, n in enumerate(limits)]
-    return counts.select(F.inline(F.array(*rows)))
+    spark = limits.sparkSession
+    top = limits.agg(F.max(limit)).first()[0] or 0
+    segments = max(top, 0) // SEGMENT + 1
+    inside = (limits.select(F.col(limit).cast("bigint").alias("below")).where("below > 2").distinct()
+              .groupBy(F.expr(f"below div {SEGMENT}").alias("segment")).agg(F.collect_list("below").alias("limits")))
+
+    def sieve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for segment, below in zip(batch["segment"], batch["limits"]):
+                start = int(segment) * SEGMENT
+                counts = np.concatenate(([0], np.cumsum(_sieve(start, start + SEGMENT))))
+                below = np.array([] if below is None else below, np.int64)
+                yield pd.DataFrame({"segment": segment, "below": [*below, start + SEGMENT],
+                                    "n": counts[[*(below - start), SEGMENT]], "whole": [False] * len(below) + [True]})
+
+    counted = (spark.range(segments).withColumnRenamed("id", "segment").join(inside, "segment", "left")
+               .repartition(min(segments, 4096), "segment")
+               .mapInPandas(sieve, "segment bigint, below bigint, n bigint, whole boolean"))
+    before = Window.orderBy("segment").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum(F.when(F.col("whole"), F.col("n"))).over(before), F.lit(0))
+    found = counted.withColumn("n_primes", F.col("n") + earlier).where("not whole").select("below", "n_primes")
+    n_primes = F.when(F.col(limit).isNotNull(), F.coalesce("n_primes", F.lit(0))).alias("n_primes")
+    return limits.join(found, limits[limit] == found["below"], "left").select(*[limits[c] for c in limits.columns], n_primes)

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.functions.messages import decode_json
 from quotelake.jobs import markets, streams
@@ -32,7 +33,7 @@ def test_mean_is_exact_in_any_order(spark):
     rows = [(m,) for m in [3.8] * 3 + [3.9] * 17 + [3.87] * 0]
     df = spark.createDataFrame(rows, "magnitude double").selectExpr("*", "timestamp'2015-01-02' origin_ts")
     for parts in (1, 3, 7):
-        assert yearly_stats(df.repartition(parts)).first()["avg_magnitude"] == 3.89
+        assert yearly_stats(df.repartition(parts).withColumn("quake_id", F.monotonically_increasing_id())).first()["avg_magnitude"] == 3.89
 
 
 def test_different_unusable_bars_are_all_kept(spark):

@@ -54,3 +54,7 @@ def test_tick_lines_are_parsed_once(spark, root):
 def test_holdings_join_is_a_checked_broadcast(spark, root):
     df = portfolio.portfolio_valuation(spark, f"{root}/sf0.01")
     assert "BroadcastHashJoin" in plan(df)
+
+
+def test_the_search_box_reaches_the_scan_of_earthquakes(spark, root):
+    assert "GreaterThanOrEqual(lat,37.5)" in plan(markets.quakes_strongest_in_box(spark, f"{root}/sf0.01"))

@@ -135,7 +135,12 @@ def test_arg_max_ties_go_to_smaller_id(spark):
 
 
 def test_prime_counts(spark):
-    got = {r.limit: r.n_primes for r in count_primes_below(spark, [3, 10, 1000, 10_000, 100_000, 1_000_000]).collect()}
+    limits = [None, -5, 0, 2, 3, 3, 10, 1000, 10_000, 100_000, 1_000_000, 1 << 20, (1 << 20) + 8, 10_000_000]
+    found = count_primes_below(spark.createDataFrame([(i, n) for i, n in enumerate(limits)], "limit_id long, upper_limit long"))
+    assert sorted((r.limit_id, r.upper_limit) for r in found.collect()) == list(enumerate(limits))
+    got = {r.upper_limit: r.n_primes for r in found.collect()}
+    assert (got[None], got[-5], got[0], got[2], got[1 << 20], got[(1 << 20) + 8], got[10_000_000]) == (None, 0, 0, 0, 82025, 82026, 664579)
+    got = {n: got[n] for n in (3, 10, 1000, 10_000, 100_000, 1_000_000)}
     assert got == {3: 1, 10: 4, 1000: 168, 10_000: 1229, 100_000: 9592, 1_000_000: 78498}
     df = spark.createDataFrame([(v,) for v in (0, 1, 2, 3, 4, 97, 561, 1_000_000_007, 999_999_999_999)], "v bigint")
     assert [r.p for r in df.select(is_prime("v").alias("p")).collect()] == [
