@@ -70,10 +70,10 @@ def _report(spark: SparkSession, data_dir: str, investor: str | None, out_path:
     portfolios = read_table(spark, data_dir, "portfolios")
     bridge = read_table(spark, data_dir, "investor_portfolios")
     pairs = portfolios_of(investors, bridge, portfolios, investor)
-    # Five sections aggregate the same valuations, and the rows feed both the text
-    # reports and the returned table: checkpoint each once in the shared folder.
+    messages, holdings = _inputs(spark, data_dir)
+    valuations = portfolio.valuation(messages, holdings.join(pairs.select(*SERIES), SERIES, "left_semi"))
+    # The rows feed both the text reports and the returned table: checkpoint them once in the shared folder.
     ensure_checkpoint_dir(spark)
-    valuations = portfolio_valuation(spark, data_dir).checkpoint()
     rows = portfolio.report_rows(valuations, pairs).checkpoint()
     write_report(rows, out_path or fresh_dir(spark, name) + "/reports")
     return rows
