@@ -3,7 +3,8 @@
 Vectors are dealt to cells around sampled pivots (each to the pivot it is most similar to) and
 compared with the vectors of all cells that could hold a partner: if y lies in the cell of
 pivot p and x in that of h, then x.(h - p) <= |x - y| |h - p|, so x skips every cell for which
-the known left side is too large for the wanted similarity. The rest of each cell is compared
+the known left side is too large for the wanted similarity. As this holds for both vectors of a
+pair, only one of two cells visits the other. The rest of each cell is compared
 in tiles of bounded size. A tile first multiplies vectors rounded to 8-bit integers. The
 rounding error of each vector bounds the product's error, and only pairs whose product lies
 within that bound of the threshold are computed again in double precision.
@@ -132,6 +133,8 @@ def _compare(distinct: DataFrame, width: int, n: int, least: float, folder: str)
             near = units(batch.column(1)) @ pivots.T
             home = near.argmax(1)
             goes = near.max(1)[:, None] - near <= reach * apart[home] + 1e-9
+            own, cell = home[:, None], np.arange(len(pivots))
+            goes &= (own == cell) | ((own < cell) == ((own + cell) % 2 == 0))  # of two cells, one visits
             cells = [np.flatnonzero(g).astype(np.int32) for g in goes]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home.astype(np.int32)), pa.array(cells, pa.list_(pa.int32()))],
                                              ["vertex", "vector", "weight", "home", "cells"])
@@ -146,9 +149,10 @@ def _compare(distinct: DataFrame, width: int, n: int, least: float, folder: str)
     part = lambda count: F.pmod(F.xxhash64("vertex"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     home = (visits.select("vertex", "vector", "weight", F.col("home").alias("cell")).join(F.broadcast(size), "cell")
-            .select("cell", part("home_parts").alias("h"), every("visit_parts").alias("v"), "vertex", "vector", "weight", F.lit(True).alias("at_home")))
-    visit_rows = (visits.select("vertex", "vector", "weight", F.explode("cells").alias("cell")).join(F.broadcast(size), "cell")
-                  .select("cell", every("home_parts").alias("h"), part("visit_parts").alias("v"), "vertex", "vector", "weight", F.lit(False).alias("at_home")))
+            .select("cell", part("home_parts").alias("h"), every("visit_parts").alias("v"), "vertex", "vector", "weight", F.lit(True).alias("at_home"), F.lit(False).alias("away")))
+    visit_rows = (visits.select("vertex", "vector", "weight", "home", F.explode("cells").alias("cell")).join(F.broadcast(size), "cell")
+                  .select("cell", every("home_parts").alias("h"), part("visit_parts").alias("v"), "vertex", "vector", "weight", F.lit(False).alias("at_home"),
+                          (F.col("home") != F.col("cell")).alias("away")))
 
     def tile(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -158,10 +162,12 @@ def _compare(distinct: DataFrame, width: int, n: int, least: float, folder: str)
         x_ids, y_ids = ids[~own], ids[own]
         links = linked(unit[~own], unit[own], least) & (x_ids[:, None] != y_ids)
         x, y = links.any(1), links.any(0)
-        links, x_ids, y_ids, weights = links[x][:, y], x_ids[x], y_ids[y], weights[own][y]
+        links, x_ids, y_ids = links[x][:, y], x_ids[x], y_ids[y]
+        # Vectors of the cell itself also come as visitors, so they count only the links with those from elsewhere.
+        from_away = np.where(table["away"].to_numpy(), weights, 0)[~own][x]
         roots_x, roots_y = _roots(links, x_ids, y_ids)
         return pa.table({"vertex": np.concatenate((x_ids, y_ids)),
-                         "n_links": np.concatenate((links @ weights, np.zeros(len(y_ids), np.int64))),
+                         "n_links": np.concatenate((links @ weights[own][y], from_away @ links)),
                          "linked": np.concatenate((roots_x, roots_y))})
 
     home.union(visit_rows).groupBy("cell", "h", "v").applyInArrow(tile, TILE_RESULT).write.parquet(f"{folder}/links")
