@@ -7,11 +7,12 @@
    prefix shingles. Small sets are found by equal subsets of two prefix shingles, far more
    selective but many for a long prefix. The boundary is the size up to which subsets cost
    less than the lists' measured lengths.
-3. The more alike in size two similar sets are, the more of their prefixes they share, so
-   pairs are counted first, and only those with enough in common are compared in full. In a list whose sets are already connected there is
-   nothing to find, so lists are first searched around one member each, a different one in
-   each round; what is left between separate components is compared pair by pair. A group
-   of near copies thus costs a few comparisons per document, and no link between
+3. Rare shingles come first, so the place of a first common shingle limits how many can
+   follow; pairs below the wanted similarity mostly fail that bound, or one from sketches of
+   1,024 bits. Only the rest is compared in full. In a list whose sets are already connected
+   there is nothing to find, so lists are first searched around one member each, a different
+   one in each round; what is left between separate components is compared pair by pair. A
+   group of near copies thus costs a few comparisons per document, and no link between
    components is missed.
 """
 
@@ -33,7 +34,8 @@ ship_by_value(__name__)
 
 COMMON_KEPT = 1 << 16  # shingles whose order is adjusted; which ones only affects speed
 ROUNDS = 8  # the last one compares everything that is left
-ROWS = "doc_id long, text_hash long, n_shingles long, set_id long, shingles array<long>"
+SKETCH = 1024  # bits; more only make the comparison of sketches rule out more pairs
+ROWS = "doc_id long, text_hash long, n_shingles long, set_id long, shingles array<long>, sketch array<long>"
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +65,20 @@ def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
     return top["h"].to_numpy(np.uint64), (1 + (top["n"] >= 64) + (top["n"] >= 1024)).to_numpy(np.uint64)
 
 
+def parity_sketch(own: np.ndarray) -> np.ndarray:
+    """Whether each of ``SKETCH`` classes of shingles has an odd number of members.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((own % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarray], percent: int | None = None) -> DataFrame:
     """One row per document (id, text_hash, text): its set's size, id (equal for equal sets) and ordered shingles.
 
     With ``percent``, only the prefix that sets of this similarity must share two shingles of.
-    The shingles are null where the same task has already given them for another document.
+    The shingles and their sketch are null where the same task has already given them for another document.
     """
     known, levels = common
 
@@ -79,7 +90,7 @@ def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarr
                 if len(known):
                     near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                     hashes |= np.where(known[near] == hashes, levels[near], np.uint64(0)) << np.uint64(61)
-                sets, ids, sizes = [], [], []
+                sets, ids, sizes, sketches = [], [], [], []
                 for i, j in zip(at[:-1], at[1:]):
                     own = np.unique(hashes[i:j])
                     n = len(own)
@@ -87,7 +98,9 @@ def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarr
                     ids.append(key)
                     sizes.append(n)
                     part = own if percent is None else own[:n + 2 + -n * percent // 100]
-                    sets.append(None if key is None or key in seen else part.astype(np.int64))
+                    known_set = key is None or key in seen
+                    sets.append(None if known_set else part.astype(np.int64))
+                    sketches.append(None if known_set else parity_sketch(own))
                     seen.add(key)
                 flat = [s for s in sets if s is not None]
                 ends = np.cumsum([0] + [0 if s is None else len(s) for s in sets]).astype(np.int32)
@@ -95,15 +108,35 @@ def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarr
                                                  mask=pa.array([s is None for s in sets]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(sizes, pa.int64()),
-                     pa.array(ids, pa.int64()), lists], ["doc_id", "text_hash", "n_shingles", "set_id", "shingles"])
+                     pa.array(ids, pa.int64()), lists, pa.array(sketches, pa.list_(pa.int64()))],
+                    ["doc_id", "text_hash", "n_shingles", "set_id", "shingles", "sketch"])
 
     return docs.mapInArrow(make, ROWS)
 
 
 def _shared(keys: DataFrame) -> DataFrame:
-    """Only the rows whose key more than one set has, with the number of these sets."""
-    counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1")
-    return keys.join(counts, "key")
+    """Only the rows whose key another set has too; of a set's repeated rows, one.
+
+    Rows are sorted by key and passed on in one stream, so a key that very many sets have takes no memory.
+    """
+    def keep_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, joined = None, False  # the last row so far, and whether the one before has its key
+        for batch in filter(len, batches):
+            key, of = batch["key"].to_numpy(), batch["set_id"].to_numpy()
+            before = (key[0], None) if last is None else (last["key"][0].as_py(), last["set_id"][0].as_py())
+            new = np.concatenate(([(key[0], of[0]) != before], (key[1:] != key[:-1]) | (of[1:] != of[:-1])))
+            batch, key = batch.filter(pa.array(new)), key[new]
+            if not len(key):
+                continue
+            follows = np.concatenate(([last is not None and before[0] == key[0]], key[1:] == key[:-1]))
+            if last is not None and (joined or follows[0]):
+                yield last
+            yield batch.slice(0, len(key) - 1).filter(pa.array(follows[:-1] | follows[1:]))
+            last, joined = batch.slice(len(key) - 1), follows[-1]
+        if joined:
+            yield last
+
+    return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(keep_runs, keys.schema)
 
 
 def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
@@ -132,21 +165,18 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
     sets = rows.where("shingles is not null")
     missing = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)).cast("int")
 
-    # Inverted lists of single shingles, and what reading them would cost for each size of set.
-    singles = sets.select("set_id", "n_shingles", F.explode(F.slice("shingles", F.lit(1), missing + 1)).alias("key"))
-    lists = keep(_shared(_shared(singles).select("set_id", "n_shingles", "key").distinct()), "lists")
-    reading = {r[0]: r[1] for r in lists.where("n_shingles < 200").groupBy("n_shingles").agg(F.sum("n_sets")).collect()}
-    members = {r[0]: r[1] for r in lists.where("n_shingles < 200").groupBy("n_shingles").agg(F.count_distinct("set_id")).collect()}
-    boundary = small_set_boundary(reading, members, percent)
+    # Inverted lists of single shingles. ``most``: how many shingles can be common if this is the first common one.
+    lists = keep(_shared(sets.select("set_id", "n_shingles", F.posexplode(F.slice("shingles", F.lit(1), missing + 1)).alias("at", "key"))
+                         .select("key", "set_id", "n_shingles", (F.col("n_shingles") - F.col("at")).alias("most"))), "lists")
+    boundary = small_set_boundary(*list_costs(lists), percent)
 
     prefix = F.slice("shingles", F.lit(1), missing + 2)
-    small = sets.where((F.col("n_shingles") <= boundary) & (F.col("n_shingles") > 1)).join(lists.select("set_id").distinct(), "set_id", "left_semi")
+    small = sets.where((F.col("n_shingles") <= boundary) & (F.col("n_shingles") > 1))
     subsets = (small.select("set_id", "n_shingles", F.posexplode(prefix).alias("at", "one"), prefix.alias("prefix"))
-               .select("set_id", "n_shingles", "one", F.explode(F.slice("prefix", F.col("at") + 2, F.size("prefix"))).alias("two"))
-               .select("set_id", "n_shingles", F.xxhash64("one", "two").alias("key")).distinct())
+               .select("set_id", "n_shingles", "at", "one", F.posexplode(F.slice("prefix", F.col("at") + 2, F.size("prefix"))).alias("after", "two"))
+               .select(F.xxhash64("one", "two").alias("key"), "set_id", "n_shingles", (F.col("n_shingles") - F.col("at") - F.col("after")).alias("most")))
     # Sets just below the boundary can link with larger ones, so the lists hold them as well.
-    large = lists.where(F.col("n_shingles") * 100 > boundary * percent).select("key", "set_id", "n_shingles", F.lit(False).alias("subset"))
-    keys = keep(large.union(_shared(subsets).select("key", "set_id", "n_shingles", F.lit(True))), "keys") if boundary else large
+    keys = keep(lists.where(F.col("n_shingles") * 100 > boundary * percent).union(_shared(subsets)), "keys") if boundary else lists
 
     def full_sets(wanted: DataFrame) -> DataFrame:
         """The whole sets of the wanted ids, made again from one text each."""
@@ -155,7 +185,8 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
         return (shingle_sets(own, width, common).where("shingles is not null").groupBy("set_id")
                 .agg(F.first("shingles").alias("shingles")))
 
-    found = compare_lists(keys, full_sets, percent, keep)
+    sketches = sets.groupBy("set_id", "n_shingles").agg(F.first("sketch").alias("sketch"))
+    found = compare_lists(keys, sketches, full_sets, percent, keep)
     of_set = connected_components(found).withColumnRenamed("vertex", "set_id")
     grouped = rows.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
     group = F.coalesce("component", "set_id")
@@ -164,6 +195,15 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
             .select("doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")))
 
 
+def list_costs(lists: DataFrame, largest: int = 200) -> tuple[dict[int, int], dict[int, int]]:
+    """For each size of set up to ``largest``: rows read by scanning its sets' lists, and about how many sets there are."""
+    by_size = lists.groupBy("key", F.least("n_shingles", F.lit(largest)).alias("n")).count()
+    by_key = by_size.groupBy("key").agg(F.sum("count").alias("n_sets"), F.collect_list(F.struct("n", "count")).alias("sizes"))
+    reading = by_key.select("n_sets", F.inline("sizes")).where(F.col("n") < largest).groupBy("n").agg(F.sum(F.col("n_sets") * F.col("count")))
+    members = lists.where(F.col("n_shingles") < largest).groupBy("n_shingles").agg(F.approx_count_distinct("set_id"))
+    return dict(map(tuple, reading.collect())), dict(map(tuple, members.collect()))
+
+
 def small_set_boundary(reading: dict[int, int], members: dict[int, int], percent: int) -> int:
     """The size up to which enumerating subsets of two costs less in total than reading the lists."""
     best, boundary, total = 0, 0, 0
@@ -175,31 +215,47 @@ def small_set_boundary(reading: dict[int, int], members: dict[int, int], percent
     return boundary
 
 
-def compare_lists(keys: DataFrame, full_sets, percent: int, keep) -> DataFrame:
+def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int, keep) -> DataFrame:
     """Links (a, b) between sets that connect all sets of the wanted similarity that share a key."""
     def enough(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs, from one row per shared key (a, n, b, m), that share as many keys as similar sets must."""
-        n, m = F.col("n"), F.col("m")
-        both = F.ceil((n + m) * percent / (100 + percent))
-        least = F.when(F.col("subset"), F.lit(1)).otherwise(both - F.ceil(F.greatest(n, m) * percent / 100) + 1)
-        counted = pairs.where(F.least(n, m) * 100 >= F.greatest(n, m) * percent).groupBy("a", "n", "b", "m", "subset").count()
-        return counted.where(F.col("count") >= least).select("a", "b").distinct()
+        """Distinct pairs, from rows (a, n, most_a, b, m, most_b), that can be similar if the key is their first common one."""
+        return pairs.where(F.least("most_a", "most_b") * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b").distinct()
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        """Pairs whose sketches don't rule them out, with the number of bits that differ."""
+        a, b = (sketches.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"of_{x}")) for x in "ab")
+        bits = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+        size = F.col("n_a") + F.col("n_b")
+        return (pairs.join(a, "a").join(b, "b").select("a", "b", size.alias("size"), bits.alias("gap"))
+                .where((F.col("size") - F.col("gap")) * (100 + percent) >= 2 * percent * F.col("size"))
+                .select("a", "b", (F.col("gap") / F.col("size")).alias("gap")))
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = keep(pairs, f"{name}-pairs")
-        full = keep(full_sets(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b"))), f"{name}-sets")
+        full = keep(full_sets(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()), f"{name}-sets")
         a = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
         b = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
-        return keep(pairs.join(a, "a").join(b, "b")
+        return keep(pairs.select("a", "b").join(a, "a").join(b, "b")
                     .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b"), name)
 
+    def connecting(pairs: DataFrame, name: str) -> DataFrame:
+        """Links that connect what all similar pairs would: each set's closest pair first, then those still apart."""
+        closest = keep(pairs.groupBy("a").agg(F.min_by("b", "gap").alias("b"))
+                       .union(pairs.groupBy("b").agg(F.min_by("a", "gap").alias("a")).select("a", "b")).distinct(), f"{name}-closest")
+        first = similar(closest, f"{name}-first")
+        of = keep(connected_components(first), f"{name}-components")
+        left = pairs.join(closest, ["a", "b"], "left_anti")
+        for x in "ab":
+            left = left.join(of.select(F.col("vertex").alias(x), F.col("component").alias(f"c_{x}")), x, "left")
+        apart = F.coalesce("c_a", "a") != F.coalesce("c_b", "b")
+        return first.union(similar(keep(left.where(apart).select("a", "b"), f"{name}-left"), f"{name}-others"))
+
     links, of_set, last = None, None, None
     for step in range(ROUNDS):
         now = keys.withColumn("component", F.col("set_id")) if of_set is None else (
             keys.join(of_set, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
         mixed = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.min_by(F.struct("set_id", "n_shingles", "component"), F.xxhash64("set_id", F.lit(step))).alias("middle"))
+                                       F.min_by(F.struct("set_id", "n_shingles", "most", "component"), F.xxhash64("set_id", F.lit(step))).alias("middle"))
         open_keys = keep(now.join(mixed.where("low < high").select("key", "middle"), "key"), f"open-{step}")
         groups = open_keys.groupBy("key", "component").count()
         crossing = groups.groupBy("key").agg(((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"))
@@ -209,14 +265,15 @@ def compare_lists(keys: DataFrame, full_sets, percent: int, keep) -> DataFrame:
         if step and (pairs <= 8 * rows or pairs > 0.7 * last) or step == ROUNDS - 1:
             one, two = groups.select("key", F.col("component").alias("c1")), groups.select("key", F.col("component").alias("c2"))
             apart = one.join(two, "key").where("c1 < c2")
-            a = open_keys.select("key", "subset", F.col("component").alias("c1"), F.col("set_id").alias("a"), F.col("n_shingles").alias("n"))
-            b = open_keys.select("key", F.col("component").alias("c2"), F.col("set_id").alias("b"), F.col("n_shingles").alias("m"))
-            new = similar(enough(apart.join(a, ["key", "c1"]).join(b, ["key", "c2"])), f"links-{step}")
+            a = open_keys.select("key", F.col("component").alias("c1"), F.col("set_id").alias("a"), F.col("n_shingles").alias("n"), F.col("most").alias("most_a"))
+            b = open_keys.select("key", F.col("component").alias("c2"), F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("most").alias("most_b"))
+            new = connecting(keep(likely(enough(apart.join(a, ["key", "c1"]).join(b, ["key", "c2"]))), f"pairs-{step}"), f"links-{step}")
             return new if links is None else links.union(new)
         last = pairs
         around = open_keys.where(F.col("component") != F.col("middle.component")).select(
-            F.col("middle.set_id").alias("a"), F.col("middle.n_shingles").alias("n"), F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), "subset")
-        new = similar(enough(around), f"links-{step}")
+            F.col("middle.set_id").alias("a"), F.col("middle.n_shingles").alias("n"), F.col("middle.most").alias("most_a"),
+            F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("most").alias("most_b"))
+        new = similar(keep(likely(enough(around)), f"pairs-{step}"), f"links-{step}")
         links = new if links is None else links.union(new)
         of_set = keep(connected_components(links).withColumnRenamed("vertex", "set_id"), f"components-{step}")
     return links if links is not None else keys.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
