@@ -139,6 +139,18 @@ def _shared(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(keep_runs, keys.schema)
 
 
+def with_hashes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``text_hash`` is wanted. Few others are shuffled.
+
+    A bitmap of the wanted hashes goes to all tasks first. It has at most 2**18 words of 64 bits,
+    whatever the number of texts.
+    """
+    word, bit = F.shiftrightunsigned("text_hash", 46), F.expr("shiftleft(1L, cast(text_hash & 63 as int))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = texts.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return marked.join(wanted.select("text_hash"), "text_hash", "left_semi").select(texts.columns)
+
+
 def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return (doc_id, n_shingles, component_id), one row per input row.
@@ -181,7 +193,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
     def full_sets(wanted: DataFrame) -> DataFrame:
         """The whole sets of the wanted ids, made again from one text each."""
         one = rows.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
-        own = texts.join(one.select("text_hash"), "text_hash", "left_semi").select("id", "text_hash", "text")
+        own = with_hashes(texts, one).select("id", "text_hash", "text")
         return (shingle_sets(own, width, common).where("shingles is not null").groupBy("set_id")
                 .agg(F.first("shingles").alias("shingles")))
 
