@@ -139,6 +139,13 @@ def _shared(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(keep_runs, keys.schema)
 
 
+def merge_equal_lists(keys: DataFrame) -> DataFrame:
+    """One list for all keys that the same sets have, such as those of one passage. No pair is lost, as ``most`` is the largest."""
+    members = keys.groupBy("key").agg(F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    return (keys.join(members, "key").groupBy(F.col("members").alias("key"), "set_id", "n_shingles")
+            .agg(F.max("most").alias("most")))
+
+
 def with_hashes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts whose ``text_hash`` is wanted. Few others are shuffled.
 
@@ -189,6 +196,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
                .select(F.xxhash64("one", "two").alias("key"), "set_id", "n_shingles", (F.col("n_shingles") - F.col("at") - F.col("after")).alias("most")))
     # Sets just below the boundary can link with larger ones, so the lists hold them as well.
     keys = keep(lists.where(F.col("n_shingles") * 100 > boundary * percent).union(_shared(subsets)), "keys") if boundary else lists
+    keys = keep(merge_equal_lists(keys), "merged")
 
     def full_sets(wanted: DataFrame) -> DataFrame:
         """The whole sets of the wanted ids, made again from one text each."""
