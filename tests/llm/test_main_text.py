@@ -34,3 +34,13 @@ def test_unnamed_parts(spark, trees):
 def test_parsing_keeps_blocks_in_order():
     _, blocks = parse("a<p>b <i>c</i>d<li>e<li>f<table><td>h<td>i")
     assert [text for _, text in blocks] == ["a", "b cd", "e", "f", "h", "i"]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>a</p><p>b</p></body></html>",
+    "<head><title>T</title><script>'<p>x</p>'</script><p>a<p>b",
+    '<head><title>T</title></head><body><p>a <svg class="icon" viewBox="0 0 1 1"/></p><p>b</p>',
+    '<body><p>a<svg><path d="M0"/><text>x</text></svg></p><svg/><p>b</p><svg><title>x</title></svg>',
+])
+def test_open_heads_and_empty_drawings_hide_no_text(page):
+    assert [text for _, text in parse(page)[1]] == ["a", "b"]
