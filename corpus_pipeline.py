@@ -7,8 +7,8 @@ of ``documents``:
 1. languages: drops texts that fit no language known from the labelled rows;
 2. near copies: keeps the document with the smallest id of each group;
 3. benchmark passages: drops documents that hold words of a benchmark passage;
-4. source mixture: repeats documents of small sources, for a more even mixture, in mixed order;
-5. token files: writes the token ids and returns each document's place in the files.
+4. source mixture: repeats documents of small sources, for a more even mixture;
+5. token files: writes the token ids in mixed order and returns each document's place in the files.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import find_passages
 from quotelake.llm.language_id import identify_languages, learn_languages
-from quotelake.llm.mixing import mix_sources
+from quotelake.llm.mixing import mix_sources, restore_order
 from quotelake.llm.near_copies import find_near_copies
 from quotelake.llm.token_files import token_digests, write_token_files
 from quotelake.session import fresh_dir
@@ -54,7 +54,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_digests(write_token_files(docs, tokenizer_file, fresh_dir(spark, "corpus-tokens")))
+    files = write_token_files(restore_order(docs), tokenizer_file, fresh_dir(spark, "corpus-tokens"), order=["mix_order"])
+    return token_digests(files)
 
 
 STAGES = [("languages", keep_known_languages), ("near copies", keep_one_of_near_copies),

@@ -8,8 +8,8 @@ Format, below one folder in shared storage, per part:
   length at the end, as 64-bit integers;
 * ``part-N-A.docs``: the document ids, as 64-bit integers (``NO_ID`` for null).
 
-``manifest/`` (Parquet) names the files that count, one row per part in ascending order of
-document id, with ``token_base`` and ``doc_base``: the ids and documents of all earlier
+``manifest/`` (Parquet) names the files that count, one row per part in the order of the
+documents (by id, unless other columns are given), with ``token_base`` and ``doc_base``: the ids and documents of all earlier
 parts, by prefix sums over the parts. A document's place in the whole corpus is its offset
 plus its part's base. Attempts of a task write files of their own and only a finished
 attempt reaches the manifest, so lost executors and repeated tasks do no harm.
@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlparse
 
 import numpy as np
@@ -145,13 +145,13 @@ def _close(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2,
-                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                      id_column: str = "doc_id", text_column: str = "text", order: Sequence[str] = ()) -> DataFrame:
     """Encode every document, write the files below ``folder`` and return the manifest.
 
     ``tokenizer_file`` is a definition of the tokenizers library whose normaliser lowers case
     and whose pre-tokenizer drops white space; it is read once, here, and sent to the tasks.
-    Documents are dealt by range of id, so a part is a run of neighbouring documents and only
-    the parts' totals are added up across the corpus.
+    Documents are sorted by the columns of ``order``, then by id, and dealt by range, so a part
+    is a run of neighbouring documents and only the parts' totals are added up across the corpus.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -186,9 +186,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                                                         ("id_bytes", pa.int32()), ("n_docs", pa.int64()),
                                                         ("n_tokens", pa.int64())]))
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    ordered = (rows.withColumn("tie", F.xxhash64("text")).repartitionByRange("id", "tie")
-               .sortWithinPartitions("id", "tie").select("id", "text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
+                       *(F.col(c).alias(f"order_{i}") for i, c in enumerate(order)))
+    keys = [*(f"order_{i}" for i in range(len(order))), "id", "tie"]
+    ordered = (rows.withColumn("tie", F.xxhash64("text")).repartitionByRange(*keys)
+               .sortWithinPartitions(*keys).select("id", "text"))
     ordered.mapInArrow(write, PART).write.parquet(f"{folder}/parts")
     parts = spark.read.schema(PART).parquet(f"{folder}/parts")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part, not per document

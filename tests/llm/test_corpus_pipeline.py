@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from quotelake.llm.mixing import mix_sources
 
 
 def test_pipeline(spark, root):
@@ -16,3 +17,17 @@ def test_pipeline(spark, root):
         now.write.mode("overwrite").parquet(path)
         kept = spark.read.parquet(path)
     assert corpus_pipeline.run(spark, folder).count() == kept.count()
+
+
+def test_token_files_are_in_mixed_order(spark, scratch):
+    # Made-up documents: a large source with the small ids and a small one that is used twice.
+    rows = [(i, "large" if i < 900 else "small", f"word{i} " * 20) for i in range(1000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    mixed.drop("mix_pass", "mix_order").write.parquet(scratch)
+    got = [r["doc_id"] for r in corpus_pipeline.write_tokens(spark, spark.read.parquet(scratch), "").orderBy("start").collect()]
+    uses = mixed.orderBy("mix_order").collect()
+    for source in ("large", "small"):
+        own = {i for i, s, _ in rows if s == source}
+        assert [i for i in got if i in own] == [r["doc_id"] for r in uses if r["source"] == source]
+    small = [at for at, i in enumerate(got) if i >= 900]
+    assert len(small) == 200 and max(b - a for a, b in zip(small, small[1:])) < 100
