@@ -120,11 +120,17 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10,
 def find_near(docs: DataFrame, items: DataFrame, terms: int = 4, within: int = 30,
               id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Proximity matches: (doc_id, item_id, pos) where an item's ``terms`` rarest terms all lie within
-    ``within`` words of an occurrence of the rarest one. Finds passages that were reworded or reordered."""
+    ``within`` words of an occurrence of the rarest one. Finds passages that were reworded or reordered.
+
+    Terms that no document holds are passed over. An item of several terms needs two that occur,
+    as a single one is near nothing.
+    """
     positions = item_positions(items)
     counts = term_counts(docs, positions.select("term").distinct(), text_column)
-    ranked = (positions.select("item_id", "term").distinct().join(counts, "term", "left").fillna(0, ["count"])
-              .groupBy("item_id").agg(F.slice(F.array_sort(F.collect_list(F.struct("count", "term"))), 1, terms).alias("rare"))
+    occurring = F.when(F.col("count").isNotNull(), F.struct("count", "term"))
+    ranked = (positions.select("item_id", "term").distinct().join(counts, "term", "left")
+              .groupBy("item_id").agg(F.slice(F.array_sort(F.collect_list(occurring)), 1, terms).alias("rare"), F.count("*").alias("all"))
+              .where(F.size("rare") >= F.least(F.lit(min(terms, 2)), F.col("all")))
               .select("item_id", F.col("rare.term").alias("rare")).withColumn("term", F.col("rare")[0]))
     listed = docs.select(F.col(id_column).alias("doc_id"), _words(F.col(text_column)).alias("words"))
     at = listed.select("doc_id", "words", F.posexplode("words").alias("pos", "word"))

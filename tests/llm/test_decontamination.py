@@ -60,3 +60,9 @@ def test_near_finds_reordered_passages(spark):
                                   (3, None)], "doc_id long, text string")
     items = spark.createDataFrame([(7, "xylophone zebra yak")], "item_id long, text string")
     assert [tuple(r)[:2] for r in find_near(docs, items, terms=3, within=10).collect()] == [(1, 7)]
+
+
+def test_near_passes_over_words_that_no_document_holds(spark):
+    docs = spark.createDataFrame([(1, "a yak met one zebra near the xylophone"), (2, "a yak alone")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "xylophone quagga zebra yak"), (8, "yak quagga"), (9, "quagga")], "item_id long, text string")
+    assert [tuple(r)[:2] for r in find_near(docs, items, terms=3, within=10).collect()] == [(1, 7)]
