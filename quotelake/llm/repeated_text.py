@@ -6,6 +6,10 @@ hash. Only anchors that several documents share are followed up. Their surroundi
 enough for every string that holds the anchor, are brought together by anchor, equal ones
 merged. There the suffixes are ranked by their first ``LENGTH`` bytes, by doubling the length
 compared, and each rank's smallest document decides which strings repeat.
+
+An anchor in ever new surroundings would make a group that grows with the corpus. Anchors that
+occur more than ``CROWDED`` times are therefore judged string by string: sums by Spark find the
+smallest document of each string, by a hash of 128 bits.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ ship_by_value(__name__)
 
 LENGTH, GRAM = 50, 24
 SIDE = LENGTH - GRAM
-BUCKETS = 4096
+CROWDED = 10_000
+IN_GROUP = 20_000  # surroundings that are ranked together, on average
 LAST = 2**63 - 1
 
 
@@ -72,6 +77,17 @@ def earlier_strings(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
     return np.add.reduceat(bits, np.cumsum(counts) - counts)
 
 
+def judge_strings(parts: DataFrame) -> DataFrame:
+    """What ``earlier_strings`` finds, for any number of surroundings of one anchor."""
+    starts = F.sequence(F.lit(0), F.length("part") - LENGTH)
+    strings = (parts.select("h", "part_hash", "first", "part", F.explode(starts).alias("at"))
+               .withColumn("string", F.substring("part", F.col("at") + 1, F.lit(LENGTH)))
+               .select("h", "part_hash", "first", "at", F.xxhash64("string").alias("a"), F.xxhash64(F.lit(1), "string").alias("b")))
+    smallest = strings.groupBy("a", "b").agg(F.min("first").alias("low"))
+    bit = F.when(F.col("low") < F.col("first"), F.expr("shiftleft(1L, at)")).otherwise(F.lit(0))
+    return strings.join(smallest, ["a", "b"]).groupBy("h", "part_hash", "first").agg(F.bit_or(bit).alias("strings"))
+
+
 def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return (doc_id, n_bytes, n_removed, n_spans, kept), one row per input row; ``kept`` is what is left, as bytes.
 
@@ -92,12 +108,13 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
                                                   pa.array((at - offsets[row]).astype(np.int32))], ["h", "doc", "text_hash", "at"])
 
     found = rows.mapInArrow(find, "h long, doc long, text_hash long, at int")
-    shared = found.groupBy("h").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("h")
-    places = found.join(shared, "h").groupBy("doc", "text_hash").agg(F.collect_set(F.struct("at", "h")).alias("anchors"))
+    shared = found.groupBy("h").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n"))
+    shared = shared.where("low < high").select("h", (F.col("n") > CROWDED).alias("crowded"))
+    places = found.join(shared, "h").groupBy("doc", "text_hash").agg(F.collect_set(F.struct("at", "h", "crowded")).alias("anchors"))
     start = F.greatest(F.col("a.at") - SIDE, F.lit(0))
     around = (rows.dropDuplicates(["doc", "text_hash"]).join(places, ["doc", "text_hash"])
               .select("doc", "text_hash", F.col("text").cast("binary").alias("bytes"), F.explode("anchors").alias("a"))
-              .select("doc", "text_hash", F.col("a.h").alias("h"), start.alias("start"),
+              .select("doc", "text_hash", F.col("a.h").alias("h"), F.col("a.crowded").alias("crowded"), start.alias("start"),
                       F.substring("bytes", start + 1, F.col("a.at") + LENGTH - start).alias("part")))
     around.write.parquet(f"{folder}/around")
     around = spark.read.schema(around.schema).parquet(f"{folder}/around").withColumn("part_hash", F.xxhash64("part"))
@@ -106,9 +123,12 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
         found = earlier_strings(table["part"].to_pylist(), table["first"].to_numpy())
         return table.select(["h", "part_hash", "first"]).append_column("strings", pa.array(found))
 
-    parts = around.groupBy("h", "part_hash").agg(F.first("part").alias("part"), F.min("doc").alias("first"))
-    judged = (parts.withColumn("bucket", F.pmod("h", F.lit(BUCKETS))).groupBy("bucket")
-              .applyInArrow(compare, "h long, part_hash long, first long, strings long"))
+    def parts(of: str) -> DataFrame:
+        return around.where(of).groupBy("h", "part_hash").agg(F.first("part").alias("part"), F.min("doc").alias("first"))
+
+    groups = around.count() // IN_GROUP + 1
+    judged = (parts("not crowded").withColumn("bucket", F.pmod("h", F.lit(groups))).groupBy("bucket")
+              .applyInArrow(compare, "h long, part_hash long, first long, strings long")).union(judge_strings(parts("crowded")))
     # A later document with equal surroundings repeats all of them.
     whole = F.expr(f"shiftleft(1L, length(part) - {LENGTH - 1}) - 1")
     strings = F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("strings"))

@@ -2,6 +2,7 @@
 
 import random
 
+from quotelake.llm import repeated_text
 from quotelake.llm.repeated_text import find_repeated_text
 
 
@@ -36,3 +37,21 @@ def test_removed_bytes_match_a_plain_search(spark):
 
 def test_empty_table(spark):
     assert find_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_phrase_in_ever_new_surroundings_makes_no_large_group(spark, monkeypatch):
+    rank = repeated_text.earlier_strings
+
+    def rank_few(texts, docs):
+        assert len(texts) < 300
+        return rank(texts, docs)
+
+    monkeypatch.setattr(repeated_text, "earlier_strings", rank_few)
+    monkeypatch.setattr(repeated_text, "CROWDED", 100, raising=False)
+    monkeypatch.setattr(repeated_text, "IN_GROUP", 100, raising=False)
+    pick = random.Random(3)
+    # Made-up texts: one phrase between random letters, some of which come back.
+    letters = ["".join(pick.choices("abcdefghij", k=40)) for _ in range(500)]
+    rows = [(i, pick.choice(letters) + " a phrase that everybody writes at least once " + pick.choice(letters)) for i in range(600)]
+    got = find_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((*r[:4], bytes(r[4])) for r in got) == sorted(brute(rows))
