@@ -33,9 +33,13 @@ Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def letters() -> np.ndarray:
-    """For each 16-bit code: itself if it is a letter, else a space. Codes above are taken modulo 2**16."""
+    """For each code point: 16 bits that stand for it if it is a letter, else a space.
+
+    Letters above 2**16 are folded into the private use area, which has no letters, so they
+    never pass for a space or for a letter below.
+    """
     if not _LETTER:
-        _LETTER.append(np.array([i if chr(i).isalpha() else 32 for i in range(1 << 16)], np.uint64))
+        _LETTER.append(np.array([(i if i < 1 << 16 else 0xE000 + i % 6400) if chr(i).isalpha() else 32 for i in range(0x110000)], np.uint64))
     return _LETTER[0]
 
 
@@ -49,7 +53,7 @@ def grams(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray
             after += 1
         own = [("   " + (t or "").lower()) for t in texts[first:after]]
         codes = np.frombuffer("".join(own).encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = letters()[codes & np.uint32(0xFFFF)]
+        codes = letters()[codes]
         ends = np.cumsum([0] + [len(t) for t in own])
         packed = codes.copy()
         for back in (1, 2, 3):

@@ -49,3 +49,9 @@ def test_probabilities_of_each_context_add_up_to_one():
     letters = [ord(c) for c in "abcdr"]
     p = model.probability(np.array([context | np.uint64(c) for c in letters], np.uint64))
     assert 0.9 < p.sum() <= 1 + 1e-9
+
+
+def test_letters_above_16_bits(spark, learnt):
+    rows = [("\U0001F923\U0001F914",), ("\U0001E900\U0001E901\U0001E902",), ("\U00020000",)]  # emoji, Adlam, a rare CJK letter
+    got = identify_languages(spark.createDataFrame(rows, "text string"), learnt).collect()
+    assert [r["lang_pred"] == "und" for r in got] == [True, False, False]
