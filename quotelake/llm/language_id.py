@@ -28,6 +28,7 @@ ship_by_value(__name__)
 UNKNOWN = "und"
 MOST_GRAMS = 200_000
 SLICE = 1 << 19
+LEAST_TEXTS = 50  # different texts of a language from which some are set aside
 _LETTER: list[np.ndarray] = []
 Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
@@ -151,7 +152,11 @@ def learn_languages(docs: DataFrame, sample: int = 1500, language_column: str =
         return None
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, int(min(1, sample / n) * 1_000_000))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    chosen = known.where(place < share[F.col("lang")]).withColumn("held", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
+    chosen = known.where(place < share[F.col("lang")])
+    # Languages with few different texts are learnt from all of them.
+    distinct = chosen.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    enough = [r["lang"] for r in distinct.collect()]
+    chosen = chosen.withColumn("held", F.col("lang").isin(enough) & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -55,3 +55,9 @@ def test_letters_above_16_bits(spark, learnt):
     rows = [("\U0001F923\U0001F914",), ("\U0001E900\U0001E901\U0001E902",), ("\U00020000",)]  # emoji, Adlam, a rare CJK letter
     got = identify_languages(spark.createDataFrame(rows, "text string"), learnt).collect()
     assert [r["lang_pred"] == "und" for r in got] == [True, False, False]
+
+
+def test_languages_with_a_single_text_are_learnt(spark):
+    pick = random.Random(4)
+    rows = [(f"l{i}", text("aa", 20, pick)) for i in range(30)]
+    assert learn_languages(spark.createDataFrame(rows, "lang string, text string")).names == sorted(lang for lang, _ in rows)
