@@ -1,10 +1,9 @@
-"""Find benchmark passages in training documents with a positional inverted index.
+"""Find benchmark passages in training documents by their rarest words.
 
-The index holds, for the terms the search needs, every position in every document. Each
-window of consecutive benchmark words is looked up by its rarest term over the training
-documents, so common words, whose lists are longest, are never read. At each position the
-neighbouring words are compared at their offsets, which gives the longest run shared with
-the benchmark item around it: the union of all windows that hold this term and match here.
+Each window of consecutive benchmark words is looked up by its rarest term over the training
+documents, so common words are never followed up. Wherever a document holds that term, the
+neighbouring words are compared in the text, which gives the longest run shared with the
+benchmark item around it: the union of all windows that hold this term and match here.
 
 Benchmarks are the query side. They are searched in blocks of at most ``BLOCK_WORDS`` words,
 which bounds what is broadcast; the documents are read once for each block, and once for
@@ -29,7 +28,7 @@ def _words(text: Column) -> Column:
 
 
 def _term(word: Column) -> Column:
-    """The index's spelling of a word. Words that differ only in A-Z share it; comparing decides the rest."""
+    """The spelling by which words are looked up. Words that differ only in A-Z share it; comparing decides the rest."""
     return F.lower(word)
 
 
