@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import find_passages
@@ -32,20 +32,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.where("lang_accepted").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the id or, where it is null or not unique, a number above the ids, made of id and text."""
+    key = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(2**62)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_repeated"))
+    if repeated.isEmpty():
+        return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), key))
+    unique = F.col("doc_id").isNotNull() & F.col("_repeated").isNull()
+    return docs.join(repeated, "doc_id", "left").select(*docs.columns, F.when(unique, F.col("doc_id").cast("long")).otherwise(key).alias("_key"))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group. Rows that repeat its id count as copies too; rows without an id stay."""
-    groups = find_near_copies(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))  # rows of one repeated id
-    once = (left.join(repeated, "doc_id", "left_semi").withColumn("_row", F.row_number().over(first)).where("_row = 1"))
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    """The first document of each group: the smallest id, those that are null or not unique last. Equal rows are copies."""
+    keyed = with_row_keys(docs)
+    groups = find_near_copies(keyed, id_column="_key").withColumnRenamed("doc_id", "_key")
+    dropped = groups.where("_key <> component_id").select("_key").distinct()
+    left = keyed.join(dropped, "_key", "left_anti")
+    repeated = groups.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key")
+    once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return left.join(repeated, "_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = find_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Texts decide, not ids, which may be null or repeated."""
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    found = find_passages(keyed, read_table(spark, data_dir, "benchmark"), id_column="_text")
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("_text")).distinct()
+    return keyed.join(hit, "_text", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,3 +31,14 @@ def test_token_files_are_in_mixed_order(spark, scratch):
         assert [i for i in got if i in own] == [r["doc_id"] for r in uses if r["source"] == source]
     small = [at for at, i in enumerate(got) if i >= 900]
     assert len(small) == 200 and max(b - a for a, b in zip(small, small[1:])) < 100
+
+
+def test_rows_without_an_id_of_their_own(spark, scratch):
+    # Made-up texts; ids are missing or shared by different texts.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    docs = spark.createDataFrame([(5, a), (7, a), (5, b), (3, b), (None, c), (None, c)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == [a, b, c]
+    spark.createDataFrame([(1, c)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch).collect()
+    assert sorted(r["text"] for r in kept) == [a, a, b, b]
