@@ -40,7 +40,8 @@ def letters() -> np.ndarray:
     never pass for a space or for a letter below.
     """
     if not _LETTER:
-        _LETTER.append(np.array([(i if i < 1 << 16 else 0xE000 + i % 6400) if chr(i).isalpha() else 32 for i in range(0x110000)], np.uint64))
+        codes = ((i if i < 1 << 16 else 0xE000 + i % 6400) if chr(i).isalpha() else 32 for i in range(0x110000))
+        _LETTER.append(np.fromiter(codes, np.uint16, 0x110000))
     return _LETTER[0]
 
 
@@ -54,7 +55,7 @@ def grams(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray
             after += 1
         own = [("   " + (t or "").lower()) for t in texts[first:after]]
         codes = np.frombuffer("".join(own).encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = letters()[codes]
+        codes = letters()[codes].astype(np.uint64)
         ends = np.cumsum([0] + [len(t) for t in own])
         packed = codes.copy()
         for back in (1, 2, 3):
