@@ -60,3 +60,8 @@ def date_parts(c) -> dict[str, Column]:
         "year_month": F.date_format(c, "yyyy-MM"),
         "iso_date": F.date_format(c, "yyyy-MM-dd"),
     }
+
+
+def utc_date(c) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.plans import feed
+from quotelake.plans.feed_health import monthly_health
 from quotelake.functions.messages import encode_json
 from quotelake.session import fresh_dir
 from quotelake.sinks.topics import to_topic_rows, write_topic
@@ -62,3 +63,8 @@ def quote_topic_publish(spark: SparkSession, data_dir: str, out_path: str | None
     out = out_path or fresh_dir(spark, "quote_topic_publish")
     write_topic(rows, path=out, stream=False)
     return spark.read.parquet(out)
+
+
+def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and month: trading days expected, missing, off calendar and late, and quotes without a price."""
+    return monthly_health(_messages(spark, data_dir), read_table(spark, data_dir, "market_holidays"))

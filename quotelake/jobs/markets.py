@@ -15,6 +15,7 @@ from quotelake.operators.aggregates import count_primes_below as primes_below
 from quotelake.operators.aggregates import summarize
 from quotelake.operators.filters import in_box, in_years, matching, project
 from quotelake.operators.topk import ordered
+from quotelake.plans.aftershocks import find_aftershocks
 from quotelake.plans import flights, funds, numbers, quakes, stocks, ticks
 from quotelake.session import fresh_dir
 from quotelake.sinks.files import write_delimited
@@ -186,6 +187,11 @@ def quakes_year_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return quakes.year_month_pivot(_quakes(spark, data_dir)).orderBy("year")
 
 
+def quakes_aftershocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quake with a magnitude, and the strongest quake it is an aftershock of, if any."""
+    return find_aftershocks(quakes.once(_quakes(spark, data_dir).where(F.col("magnitude").isNotNull())))
+
+
 # Stock bars ----------------------------------------------------------------------------------
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,6 +240,12 @@ def stocks_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stocks.tickers(_bars(spark, data_dir))
 
 
+def stocks_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each ticker moves with the market, and how much of its movement the market explains."""
+    bars = stocks.load_bars(_bars(spark, data_dir)).where(F.col("reject_reason").isNull())
+    return stocks.market_beta(stocks.daily_returns(bars))
+
+
 # Trade ticks ---------------------------------------------------------------------------------
 
 def ticks_decode(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

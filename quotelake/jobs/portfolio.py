@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import portfolios_of
-from quotelake.plans import feed, portfolio
+from quotelake.plans import feed, funds, performance, portfolio, restatements
 from quotelake.session import ensure_checkpoint_dir, fresh_dir
 from quotelake.sinks.reports import write_report
 from quotelake.sinks.tables import write_routed
@@ -143,3 +143,36 @@ def report_text(spark: SparkSession, data_dir: str, out_path: str | None = None)
     lines = spark.read.schema("value string, investor_id string, portfolio_id string").text(out)
     return lines.select("investor_id", "portfolio_id", route_name("investor_id", "portfolio_id").alias("report"),
                         F.col("value").alias("line"))
+
+
+def valuation_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations whose published daily change was corrected once quotes for an earlier day arrived."""
+    return restatements.restatements(restatements.known_totals(*_inputs(spark, data_dir)))
+
+
+def portfolio_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's worst fall from a peak, with the days of peak, trough and recovery."""
+    return performance.drawdown(portfolio_valuation(spark, data_dir))
+
+
+def portfolio_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every holding added to or took from its portfolio's value each day."""
+    return performance.change_attribution(portfolio_positions(spark, data_dir))
+
+
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str, history: int = 250) -> DataFrame:
+    """The daily return that recent history undercuts about one day in twenty, and the days that fell below it."""
+    returns = portfolio.daily_return(*_inputs(spark, data_dir))
+    day_no = F.row_number().over(Window.partitionBy(*SERIES).orderBy("trade_date"))
+    later = returns.withColumn("_day_no", day_no).where((F.col("_day_no") > 1) & F.col("return_pct").isNotNull())
+    return performance.value_at_risk(later, history)
+
+
+def portfolio_fund_comparison(spark: SparkSession, data_dir: str, fund_code: str | None = None) -> DataFrame:
+    """Each portfolio's growth beside a fund's, by default the fund priced on most days of the valuations."""
+    # The valuations choose the fund and are compared with it: value the feed once, into the shared folder.
+    ensure_checkpoint_dir(spark)
+    valuations = portfolio_valuation(spark, data_dir).checkpoint()
+    prices = performance.fund_prices(funds.accepted(funds.parse_navs(read_table(spark, data_dir, "fund_navs"))))
+    code = fund_code if fund_code is not None else performance.most_priced_fund(prices, valuations.select("trade_date"))
+    return performance.fund_comparison(valuations, prices, code)

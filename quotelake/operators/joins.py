@@ -60,3 +60,23 @@ def positions(quotes: DataFrame, holdings: DataFrame, max_broadcast_rows: int =
         max_broadcast_rows)
     joined = quotes.join(held, quotes["ticker"] == held["_h_ticker"], "inner").drop("_h_ticker")
     return joined.withColumn("position_value", F.col("price") * F.col("quantity").cast("decimal(10,0)"))
+
+
+def as_of(left: DataFrame, right: DataFrame, by: list[str], left_on: str, right_on: str) -> DataFrame:
+    """Each ``left`` row with the ``right`` row of its group that is latest at or before it; NULLs if there is none.
+
+    Both sides are merged into one ordered series per group, along which the latest ``right``
+    row is carried forward, so no pairs are formed. Rows of ``right`` that are alike in ``by``
+    and ``right_on`` should be reduced to one beforehand. A window partition holds one group.
+    """
+    theirs = [c for c in right.columns if c not in by]
+    row = F.struct(*[F.col(c) for c in left.columns])
+    found = F.struct(*[F.col(c) for c in theirs])
+    moments = (right.select(*by, F.col(right_on).alias("_at"), F.lit(0).alias("_side"), found.alias("_found"),
+                            F.lit(None).cast(left.select(row).schema[0].dataType).alias("_row"))
+               .unionByName(left.select(*by, F.col(left_on).alias("_at"), F.lit(1).alias("_side"),
+                                        F.lit(None).cast(right.select(found).schema[0].dataType).alias("_found"),
+                                        row.alias("_row"))))
+    w = Window.partitionBy(*by).orderBy("_at", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = moments.withColumn("_found", F.last("_found", ignorenulls=True).over(w)).where(F.col("_side") == 1)
+    return carried.select("_row.*", *[F.col("_found")[c].alias(c) for c in theirs])

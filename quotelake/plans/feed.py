@@ -110,18 +110,29 @@ def exchange_gaps(messages: DataFrame) -> DataFrame:
             .select("topic", "trade_date", F.when(F.col("has0") == 1, 1).otherwise(0).cast("int").alias("missing_part_no")))
 
 
-def complete_day_quotes(messages: DataFrame) -> DataFrame:
-    """Quotes of complete market days: both envelopes' elements, a symbol on both counting twice; NULL prices dropped."""
+def complete_day_quotes(messages: DataFrame, known_at: bool = False) -> DataFrame:
+    """Quotes of complete market days: both envelopes' elements, a symbol on both counting twice; NULL prices dropped.
+
+    With ``known_at``, each quote carries the time its market day became complete: when the
+    later of the two envelopes was published.
+    """
     days = complete_days(messages)
     both = F.concat(
         F.transform("e0.tickers", lambda q: F.struct(F.lit(0).alias("part_no"), q["TICK"].alias("ticker"),
                                                      q["PRICE"].alias("price"))),
         F.transform("e1.tickers", lambda q: F.struct(F.lit(1).alias("part_no"), q["TICK"].alias("ticker"),
                                                      q["PRICE"].alias("price"))))
-    return (days.select("topic", "trade_date", F.inline(both))
+    known = [F.greatest("e0.published_at", "e1.published_at").alias("known_at")] if known_at else []
+    return (days.select("topic", "trade_date", *known, F.inline(both))
             .where(F.col("price").isNotNull() & F.col("ticker").isNotNull()))
 
 
+def with_latest_day_before(used: DataFrame) -> DataFrame:
+    """Used envelopes with the latest day (``_latest_before``) any earlier one of the same exchange was for."""
+    w = Window.partitionBy("topic", "part_no").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    return used.withColumn("_latest_before", F.max("trade_date").over(w))
+
+
 def late_envelopes(messages: DataFrame) -> DataFrame:
     """Used envelopes that arrived after an envelope for a later day on the same exchange.
 
@@ -129,9 +140,7 @@ def late_envelopes(messages: DataFrame) -> DataFrame:
     maximum runs per (topic, part_no) over used envelopes, which hold one row per day of
     that exchange, so a window partition is bounded by the calendar.
     """
-    used = used_envelopes(messages)
-    w = Window.partitionBy("topic", "part_no").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-    seen = used.withColumn("_latest_before", F.max("trade_date").over(w))
+    seen = with_latest_day_before(used_envelopes(messages))
     return (seen.where(F.col("_latest_before") > F.col("trade_date"))
             .select("topic", "part_no", "msg_offset", "trade_date", "published_at",
                     F.datediff("_latest_before", "trade_date").cast("int").alias("days_late")))

@@ -5,14 +5,16 @@ A row repeating a (ticker, trade_date) counts once; tickers compare as exact tex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import year_range
 from quotelake.functions.numeric import round_half_up
 from quotelake.operators.aggregates import distinct_values
-from quotelake.operators.joins import rows_at_max
+from quotelake.operators.joins import broadcast_if_small, rows_at_max
 
+# Distinct days of a market's whole history, with room to spare.
+MOST_DAYS = 200_000
 BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume"]
 
 
@@ -68,3 +70,26 @@ def avg_close(bars: DataFrame, year: int = 2016) -> DataFrame:
 def tickers(bars: DataFrame) -> DataFrame:
     """Distinct ticker texts."""
     return distinct_values(bars.where(F.col("ticker").isNotNull()), ["ticker"])
+
+
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Each ticker's return since its bar before, where both closes are finite and above 0."""
+    close = F.when((F.col("close") > 0) & (F.col("close") < F.lit(float("inf"))), F.col("close"))
+    before = F.lag(close).over(Window.partitionBy("ticker").orderBy("trade_date"))
+    return bars.select("ticker", "trade_date", (close / before - 1).alias("ret")).where(F.col("ret").isNotNull())
+
+
+def market_beta(returns: DataFrame) -> DataFrame:
+    """How each ticker moves with the mean return of all tickers: beta, alpha and the share of movement explained.
+
+    The market is one row per day, joined to the returns without moving them where it is small.
+    """
+    market = returns.groupBy("trade_date").agg(F.avg("ret").alias("market"))
+    both = returns.join(broadcast_if_small(market, MOST_DAYS), "trade_date")
+    sums = both.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_returns"), F.avg("ret").alias("_r"), F.avg("market").alias("_m"),
+        F.covar_samp("ret", "market").alias("_cov"), F.var_samp("market").alias("_vm"), F.var_samp("ret").alias("_vr"))
+    beta = F.when(F.col("n_returns") > 1, F.try_divide("_cov", "_vm"))
+    fit = F.when(F.col("n_returns") > 1, F.try_divide(F.col("_cov") * F.col("_cov"), F.col("_vm") * F.col("_vr")))
+    return sums.select("ticker", "n_returns", beta.alias("beta"), (F.col("_r") - beta * F.col("_m")).alias("alpha"),
+                       fit.alias("r_squared"))

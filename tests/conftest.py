@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 from quotelake.session import build_session
 
@@ -18,11 +19,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8"}
-    session = build_session("quotelake-tests", master="local[*]", conf=conf)
-    # Tests run on one machine: give the session a shared folder only when none is set.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quotelake-tests-"))
-    yield session
+    # Tests run on one machine: give the session a shared folder only when none is set. It cannot be set later.
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="quotelake-tests-")
+    yield build_session("quotelake-tests", master="local[*]", conf=conf)
 
 
 @pytest.fixture(scope="session")
