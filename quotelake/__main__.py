@@ -17,7 +17,8 @@ from quotelake.session import build_session
 # Functions that open a stream for other jobs rather than produce a result.
 NOT_JOBS = {"feed_stream"}
 JOB_MODULES = ["quotelake.jobs.feed", "quotelake.jobs.portfolio", "quotelake.jobs.markets",
-               "quotelake.jobs.investors", "quotelake.jobs.streams"]
+               "quotelake.jobs.investors", "quotelake.jobs.streams",
+               "quotelake.jobs.history", "quotelake.jobs.trades"]
 
 
 def available_jobs() -> dict:

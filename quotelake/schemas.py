@@ -89,6 +89,31 @@ DAILY_BARS = StructType([
     StructField("volume", LongType()),
     StructField("ticker", StringType()),
 ])
+# A daily bar that later trades can still change: it keeps which trades opened and closed it.
+OPEN_BARS = StructType([
+    StructField("ticker", StringType()),
+    StructField("open", DoubleType()),
+    StructField("close", DoubleType()),
+    StructField("high", DoubleType()),
+    StructField("low", DoubleType()),
+    StructField("volume", LongType()),
+    StructField("first_at", TimestampType()),
+    StructField("first_id", LongType()),
+    StructField("last_at", TimestampType()),
+    StructField("last_id", LongType()),
+    StructField("trade_date", DateType()),
+])
+# Bursts of trading, cut at midnight.
+DAY_BURSTS = StructType([
+    StructField("ticker", StringType()),
+    StructField("started_at", TimestampType()),
+    StructField("ended_at", TimestampType()),
+    StructField("n_trades", LongType()),
+    StructField("volume", LongType()),
+    StructField("low", DoubleType()),
+    StructField("high", DoubleType()),
+    StructField("trade_date", DateType()),
+])
 QUAKE_EVENTS = StructType([
     StructField("quake_id", LongType()),
     StructField("origin_time", StringType()),

@@ -1,11 +1,11 @@
 """Sources: files, relational tables and message topics, each as a DataFrame."""
 
-from quotelake.sources.files import read_csv, read_delimited, read_fields, read_table, read_ticks, read_tokens
+from quotelake.sources.files import read_csv, read_delimited, read_fields, read_table, read_ticks, read_tokens, stream_table
 from quotelake.sources.jdbc import read_jdbc_query, read_jdbc_table
 from quotelake.sources.topics import kafka_rows_to_messages, read_message_log, read_topic
 
 __all__ = [
-    "read_csv", "read_delimited", "read_fields", "read_table", "read_ticks", "read_tokens",
+    "read_csv", "read_delimited", "read_fields", "read_table", "read_ticks", "read_tokens", "stream_table",
     "read_jdbc_query", "read_jdbc_table",
     "kafka_rows_to_messages", "read_message_log", "read_topic",
 ]

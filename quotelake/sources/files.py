@@ -21,6 +21,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any storage Spark can read."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hadoop) and fs.getFileStatus(hadoop).isDirectory()
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream of its files, new ones as they land, ``files_per_batch`` at a time."""
+    reader, path = spark.readStream.schema(TABLES[name]), f"{data_dir.rstrip('/')}/{name}.parquet"
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header row. A declared schema is used when given; otherwise types are inferred (an extra pass)."""
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
