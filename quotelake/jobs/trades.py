@@ -12,8 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.plans import ticks
 from quotelake.plans.price_summaries import SUMMARY, period_percentiles, summarize_days
+from quotelake.plans.ticks import pick
 from quotelake.schemas import DAILY_BARS, DAY_BURSTS, OPEN_BARS
 from quotelake.session import fresh_dir
 from quotelake.sources.files import read_table, stream_table
@@ -72,7 +72,7 @@ def add_price_summaries(spark: SparkSession, raw: DataFrame, path: str, since: d
         since = latest + dt.timedelta(days=1) if latest else None
     if since is not None:
         raw = raw.where(F.col("traded_at") >= F.lit(dt.datetime.combine(since, dt.time(), dt.timezone.utc)))
-    trades = ticks.accepted(ticks.parse_unique_ticks(raw))
+    trades = pick(raw, F.col("reject_reason").isNull(), ["tick_id", "traded_at", "ticker", "price"]).distinct()
     (summarize_days(trades).repartition("trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_date").parquet(path))
 

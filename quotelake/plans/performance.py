@@ -65,7 +65,7 @@ def change_attribution(positions: DataFrame) -> DataFrame:
     money = "decimal(38,2)"
     spread = positions.select(*KEY, "ticker", "position_value").repartition(*KEY)
     held = spread.groupBy(*KEY, "ticker").agg(F.sum("position_value").cast(money).alias("value"))
-    totals = spread.groupBy(*KEY).agg(F.sum("position_value").cast(money).alias("total"))
+    totals = held.groupBy(*KEY).agg(F.sum("value").cast(money).alias("total"))
     w = Window.partitionBy(*SERIES).orderBy("trade_date")
     days = totals.select(*KEY, "total", F.lag("trade_date").over(w).isNull().alias("first_day"),
                          F.lead("trade_date").over(w).alias("next_date"), F.lead("total").over(w).alias("next_total"))
@@ -74,7 +74,9 @@ def change_attribution(positions: DataFrame) -> DataFrame:
                      F.col("total"), F.col("first_day"))
     tomorrow = F.struct(F.col("next_date").alias("trade_date"), none.alias("position_value"),
                         F.col("value").alias("previous_value"), F.col("next_total").alias("total"), F.lit(False).alias("first_day"))
-    both = held.join(days, KEY).select(*SERIES, "ticker", F.inline(F.filter(F.array(today, tomorrow), lambda e: e["trade_date"].isNotNull())))
+    # An outer join, though every day is there: an inner one would add a filter on one side only, and the two
+    # sides could no longer share one exchange of the positions.
+    both = held.join(days, KEY, "left").select(*SERIES, "ticker", F.inline(F.filter(F.array(today, tomorrow), lambda e: e["trade_date"].isNotNull())))
     met = both.groupBy(*KEY, "ticker").agg(
         F.max("position_value").alias("position_value"), F.max("previous_value").alias("previous_value"),
         F.max("total").alias("total"), F.max("first_day").alias("first_day"))

@@ -56,6 +56,16 @@ def parse_ticks(raw: DataFrame) -> DataFrame:
                         reason.alias("reject_reason"))
 
 
+def pick(raw: DataFrame, wanted: F.Column, columns: list[str]) -> DataFrame:
+    """Columns of the parsed lines for which ``wanted`` holds, repeats included.
+
+    They come out of a generator, not a filter, which the optimizer would push beneath the
+    parsing and so parse every line again.
+    """
+    row = F.when(wanted, F.array(F.struct(*columns)))
+    return parse_ticks(raw).select(F.explode(row).alias("t")).select("t.*")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """Accepted trades, each tick id once (copies of a tick are identical rows).
 

@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.functions.dates import utc_date
 from quotelake.operators.sets import merge_feeds
-from quotelake.plans.ticks import TICK_COLUMNS, parse_ticks
+from quotelake.plans.ticks import TICK_COLUMNS, pick
 from quotelake.schemas import DAY_BURSTS, OPEN_BARS
 from quotelake.session import ensure_checkpoint_dir
 from quotelake.sinks.tables import rewrite_touched
@@ -27,23 +27,15 @@ PAUSE = dt.timedelta(minutes=5)
 BURST_COLUMNS = ["ticker", "started_at", "ended_at", "n_trades", "volume", "low", "high"]
 
 
-def _split(raw: DataFrame, wanted: Column, columns: list[str]) -> DataFrame:
-    """Parsed lines for which ``wanted`` holds, each trade id once.
-
-    They come out of a generator, not a filter, which would have every line parsed twice.
-    """
-    row = F.when(wanted, F.array(F.struct(*columns)))
-    return parse_ticks(raw).select(F.explode(row).alias("t")).select("t.*").dropDuplicates(["tick_id"])
-
-
 def new_trades(raw: DataFrame) -> DataFrame:
     """Accepted trades of a stream of raw lines, each id once over the life of the stream."""
-    return _split(raw, F.col("reject_reason").isNull(), TICK_COLUMNS)
+    return pick(raw, F.col("reject_reason").isNull(), TICK_COLUMNS).dropDuplicates(["tick_id"])
 
 
 def rejected_trades(raw: DataFrame) -> DataFrame:
     """Lines without a usable symbol or price, each id once, with the reason."""
-    return _split(raw, F.col("reject_reason").isNotNull(), ["tick_id", "traded_at", "line", "reject_reason"])
+    bad = pick(raw, F.col("reject_reason").isNotNull(), ["tick_id", "traded_at", "line", "reject_reason"])
+    return bad.dropDuplicates(["tick_id"])
 
 
 def merge_bars(bars: DataFrame) -> DataFrame:
