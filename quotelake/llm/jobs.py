@@ -20,6 +20,7 @@ from quotelake.llm.near_vectors import find_near_vectors
 from quotelake.llm.quality import judge_quality, learn_quality
 from quotelake.llm.repeated_text import find_repeated_text
 from quotelake.llm.sharding import assign_shards
+from quotelake.llm.source_divergence import audit_sources
 from quotelake.llm.token_files import token_digests, write_token_files
 from quotelake.session import fresh_dir
 from quotelake.sources.files import read_table
@@ -94,3 +95,9 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps after removing strings of 50 bytes that earlier documents hold."""
     found = find_repeated_text(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wording of each source is from other sources of its language, and the terms that set it apart."""
+    found = audit_sources(read_table(spark, data_dir, "documents"))
+    return found.select("lang", "source", "part", "item", "value", "rank")
