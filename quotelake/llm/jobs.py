@@ -22,6 +22,7 @@ from quotelake.llm.repeated_text import find_repeated_text
 from quotelake.llm.sharding import assign_shards
 from quotelake.llm.source_divergence import audit_sources
 from quotelake.llm.token_files import token_digests, write_token_files
+from quotelake.llm.vector_clusters import cluster_vectors, with_inertia
 from quotelake.session import fresh_dir
 from quotelake.sources.files import read_table
 
@@ -101,3 +102,8 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the wording of each source is from other sources of its language, and the terms that set it apart."""
     found = audit_sources(read_table(spark, data_dir, "documents"))
     return found.select("lang", "source", "part", "item", "value", "rank")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings in eight clusters, with each vector's squared distance to its centroid."""
+    return with_inertia(*cluster_vectors(read_table(spark, data_dir, "embeddings")))
