@@ -19,6 +19,7 @@ from quotelake.llm.near_copies import find_near_copies
 from quotelake.llm.near_vectors import find_near_vectors
 from quotelake.llm.quality import judge_quality, learn_quality
 from quotelake.llm.repeated_text import find_repeated_text
+from quotelake.llm.secret_scan import count_kind, find_secrets, learn_secrets, listed_spans
 from quotelake.llm.sharding import assign_shards
 from quotelake.llm.source_divergence import audit_sources
 from quotelake.llm.token_files import token_digests, write_token_files
@@ -107,3 +108,12 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable embeddings in eight clusters, with each vector's squared distance to its centroid."""
     return with_inertia(*cluster_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, by patterns and by a network trained on what these find."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, learn_secrets(docs))
+    return found.select("doc_id", *[count_kind(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(listed_spans(by_pattern_only=True).cast("binary"), 256).alias("base_sha256"),
+                        listed_spans(by_pattern_only=False).alias("spans"))
