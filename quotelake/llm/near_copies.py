@@ -54,7 +54,7 @@ def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
     """The most frequent shingles of the corpus and how common each is, from 1 to 3."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), 8 << 20):
+            for _, _, data, offsets in text_slices(batch.column(0)):
                 values, counts = np.unique(shingle_hashes(data, offsets, width)[0], return_counts=True)
                 often = counts >= 4
                 yield pa.RecordBatch.from_arrays([pa.array(values[often].astype(np.int64)), pa.array(counts[often])], ["h", "n"])
