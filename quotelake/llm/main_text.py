@@ -28,8 +28,8 @@ from quotelake.session import fresh_dir
 ship_by_value(__name__)
 
 # A head is not skipped as a whole, as its end tag may be left out: only what it holds is.
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
-                   r"|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)"
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
+                   r"|<(script|style|noscript|template|svg|title|textarea|select|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 BLOCKS = {"html", "body", "main", "article", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table",
@@ -144,19 +144,23 @@ def choose(nodes: list[Node], odds: np.ndarray) -> list[bool]:
 
 
 def fit_node_trees(pages: DataFrame, sample: int = 400, html_column: str = "html") -> list[tuple] | None:
-    """Fit the boosted trees on the nodes of at most ``sample`` pages that name their parts; None if none do."""
+    """Fit the boosted trees on the nodes of at most ``sample`` different pages that name their parts; None if none do."""
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for page in batch["html"]:
                 nodes, _ = parse(page)
                 x = describe(nodes)
                 own = np.array([n[4] > 0 for n in nodes]) & ((x[:, 9] > 0) | (x[:, 10] > 0))
+                if not own.any():  # nothing on the page says what its parts are
+                    continue
                 label = ((x[:, 9] > 0) & (x[:, 10] == 0)).astype(float)
                 plain = x.copy()
                 plain[:, SEMANTIC] = 0
                 yield pd.DataFrame({"x": [*x[own], *plain[own]], "label": np.tile(label[own], 2)})
 
-    some = pages.select(F.col(html_column).alias("html")).where("html is not null").orderBy(F.xxhash64("html")).limit(sample)
+    known = pages.select(F.col(html_column).cast("string").alias("html")).where("html is not null").withColumn("hash", F.xxhash64("html"))
+    wanted = known.select("hash").distinct().orderBy("hash").limit(sample)
+    some = known.join(F.broadcast(wanted), "hash", "left_semi").groupBy("hash").agg(F.min("html").alias("html")).select("html")
     path = fresh_dir(pages.sparkSession, "page-nodes")
     some.mapInPandas(learn, "x array<double>, label double").write.parquet(path)
     table = pages.sparkSession.read.schema("x array<double>, label double").parquet(path)

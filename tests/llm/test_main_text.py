@@ -44,3 +44,17 @@ def test_parsing_keeps_blocks_in_order():
 ])
 def test_open_heads_and_empty_drawings_hide_no_text(page):
     assert [text for _, text in parse(page)[1]] == ["a", "b"]
+
+
+@pytest.mark.parametrize("page", ["<p>a<svg-icon></svg-icon></p><p>b", "<title-bar>a</title-bar><p>b", "<p>a<select-box name=x /><p>b"])
+def test_elements_of_a_site_s_own_hide_no_text(page):
+    assert [text for _, text in parse(page)[1]] == ["a", "b"]
+
+
+def test_training_takes_empty_plain_and_copied_pages(spark):
+    """Without named parts there is nothing to learn, and 500 copies of one page are one page."""
+    odd = [("",), ("plain text",), ("<p>plain",), (None,), ("<div></div>",)]
+    assert fit_node_trees(spark.createDataFrame(odd, "html string")) is None
+    copies = [(f"<p>{PROSE}</p>",)] * 500
+    trees = fit_node_trees(spark.createDataFrame(odd + copies + [(named(i),) for i in range(40)], "html string"), sample=60)
+    assert extract_main_text(spark.createDataFrame([(named(99),)], "html string"), trees).first()["text"].startswith("Title 99")
