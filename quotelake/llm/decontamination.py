@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quotelake.session import fresh_dir
 
 BLOCK_WORDS = 200_000
+STRETCH = 1000  # words of a text that are searched with their surroundings at a time
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -69,6 +70,17 @@ def rarest_positions(positions: DataFrame, counts: DataFrame, window: int) -> Da
     return chosen.withColumn("term", _term(F.col("exact")))
 
 
+def _stretches(words: Column, around: int) -> Column:
+    """The list of words cut into stretches: where each begins, how many words before it come along, and its words.
+
+    Every found word is carried with its own stretch only, so memory doesn't grow with a text's length.
+    """
+    def cut(first: Column) -> Column:
+        lead = F.least(first, F.lit(around))
+        return F.struct((first - lead).alias("base"), lead.alias("lead"), F.slice(words, first - lead + 1, lead + STRETCH + around).alias("near"))
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STRETCH)), cut)
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return, for each document, its words inside benchmark passages and the items they come from.
@@ -86,6 +98,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     blocks = positions.count() // BLOCK_WORDS + 1
     counted = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
                           _words(F.col(text_column)).alias("words"))
+    counted = counted.select("row", "doc_id", F.size("words").alias("n_words"), F.inline(_stretches(F.col("words"), window - 1)))
     found = None
     for block in range(blocks):
         own = positions.where(F.pmod(F.xxhash64("item_id", "item_words"), F.lit(blocks)) == block)
@@ -95,13 +108,15 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10,
             F.reverse(F.slice("item_words", F.greatest(F.col("at") - window + 2, F.lit(1)),
                               F.least(F.col("at"), F.lit(window - 1)))).alias("left"),
             F.slice("item_words", F.col("at") + 2, window - 1).alias("right"))
-        postings = counted.select("row", "doc_id", "words", F.posexplode_outer("words").alias("pos", "word"))
+        postings = counted.select("row", "doc_id", "n_words", "base", "lead", "near",
+                                  F.posexplode_outer(F.slice("near", F.col("lead") + 1, STRETCH)).alias("own", "word"))
+        postings = postings.withColumn("pos", F.col("lead") + F.col("own"))
         at = postings.join(F.broadcast(anchors), _term(F.col("word")) == F.col("term"), "left")
-        at = at.where(F.col("term").isNotNull() | F.coalesce(F.col("pos") == 0, F.lit(True)))
-        before = F.reverse(F.slice("words", F.greatest(F.col("pos") - F.size("left") + 1, F.lit(1)),
+        at = at.where(F.col("term").isNotNull() | F.coalesce(F.col("own") == 0, F.lit(True)))
+        before = F.reverse(F.slice("near", F.greatest(F.col("pos") - F.size("left") + 1, F.lit(1)),
                                    F.least(F.col("pos"), F.size("left"))))
-        after = F.slice("words", F.col("pos") + 2, F.size("right"))
-        runs = at.select("row", "doc_id", F.size("words").alias("n_words"), "item_id", "needed", "pos",
+        after = F.slice("near", F.col("pos") + 2, F.size("right"))
+        runs = at.select("row", "doc_id", "n_words", "item_id", "needed", (F.col("base") + F.col("pos")).alias("pos"),
                          (F.translate("word", UPPER, LOWER) == F.col("exact")).alias("same"),
                          F.when(F.col("term").isNotNull(), _agreeing(_exact(before), F.col("left"))).alias("l"),
                          F.when(F.col("term").isNotNull(), _agreeing(_exact(after), F.col("right"))).alias("r"))

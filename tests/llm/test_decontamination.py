@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quotelake.llm import decontamination
 from quotelake.llm.decontamination import find_near, find_passages
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -39,8 +40,9 @@ DOCS = [
 ITEMS = [(100, ITEM), (101, "É cafÉ"), (102, None), (103, "?!"), (104, "b c"), (105, "the the the the the the the"), (9, ITEM)]
 
 
-@pytest.mark.parametrize("window", [3, 5, 10])
-def test_passages_match_a_plain_search(spark, window):
+@pytest.mark.parametrize("window, stretch", [(3, 1000), (5, 4), (10, 1), (10, 1000)])
+def test_passages_match_a_plain_search(spark, monkeypatch, window, stretch):
+    monkeypatch.setattr(decontamination, "STRETCH", stretch)
     docs = spark.createDataFrame([(*d, "x") for d in DOCS], "doc_id long, text string, words string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     got = [(r["doc_id"], r["n_words"], r["n_hit"], sorted(r["items"])) for r in find_passages(docs, items, window).collect()]
@@ -66,3 +68,11 @@ def test_near_passes_over_words_that_no_document_holds(spark):
     docs = spark.createDataFrame([(1, "a yak met one zebra near the xylophone"), (2, "a yak alone")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "xylophone quagga zebra yak"), (8, "yak quagga"), (9, "quagga")], "item_id long, text string")
     assert [tuple(r)[:2] for r in find_near(docs, items, terms=3, within=10).collect()] == [(1, 7)]
+
+
+def test_a_text_of_a_million_words(spark):
+    """Made-up text full of benchmark words, with the whole item once, far behind the start."""
+    text = "the cat and the dog sat by " * 150_000 + ITEM + " the" * 1000
+    found = find_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(5, ITEM)], "item_id long, text string"))
+    row = found.first()
+    assert (row["n_words"], row["n_hit"], row["items"]) == (7 * 150_000 + 16 + 1000, 16, [5])
