@@ -5,9 +5,9 @@ probabilities, and contexts with the weight they pass on to shorter ones. A text
 language with the lowest cross-entropy per letter. Texts that fit none are rejected by a
 limit learnt from known texts that the counts leave out, allowing for a text's length.
 
-Models are learnt from about ``sample`` texts per language, whole ones; the counts are sums made by
-Spark, and at most ``MOST_GRAMS`` n-grams per language are kept. That bounds the model and
-what is sent to the tasks, whatever the size of the corpus.
+Models are learnt from about ``sample`` texts per language, whole ones, and keep all their
+n-grams; the counts are sums made by Spark. The sample bounds the model and what is sent to the
+tasks, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.executors import ship_by_value
@@ -26,7 +26,6 @@ from quotelake.executors import ship_by_value
 ship_by_value(__name__)
 
 UNKNOWN = "und"
-MOST_GRAMS = 200_000
 SLICE = 1 << 19
 LEAST_TEXTS = 50  # different texts of a language from which some are set aside
 _LETTER: list[np.ndarray] = []
@@ -170,8 +169,7 @@ def learn_languages(docs: DataFrame, sample: int = 1500, language_column: str =
                                                       pa.array(counts)], ["lang", "gram", "n"])
 
     counted = chosen.where("not held").select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    most = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")  # over the n-grams of the sample, not its texts
-    table = counted.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= MOST_GRAMS).toPandas()
+    table = counted.toPandas()
     if not len(table):
         return None
     names, models, spread = sorted(table["lang"].unique()), [], []
@@ -191,11 +189,9 @@ def learn_languages(docs: DataFrame, sample: int = 1500, language_column: str =
 
 def _calibrate(model: LanguageModel, held: DataFrame) -> None:
     """Set the usual entropies, the limit for rejection and the scores' sharpness from texts that weren't counted."""
-    shared = held.sparkSession.sparkContext.broadcast(model)
-
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entropy, n = shared.value.entropies(batch.column(1).to_pylist())
+            entropy, n = model.entropies(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(entropy), pa.list_(pa.float64())), pa.array(n)],
                                              ["lang", "entropy", "n"])
 
@@ -228,15 +224,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
     Texts that are null or have no letter are ``und`` with score 0, and aren't accepted; so
     are all texts if there is no model. A rejected text still names its nearest language.
     Only the text decides. Repeated rows stay, and input columns of the new names are replaced.
+    The model travels with the function that uses it, classes included, so executors need no copy of this package.
     """
     docs = docs.drop("lang_pred", "lang_score", "lang_accepted")
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_accepted": F.lit(False)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: pd.Series) -> pd.DataFrame:
-        best, score, accepted, n = shared.value.judge([t if isinstance(t, str) else None for t in texts])
-        names = np.array([*shared.value.names, UNKNOWN], object)
+        best, score, accepted, n = model.judge([t if isinstance(t, str) else None for t in texts])
+        names = np.array([*model.names, UNKNOWN], object)
         return pd.DataFrame({"lang": names[np.where(n > 0, best, len(names) - 1)], "score": np.where(n > 0, score, 0.0), "accepted": accepted})
 
     judged = F.pandas_udf(judge, "lang string, score double, accepted boolean")(F.col(text_column).cast("string"))
