@@ -41,6 +41,7 @@ NO_ID = -(2**63)
 PART = "part long, file string, id_bytes int, n_docs long, n_tokens long"
 DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
 KNOWN_WORDS = 2_000_000
+PLACES = 1 << 21  # of the table in which most of them are looked up
 _READY: dict[int, "WordEncoder"] = {}
 
 # Byte classes for cutting text into pieces that tokenise alone: 0 white space, 1 ASCII letters
@@ -67,7 +68,8 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across white space or between a letter and
     punctuation, so a text's ids are those of its pieces in order. Pieces already seen are
-    found by hash in sorted arrays; the tokenizers library encodes only the new ones.
+    found by hash: most in a table addressed by the hash's last bits, those that share a place
+    there in sorted arrays. The tokenizers library encodes only the new ones.
     """
 
     def __init__(self, definition: str):
@@ -80,20 +82,31 @@ class WordEncoder:
     def forget(self) -> None:
         self.keys, self.at = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.place_keys, self.place_at = np.zeros(PLACES, np.uint64), np.full(PLACES, -1, np.int32)
 
     def learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        if len(self.keys) + len(keys) > KNOWN_WORDS:
-            self.forget()
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum()))
         at = np.concatenate((self.at, np.arange(len(keys)) + len(self.starts) - 1))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
         self.ids = np.concatenate((self.ids, ids))
+        place = keys % np.uint64(PLACES)
+        self.place_keys[place], self.place_at[place] = keys, at[len(self.at):]
         keys = np.concatenate((self.keys, keys))
         order = np.argsort(keys, kind="stable")
         self.keys, self.at = keys[order], at[order]
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each piece, or -1 if it is new."""
+        place = keys % np.uint64(PLACES)
+        at = np.where(self.place_keys[place] == keys, self.place_at[place], -1).astype(np.int64)
+        rest = np.flatnonzero(at < 0)
+        if len(rest) and len(self.keys):
+            near = np.minimum(np.searchsorted(self.keys, keys[rest]), len(self.keys) - 1)
+            at[rest] = np.where(self.keys[near] == keys[rest], self.at[near], -1)
+        return at
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, number of ids of each text)."""
         if not len(data):
@@ -117,17 +130,17 @@ class WordEncoder:
         full = kind[starts] != 0
         starts, ends = starts[full], ends[full]
         keys = Hashes(data).spans(starts, ends)
-        unique, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        found = np.searchsorted(self.keys, unique)
-        known = np.zeros(len(unique), bool)
-        inside = found < len(self.keys)
-        known[inside] = self.keys[found[inside]] == unique[inside]
-        if not known.all():
-            full_reset = len(self.keys) + int((~known).sum()) > KNOWN_WORDS
-            new = np.arange(len(unique)) if full_reset else np.flatnonzero(~known)
-            self.learn(unique[new], [raw[s:e].decode() for s, e in zip(starts[first[new]], ends[first[new]])])
-            found = np.searchsorted(self.keys, unique)
-        at = self.at[found][inverse] if len(unique) else np.empty(0, np.int64)
+        at = self.find(keys)
+        rest = np.flatnonzero(at < 0)
+        if len(rest):
+            unique, first = np.unique(keys[rest], return_index=True)
+            if len(self.keys) + len(unique) > KNOWN_WORDS:  # start afresh, with all pieces of these texts
+                self.forget()
+                rest = np.arange(len(keys))
+                unique, first = np.unique(keys, return_index=True)
+            first = rest[first]
+            self.learn(unique, [raw[s:e].decode() for s, e in zip(starts[first], ends[first])])
+            at[rest] = self.find(keys[rest])
         lengths = self.starts[at + 1] - self.starts[at]
         ids = self.ids[flat_ranges(self.starts[at], lengths)]
         before = np.concatenate(([0], np.cumsum(lengths)))
