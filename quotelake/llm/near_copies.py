@@ -174,7 +174,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "near-copies")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     text = F.col(text_column).cast("string")
@@ -195,7 +195,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
                .select("set_id", "n_shingles", "at", "one", F.posexplode(F.slice("prefix", F.col("at") + 2, F.size("prefix"))).alias("after", "two"))
                .select(F.xxhash64("one", "two").alias("key"), "set_id", "n_shingles", (F.col("n_shingles") - F.col("at") - F.col("after")).alias("most")))
     # Sets just below the boundary can link with larger ones, so the lists hold them as well.
-    keys = keep(lists.where(F.col("n_shingles") * 100 > boundary * percent).union(_shared(subsets)), "keys") if boundary else lists
+    keys = lists.where(F.col("n_shingles") * 100 > boundary * percent).union(keep(_shared(subsets), "subsets")) if boundary else lists
     keys = keep(merge_equal_lists(keys), "merged")
 
     def full_sets(wanted: DataFrame) -> DataFrame:
