@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from quotelake.executors import ship_by_value
 from quotelake.llm.byte_arrays import Hashes, lower_ascii, spaced_words, text_slices
 from quotelake.llm.components import connected_components
+from quotelake.llm.scratch import free_shuffles
 from quotelake.session import fresh_dir
 
 ship_by_value(__name__)
@@ -158,6 +159,7 @@ def with_hashes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.join(wanted.select("text_hash"), "text_hash", "left_semi").select(texts.columns)
 
 
+@free_shuffles
 def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return (doc_id, n_shingles, component_id), one row per input row.
