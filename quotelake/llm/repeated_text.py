@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quotelake.executors import ship_by_value
 from quotelake.llm.byte_arrays import Hashes, text_slices
+from quotelake.llm.scratch import free_shuffles, only_marked
 from quotelake.session import fresh_dir
 
 ship_by_value(__name__)
@@ -88,6 +89,7 @@ def judge_strings(parts: DataFrame) -> DataFrame:
     return strings.join(smallest, ["a", "b"]).groupBy("h", "part_hash", "first").agg(F.bit_or(bit).alias("strings"))
 
 
+@free_shuffles
 def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return (doc_id, n_bytes, n_removed, n_spans, kept), one row per input row; ``kept`` is what is left, as bytes.
 
@@ -109,8 +111,9 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     found = rows.mapInArrow(find, "h long, doc long, text_hash long, at int")
     shared = found.groupBy("h").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n"))
-    shared = shared.where("low < high").select("h", (F.col("n") > CROWDED).alias("crowded"))
-    places = found.join(shared, "h").groupBy("doc", "text_hash").agg(F.collect_set(F.struct("at", "h", "crowded")).alias("anchors"))
+    shared.where("low < high").select("h", (F.col("n") > CROWDED).alias("crowded")).write.parquet(f"{folder}/shared")
+    shared = spark.read.schema("h long, crowded boolean").parquet(f"{folder}/shared")
+    places = only_marked(found, shared, "h").join(shared, "h").groupBy("doc", "text_hash").agg(F.collect_set(F.struct("at", "h", "crowded")).alias("anchors"))
     start = F.greatest(F.col("a.at") - SIDE, F.lit(0))
     around = (rows.dropDuplicates(["doc", "text_hash"]).join(places, ["doc", "text_hash"])
               .select("doc", "text_hash", F.col("text").cast("binary").alias("bytes"), F.explode("anchors").alias("a"))

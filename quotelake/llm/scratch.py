@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,3 +28,15 @@ def free_shuffles(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
         finally:
             conf.set(CLEAN_UP, before)
     return run
+
+
+def only_marked(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose 64-bit hash in ``column`` is among the ``wanted`` ones, and a few others.
+
+    To be used before a join, so that it shuffles little else. A bitmap of the wanted hashes
+    goes to all tasks; it has at most 2**18 words of 64 bits, whatever the number of rows.
+    """
+    word, bit = F.shiftrightunsigned(column, 46), F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
