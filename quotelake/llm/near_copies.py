@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from quotelake.executors import ship_by_value
 from quotelake.llm.byte_arrays import Hashes, lower_ascii, spaced_words, text_slices
 from quotelake.llm.components import connected_components
-from quotelake.llm.scratch import free_shuffles
-from quotelake.session import fresh_dir
+from quotelake.llm.scratch import Steps, free_shuffles
 
 ship_by_value(__name__)
 
@@ -173,11 +172,8 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
-    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "near-copies")
-
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    steps = Steps(docs.sparkSession, "near-copies")
+    keep = steps.keep
 
     text = F.col(text_column).cast("string")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
@@ -199,6 +195,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
     # Sets just below the boundary can link with larger ones, so the lists hold them as well.
     keys = lists.where(F.col("n_shingles") * 100 > boundary * percent).union(keep(_shared(subsets), "subsets")) if boundary else lists
     keys = keep(merge_equal_lists(keys), "merged")
+    steps.drop("lists", "subsets")
 
     def full_sets(wanted: DataFrame) -> DataFrame:
         """The whole sets of the wanted ids, made again from one text each."""
@@ -208,7 +205,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
                 .agg(F.first("shingles").alias("shingles")))
 
     sketches = sets.groupBy("set_id", "n_shingles").agg(F.first("sketch").alias("sketch"))
-    found = compare_lists(keys, sketches, full_sets, percent, keep)
+    found = compare_lists(keys, sketches, full_sets, percent, steps)
     of_set = connected_components(found).withColumnRenamed("vertex", "set_id")
     grouped = rows.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
     group = F.coalesce("component", "set_id")
@@ -237,8 +234,10 @@ def small_set_boundary(reading: dict[int, int], members: dict[int, int], percent
     return boundary
 
 
-def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int, keep) -> DataFrame:
+def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int, steps: Steps) -> DataFrame:
     """Links (a, b) between sets that connect all sets of the wanted similarity that share a key."""
+    keep = steps.keep
+
     def enough(pairs: DataFrame) -> DataFrame:
         """Distinct pairs, from rows (a, n, most_a, b, m, most_b), that can be similar if the key is their first common one."""
         return pairs.where(F.least("most_a", "most_b") * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b").distinct()
@@ -257,8 +256,10 @@ def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int,
         a = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
         b = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
-        return keep(pairs.select("a", "b").join(a, "a").join(b, "b")
-                    .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b"), name)
+        found = keep(pairs.select("a", "b").join(a, "a").join(b, "b")
+                     .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b"), name)
+        steps.drop(f"{name}-sets")
+        return found
 
     def connecting(pairs: DataFrame, name: str) -> DataFrame:
         """Links that connect what all similar pairs would: each set's closest pair first, then those still apart."""
@@ -298,4 +299,5 @@ def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int,
         new = similar(keep(likely(enough(around)), f"pairs-{step}"), f"links-{step}")
         links = new if links is None else links.union(new)
         of_set = keep(connected_components(links).withColumnRenamed("vertex", "set_id"), f"components-{step}")
+        steps.drop(f"open-{step}", f"pairs-{step}")
     return links if links is not None else keys.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)

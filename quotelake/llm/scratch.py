@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.session import fresh_dir
+
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,6 +32,24 @@ def free_shuffles(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
+class Steps:
+    """Intermediate tables of one run of an operator, in a new folder of its own."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, fresh_dir(spark, name)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table down and return it read back."""
+        df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Remove tables of this run that no later step reads."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def only_marked(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows whose 64-bit hash in ``column`` is among the ``wanted`` ones, and a few others.
 
