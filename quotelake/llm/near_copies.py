@@ -9,11 +9,11 @@
    less than the lists' measured lengths.
 3. Rare shingles come first, so the place of a first common shingle limits how many can
    follow; pairs below the wanted similarity mostly fail that bound, or one from sketches of
-   1,024 bits. Only the rest is compared in full. In a list whose sets are already connected
-   there is nothing to find, so lists are first searched around one member each, a different
-   one in each round; what is left between separate components is compared pair by pair. A
-   group of near copies thus costs a few comparisons per document, and no link between
-   components is missed.
+   a few bits per shingle. Only the rest is compared in full. In a list whose sets are
+   already connected there is nothing to find, so lists are first searched around one member
+   each, a different one in each round; what is left between separate components is compared
+   pair by pair. A group of near copies thus costs a few comparisons per document, and no
+   link between components is missed.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ ship_by_value(__name__)
 
 COMMON_KEPT = 1 << 16  # shingles whose order is adjusted; which ones only affects speed
 ROUNDS = 8  # the last one compares everything that is left
-SKETCH = 1024  # bits; more only make the comparison of sketches rule out more pairs
+SKETCH = 1024  # bits at least; more only make the comparison of sketches rule out more pairs
 ROWS = "doc_id long, text_hash long, n_shingles long, set_id long, shingles array<long>, sketch array<long>"
 
 
@@ -66,14 +66,24 @@ def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
 
 
 def parity_sketch(own: np.ndarray) -> np.ndarray:
-    """Whether each of ``SKETCH`` classes of shingles has an odd number of members.
+    """Whether each of a power of two of classes of shingles, two to four for each, has an odd number of members.
 
-    Two sets differ in at least as many shingles as their sketches do in bits.
+    Two sets differ in at least as many shingles as their sketches of one length do in bits.
     """
-    odd = np.bincount((own % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    classes = max(SKETCH, 1 << (2 * len(own) - 1).bit_length())
+    odd = np.bincount((own % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def differing_bits(one: Column, two: Column) -> Column:
+    """In how many bits two sketches differ, the longer one folded to the length of the other; it is at most twice as long."""
+    def fold(own: Column, other: Column) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half),
+                                                     lambda x, y: x.bitwiseXOR(y))).otherwise(own)
+    return F.aggregate(F.zip_with(fold(one, two), fold(two, one), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+
+
 def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarray], percent: int | None = None) -> DataFrame:
     """One row per document (id, text_hash, text): its set's size, id (equal for equal sets) and ordered shingles.
 
@@ -245,9 +255,8 @@ def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int,
     def likely(pairs: DataFrame) -> DataFrame:
         """Pairs whose sketches don't rule them out, with the number of bits that differ."""
         a, b = (sketches.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"of_{x}")) for x in "ab")
-        bits = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
         size = F.col("n_a") + F.col("n_b")
-        return (pairs.join(a, "a").join(b, "b").select("a", "b", size.alias("size"), bits.alias("gap"))
+        return (pairs.join(a, "a").join(b, "b").select("a", "b", size.alias("size"), differing_bits(F.col("of_a"), F.col("of_b")).alias("gap"))
                 .where((F.col("size") - F.col("gap")) * (100 + percent) >= 2 * percent * F.col("size"))
                 .select("a", "b", (F.col("gap") / F.col("size")).alias("gap")))
 

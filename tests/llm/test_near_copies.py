@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
-from quotelake.llm.near_copies import find_near_copies
+from quotelake.llm.near_copies import differing_bits, find_near_copies, parity_sketch
 
 
 def groups(n, links):
@@ -62,6 +64,19 @@ def test_components_match_all_pairs(spark, seed):
     assert sorted(got, key=str) == sorted(brute(docs), key=str)
 
 
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles(spark):
+    """Sets of 400 to 5,000 shingles, some pairs with sketches of different lengths."""
+    pick, rows = np.random.default_rng(3), []
+    for n, m, common in [(400, 500, 390), (510, 520, 500), (1000, 1100, 950), (1024, 1025, 1024), (4000, 5000, 3900), (2000, 4000, 2000), (3000, 3000, 900)]:
+        values = pick.integers(0, 2**61, n + m - common).astype(np.uint64)
+        one, two = parity_sketch(values[:n]), parity_sketch(values[n - common:])
+        rows.append((n + m - 2 * common, one.tolist(), two.tolist()))
+    found = spark.createDataFrame(rows, "apart int, a array<long>, b array<long>")
+    assert found.where("size(a) <> size(b)").count() >= 3
+    for apart, bits, back in found.select("apart", differing_bits(F.col("a"), F.col("b")), differing_bits(F.col("b"), F.col("a"))).collect():
+        assert bits == back and 0.4 * apart <= bits <= apart
+
+
 def test_empty_table(spark):
     assert find_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
