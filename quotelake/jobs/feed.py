@@ -19,10 +19,14 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quote_decode(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed quotes of the used envelopes; records that do not decode go to a quarantine table."""
-    messages = _messages(spark, data_dir)
-    path = quarantine_path or fresh_dir(spark, "feed_quote_decode") + "/quarantine"
-    feed.quarantine(messages).write.mode("overwrite").parquet(path)
-    return feed.decoded_quotes(messages)
+    folder = fresh_dir(spark, "feed_quote_decode")
+    decoded = feed.decode_envelopes(_messages(spark, data_dir))
+    # The text of good records is not needed again: their quotes are stored typed, so both results decode the feed once.
+    decoded = decoded.withColumn("msg_value", F.when(F.col("reject_reason").isNotNull(), F.col("msg_value")))
+    decoded.write.parquet(f"{folder}/envelopes")
+    decoded = spark.read.schema(decoded.schema).parquet(f"{folder}/envelopes")
+    feed.rejected_records(decoded).write.mode("overwrite").parquet(quarantine_path or f"{folder}/quarantine")
+    return feed.listed_quotes(feed.first_usable(decoded))
 
 
 def feed_day_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ de-duplication because they collapse inside ``min_by`` on the offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.envelopes import pack_quotes, unpack_quotes
@@ -37,13 +37,17 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Records that do not decode to a usable envelope, once per record, with the reason.
+    """Records that do not decode to a usable envelope, once per record, with the reason."""
+    return rejected_records(decode_envelopes(messages))
+
+
+def rejected_records(env: DataFrame) -> DataFrame:
+    """The same from records that ``decode_envelopes`` has decoded.
 
     Bad records are emitted by exploding a one-element array that is NULL for good ones,
     rather than by a filter, which the optimizer would push beneath the decoding and so
     decode every record again.
     """
-    env = decode_envelopes(messages)
     record = F.struct(*RECORD_KEY, "msg_key", "msg_value", "published_at", "reject_reason")
     bad = env.select(F.explode(F.when(F.col("reject_reason").isNotNull(), F.array(record))).alias("b")).select("b.*")
     return (bad.groupBy(*RECORD_KEY)
@@ -51,29 +55,38 @@ def quarantine(messages: DataFrame) -> DataFrame:
             .select(*RECORD_KEY, "r.*"))
 
 
-def used_envelopes(messages: DataFrame) -> DataFrame:
-    """The lowest-offset usable envelope of each (topic, part_no, trade_date).
+def used_envelopes(messages: DataFrame, with_quotes: bool = True) -> DataFrame:
+    """The lowest-offset usable envelope of each (topic, part_no, trade_date)."""
+    return first_usable(decode_envelopes(messages), with_quotes)
+
+
+def first_usable(env: DataFrame, with_quotes: bool = True) -> DataFrame:
+    """The same from records that ``decode_envelopes`` has decoded; without quotes, their lists are not shuffled.
 
     Unusable records take part with a NULL ordering, which ``min_by`` ignores, so no
     filter over the decoded value is needed before the aggregation.
     """
-    env = decode_envelopes(messages)
     usable_offset = F.when(F.col("reject_reason").isNull(), F.col("msg_offset"))
-    first = F.min_by(F.struct("msg_offset", "published_at", "tickers"), usable_offset)
+    content = ["msg_offset", "published_at"] + ["tickers"] * with_quotes
+    first = F.min_by(F.struct(*content), usable_offset)
     return (env.groupBy("topic", "part_no", "trade_date").agg(first.alias("e"))
             .where(F.col("e").isNotNull())
-            .select("topic", "part_no", "trade_date", "e.msg_offset", "e.published_at", "e.tickers"))
+            .select("topic", "part_no", "trade_date", "e.*"))
 
 
 def decoded_quotes(messages: DataFrame) -> DataFrame:
     """One row per element of each used envelope, with its 0-based position."""
-    quotes = unpack_quotes(used_envelopes(messages),
-                           keep=["topic", "part_no", "trade_date", "msg_offset", "published_at"])
+    return listed_quotes(used_envelopes(messages))
+
+
+def listed_quotes(used: DataFrame) -> DataFrame:
+    """The same from used envelopes."""
+    quotes = unpack_quotes(used, keep=["topic", "part_no", "trade_date", "msg_offset", "published_at"])
     return quotes.select("topic", "part_no", "trade_date", "pos", "ticker", "price", "msg_offset", "published_at")
 
 
-def _market_days(messages: DataFrame) -> DataFrame:
-    """Per (topic, trade_date): the used envelope of each exchange (NULL when it sent none).
+def _market_days(messages: DataFrame, content: Column) -> DataFrame:
+    """Per (topic, trade_date): ``content`` of each exchange's used envelope (NULL when it sent none).
 
     One aggregation on (topic, trade_date): ``min_by`` over the offset restricted to one
     partition picks that exchange's used envelope, so both sides come out of the same
@@ -83,20 +96,20 @@ def _market_days(messages: DataFrame) -> DataFrame:
     sides = []
     for p in EXCHANGES:
         pick = F.when((F.col("part_no") == p) & F.col("reject_reason").isNull(), F.col("msg_offset"))
-        sides.append(F.min_by(F.struct("msg_offset", "published_at", "tickers"), pick).alias(f"e{p}"))
+        sides.append(F.min_by(content, pick).alias(f"e{p}"))
     return env.groupBy("topic", "trade_date").agg(*sides)
 
 
-def complete_days(messages: DataFrame) -> DataFrame:
-    """Market days on which both exchanges have a used envelope, with both envelopes."""
-    return _market_days(messages).where(F.col("e0").isNotNull() & F.col("e1").isNotNull())
+def complete_days(messages: DataFrame, *columns: Column | str) -> DataFrame:
+    """Market days on which both exchanges have a used envelope, with the given columns of both envelopes."""
+    return _market_days(messages, F.struct(*columns)).where(F.col("e0").isNotNull() & F.col("e1").isNotNull())
 
 
 def day_alignment(messages: DataFrame) -> DataFrame:
     """Complete market days with the offsets of both used envelopes and their quote count."""
-    return complete_days(messages).select(
+    return complete_days(messages, "msg_offset", F.size("tickers").alias("n_quotes")).select(
         "topic", "trade_date", F.col("e0.msg_offset").alias("offset_0"), F.col("e1.msg_offset").alias("offset_1"),
-        (F.size("e0.tickers") + F.size("e1.tickers")).cast("int").alias("n_quotes"))
+        (F.col("e0.n_quotes") + F.col("e1.n_quotes")).cast("int").alias("n_quotes"))
 
 
 def exchange_gaps(messages: DataFrame) -> DataFrame:
@@ -116,7 +129,7 @@ def complete_day_quotes(messages: DataFrame, known_at: bool = False) -> DataFram
     With ``known_at``, each quote carries the time its market day became complete: when the
     later of the two envelopes was published.
     """
-    days = complete_days(messages)
+    days = complete_days(messages, "published_at", "tickers")
     both = F.concat(
         F.transform("e0.tickers", lambda q: F.struct(F.lit(0).alias("part_no"), q["TICK"].alias("ticker"),
                                                      q["PRICE"].alias("price"))),
@@ -140,7 +153,7 @@ def late_envelopes(messages: DataFrame) -> DataFrame:
     maximum runs per (topic, part_no) over used envelopes, which hold one row per day of
     that exchange, so a window partition is bounded by the calendar.
     """
-    seen = with_latest_day_before(used_envelopes(messages))
+    seen = with_latest_day_before(used_envelopes(messages, with_quotes=False))
     return (seen.where(F.col("_latest_before") > F.col("trade_date"))
             .select("topic", "part_no", "msg_offset", "trade_date", "published_at",
                     F.datediff("_latest_before", "trade_date").cast("int").alias("days_late")))

@@ -64,3 +64,17 @@ def test_feed_records_that_do_not_decode_are_quarantined(spark, root, scratch):
     feed_jobs.feed_quote_decode(spark, f"{root}/sf0.1", quarantine_path=scratch)
     reasons = sorted(r.reject_reason for r in spark.read.parquet(scratch).collect())
     assert reasons == ["empty_list", "undecodable", "undecodable"]
+
+
+def test_decoding_the_feed_keeps_quotes_and_quarantines_the_rest(spark, scratch):
+    """Made-up envelopes: a good one twice, a later one for the same day, and three that cannot be used."""
+    good, later = '{"tickers": [{"TICK": "A", "PRICE": 1.5, "TS": "2020-01-02"}]}', '{"tickers": [{"TICK": "B", "PRICE": 2, "TS": "2020-01-02"}]}'
+    at = dt.datetime(2020, 1, 2, 18)
+    values = [(0, good), (0, good), (1, later), (2, "not json"), (3, '{"tickers": []}'), (4, None)]
+    write_table(spark, scratch, "feed_messages", [("quotes", 0, offset, None, value, at) for offset, value in values],
+                "topic string, part_no int, msg_offset long, msg_key string, msg_value string, published_at timestamp")
+    quotes = feed_jobs.feed_quote_decode(spark, scratch, quarantine_path=f"{scratch}/bad")
+    assert [(r.ticker, r.pos, r.msg_offset, r.published_at) for r in quotes.collect()] == [("A", 0, 0, at)]
+    bad = spark.read.parquet(f"{scratch}/bad").orderBy("msg_offset").collect()
+    assert [(r.msg_offset, r.msg_value, r.reject_reason) for r in bad] == [
+        (2, "not json", "undecodable"), (3, '{"tickers": []}', "empty_list"), (4, None, "undecodable")]
