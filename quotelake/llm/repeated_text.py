@@ -1,15 +1,21 @@
-"""Remove text that repeats from earlier documents, by ranks of suffixes.
+"""Remove text that repeats from earlier documents.
 
 A repeat is a string of ``LENGTH`` bytes that also starts in a document with a smaller id.
 Equal strings of that length contain the same anchor: the ``GRAM`` bytes with the smallest
-hash. Only anchors that several documents share are followed up. Their surroundings, just wide
-enough for every string that holds the anchor, are brought together by anchor, equal ones
-merged. There the suffixes are ranked by their first ``LENGTH`` bytes, by doubling the length
-compared, and each rank's smallest document decides which strings repeat.
-
-An anchor in ever new surroundings would make a group that grows with the corpus. Anchors that
-occur more than ``CROWDED`` times are therefore judged string by string: sums by Spark find the
-smallest document of each string, by a hash of 128 bits.
+hash. Anchors are therefore brought together with a hash of their surroundings, just wide
+enough for every string that holds the anchor.
+
+1. Where an earlier document has equal surroundings, all their strings repeat. Most repeats are
+   found like this, many of them within one task, and no text is moved for them.
+2. What is left are the edges of shared passages: an anchor in surroundings that no earlier
+   document has, while other documents have it in others. Only there is text compared. The
+   suffixes of the surroundings are ranked by their first ``LENGTH`` bytes, by doubling the
+   length compared, and each rank's smallest document decides which strings repeat.
+
+An anchor in ever new surroundings would make a group that grows with the corpus. Anchors with
+``CROWDED`` surroundings are therefore judged string by string: sums by Spark find the smallest
+document of each string, by a hash of 128 bits. Those that one chunk of text holds so often
+aren't even brought together.
 """
 
 from __future__ import annotations
@@ -23,14 +29,18 @@ from pyspark.sql import functions as F
 
 from quotelake.executors import ship_by_value
 from quotelake.llm.byte_arrays import Hashes, text_slices
-from quotelake.llm.scratch import free_shuffles, only_marked
-from quotelake.session import fresh_dir
+from quotelake.llm.scratch import Steps, free_shuffles, only_marked
 
 ship_by_value(__name__)
 
 LENGTH, GRAM = 50, 24
 SIDE = LENGTH - GRAM
-CROWDED = 10_000
+CROWDED = 1000  # different surroundings of one anchor from which on it is judged string by string
+CHUNK = 8 << 20  # bytes of text whose anchors a task hands over together
+BUCKET = 1 << 20  # bytes of text for each group of anchors, on average
+WHOLE, EDGE, OPEN = 0, 1, 2  # surroundings that repeat as a whole, that are to be compared, the same for crowded anchors
+FOUND = "doc long, text_hash long, at int, h long, kind int"
+FIELDS = {"h": np.int64, "around": np.int64, "doc": np.int64, "text_hash": np.int64, "at": np.int32}
 IN_GROUP = 20_000  # surroundings that are ranked together, on average
 LAST = 2**63 - 1
 
@@ -59,6 +69,55 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, grams[at] >> np.uint64(1)
 
 
+def sort_out(h: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor: whether an earlier document has equal surroundings, how many surroundings it has, and whether documents differ."""
+    order = np.lexsort((doc, around, h))
+    h, around, doc = h[order], around[order], doc[order]
+    new_h = np.concatenate(([True], h[1:] != h[:-1]))
+    new = new_h | np.concatenate(([True], around[1:] != around[:-1]))
+    of, of_h = np.cumsum(new) - 1, np.cumsum(new_h) - 1
+    starts = np.flatnonzero(new_h)
+    counts, differ = np.add.reduceat(new.astype(np.int64), starts), np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
+    out = np.empty(len(h), bool), np.empty(len(h), np.int64), np.empty(len(h), bool)
+    for values, sorted_ in zip(out, (doc > doc[np.flatnonzero(new)][of], counts[of_h], differ[of_h])):
+        values[order] = sorted_
+    return out
+
+
+def packed_anchors(chunk: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """A chunk's anchors packed into one row for each bucket they go to; those settled here go to one below 0."""
+    later, surroundings, _ = sort_out(chunk["h"], chunk["around"], chunk["doc"])
+    kind = np.where(later, WHOLE, np.where(surroundings >= CROWDED, OPEN, EDGE))
+    to = np.where(kind == EDGE, chunk["h"] % buckets, -1 - chunk["doc"][0] % buckets)
+    # Other chunks may hold a few more places of a crowded anchor: a place of -1 tells its bucket.
+    told = np.unique(chunk["h"][kind == OPEN])
+    chunk = {name: np.concatenate((values, told if name == "h" else np.full(len(told), -1, values.dtype))) for name, values in chunk.items()}
+    chunk["kind"] = np.concatenate((kind, np.full(len(told), EDGE))).astype(np.int8)
+    to = np.concatenate((to, told % buckets))
+    order = np.argsort(to, kind="stable")
+    ends = np.flatnonzero(np.diff(to[order], append=np.iinfo(np.int64).max)) + 1
+    columns = [pa.array(to[order][ends - 1])]
+    for values in chunk.values():
+        offsets = (np.concatenate(([0], ends)) * values.itemsize).astype(np.int32)
+        columns.append(pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]))
+    return pa.RecordBatch.from_arrays(columns, ["bucket", *chunk])
+
+
+def settle(table: pa.Table) -> pa.Table:
+    """One bucket's anchors whose surroundings repeat as a whole or have to be compared, as rows of ``FOUND``."""
+    own = {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (FIELDS | {"kind": np.int8}).items()}
+    kind = own["kind"].astype(np.int32)
+    if table["bucket"][0].as_py() >= 0:
+        told = own["at"] < 0
+        crowded, own = np.unique(own["h"][told]), {name: values[~told] for name, values in own.items()}
+        later, surroundings, differ = sort_out(own["h"], own["around"], own["doc"]) if len(own["h"]) else (np.empty(0, bool),) * 3
+        elsewhere = np.isin(own["h"], crowded)
+        kind = np.where(later, WHOLE, np.where(elsewhere | (surroundings >= CROWDED), OPEN, EDGE)).astype(np.int32)
+        wanted = later | elsewhere | (surroundings > 1) & differ
+        kind, own = kind[wanted], {name: values[wanted] for name, values in own.items()}
+    return pa.table({"doc": own["doc"], "text_hash": own["text_hash"], "at": own["at"], "h": own["h"], "kind": kind})
+
+
 def earlier_strings(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
     """For each text, as bits by start, which strings of ``LENGTH`` bytes a text of a smaller document holds."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -96,31 +155,45 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
     Every byte covered by a repeat is removed; repeats are judged on the input. Rows of one id
     don't count as earlier than each other. Null texts are empty. Null ids come after all others.
     """
-    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "repeated-text")
+    steps = Steps(docs.sparkSession, "repeated-text")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def hand_over() -> pa.RecordBatch:
+            return packed_anchors({name: np.concatenate([part[name] for part in held]) for name in FIELDS}, buckets)
+
         for batch in batches:
-            for a, b, data, offsets in text_slices(batch.column(2)):
+            doc, text_hash = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for a, _, data, offsets in text_slices(batch.column(2)):
                 at, hashes = anchors(data, offsets)
-                row = np.searchsorted(offsets, at, "right") - 1
-                picked = pa.array(row + a)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), batch.column(0).take(picked), batch.column(1).take(picked),
-                                                  pa.array((at - offsets[row]).astype(np.int32))], ["h", "doc", "text_hash", "at"])
-
-    found = rows.mapInArrow(find, "h long, doc long, text_hash long, at int")
-    shared = found.groupBy("h").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n"))
-    shared.where("low < high").select("h", (F.col("n") > CROWDED).alias("crowded")).write.parquet(f"{folder}/shared")
-    shared = spark.read.schema("h long, crowded boolean").parquet(f"{folder}/shared")
-    places = only_marked(found, shared, "h").join(shared, "h").groupBy("doc", "text_hash").agg(F.collect_set(F.struct("at", "h", "crowded")).alias("anchors"))
-    start = F.greatest(F.col("a.at") - SIDE, F.lit(0))
-    around = (rows.dropDuplicates(["doc", "text_hash"]).join(places, ["doc", "text_hash"])
-              .select("doc", "text_hash", F.col("text").cast("binary").alias("bytes"), F.explode("anchors").alias("a"))
-              .select("doc", "text_hash", F.col("a.h").alias("h"), F.col("a.crowded").alias("crowded"), start.alias("start"),
-                      F.substring("bytes", start + 1, F.col("a.at") + LENGTH - start).alias("part")))
-    around.write.parquet(f"{folder}/around")
-    around = spark.read.schema(around.schema).parquet(f"{folder}/around").withColumn("part_hash", F.xxhash64("part"))
+                if len(at):
+                    row = np.searchsorted(offsets, at, "right") - 1
+                    around = Hashes(data).spans(np.maximum(at - SIDE, offsets[row]), np.minimum(at + LENGTH, offsets[row + 1]))
+                    held.append({"h": hashes.astype(np.int64), "around": (around >> np.uint64(1)).astype(np.int64), "doc": doc[row + a],
+                                 "text_hash": text_hash[row + a], "at": (at - offsets[row]).astype(np.int32)})
+                    size += len(data)
+                if size >= CHUNK:
+                    yield hand_over()
+                    held, size = [], 0
+        if held:
+            yield hand_over()
+
+    packed = rows.mapInArrow(find, "bucket long, " + ", ".join(f"{name} binary" for name in [*FIELDS, "kind"]))
+    found = steps.keep(packed.groupBy("bucket").applyInArrow(settle, FOUND), "found")
+    start = F.greatest(F.col("at") - SIDE, F.lit(0))
+    whole = (found.where(F.col("kind") == WHOLE).withColumn("start", start)
+             .select("doc", "text_hash", "start", F.expr("shiftleft(1L, at - start + 1) - 1").alias("strings")))
+    places = (found.where(F.col("kind") != WHOLE).groupBy("doc", "text_hash")
+              .agg(F.collect_set(F.struct("at", start.alias("start"), "h", (F.col("kind") == OPEN).alias("crowded"))).alias("anchors")))
+    around = steps.keep(only_marked(rows, places, "text_hash").dropDuplicates(["doc", "text_hash"]).join(places, ["doc", "text_hash"])
+                        .select("doc", "text_hash", F.col("text").cast("binary").alias("bytes"), F.explode("anchors").alias("a"))
+                        .select("doc", "text_hash", F.col("a.h").alias("h"), F.col("a.crowded").alias("crowded"), F.col("a.start").alias("start"),
+                                F.substring("bytes", F.col("a.start") + 1, F.col("a.at") + LENGTH - F.col("a.start")).alias("part")), "around")
+    around = around.withColumn("part_hash", F.xxhash64("part"))
 
     def compare(table: pa.Table) -> pa.Table:
         found = earlier_strings(table["part"].to_pylist(), table["first"].to_numpy())
@@ -132,11 +205,11 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
     groups = around.count() // IN_GROUP + 1
     judged = (parts("not crowded").withColumn("bucket", F.pmod("h", F.lit(groups))).groupBy("bucket")
               .applyInArrow(compare, "h long, part_hash long, first long, strings long")).union(judge_strings(parts("crowded")))
-    # A later document with equal surroundings repeats all of them.
-    whole = F.expr(f"shiftleft(1L, length(part) - {LENGTH - 1}) - 1")
-    strings = F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("strings"))
-    repeats = (around.join(judged, ["h", "part_hash"]).select("doc", "text_hash", "start", strings.alias("strings")).where("strings <> 0")
-               .groupBy("doc", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings")))
+    # A later document with equal surroundings, as crowded anchors can have, repeats all of them.
+    every = F.expr(f"shiftleft(1L, length(part) - {LENGTH - 1}) - 1")
+    strings = F.when(F.col("doc") > F.col("first"), every).otherwise(F.col("strings"))
+    compared = around.join(judged, ["h", "part_hash"]).select("doc", "text_hash", "start", strings.alias("strings")).where("strings <> 0")
+    repeats = whole.union(compared).groupBy("doc", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,6 +220,7 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
                 if starts:
                     held = (np.array(strings_)[:, None] >> np.arange(SIDE + 1)) & 1 > 0
                     begin = (np.array(starts)[:, None] + np.arange(SIDE + 1))[held]
+                    begin = begin[begin + LENGTH <= len(data)]
                     np.add.at(change, begin, 1)
                     np.add.at(change, begin + LENGTH, -1)
                 gone = np.cumsum(change[:-1]) > 0
