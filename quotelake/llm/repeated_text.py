@@ -13,9 +13,8 @@ enough for every string that holds the anchor.
    length compared, and each rank's smallest document decides which strings repeat.
 
 An anchor in ever new surroundings would make a group that grows with the corpus. Anchors with
-``CROWDED`` surroundings are therefore judged string by string: sums by Spark find the smallest
-document of each string, by a hash of 128 bits. Those that one chunk of text holds so often
-aren't even brought together.
+``CROWDED`` surroundings, or ``DENSE`` ones in one chunk of text, are therefore judged string by
+string: sums by Spark find the smallest document of each string, by a hash of 128 bits.
 """
 
 from __future__ import annotations
@@ -35,12 +34,13 @@ ship_by_value(__name__)
 
 LENGTH, GRAM = 50, 24
 SIDE = LENGTH - GRAM
-CROWDED = 1000  # different surroundings of one anchor from which on it is judged string by string
+CROWDED = 10_000  # different surroundings of one anchor from which on it is judged string by string
+DENSE = 1000  # the same in a single chunk
 CHUNK = 8 << 20  # bytes of text whose anchors a task hands over together
 BUCKET = 1 << 20  # bytes of text for each group of anchors, on average
 WHOLE, EDGE, OPEN = 0, 1, 2  # surroundings that repeat as a whole, that are to be compared, the same for crowded anchors
-FOUND = "doc long, text_hash long, at int, h long, kind int"
-FIELDS = {"h": np.int64, "around": np.int64, "doc": np.int64, "text_hash": np.int64, "at": np.int32}
+FOUND = "doc long, text_hash int, at int, h long, kind int"
+FIELDS = {"h": np.uint32, "around": np.int64, "doc": np.int64, "text_hash": np.int32, "at": np.int32}
 IN_GROUP = 20_000  # surroundings that are ranked together, on average
 LAST = 2**63 - 1
 
@@ -84,10 +84,20 @@ def sort_out(h: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.nda
     return out
 
 
+def by_place(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: small or similar numbers compress far better like this."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_places(packed: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.concatenate([np.frombuffer(p, np.uint8).reshape(size, -1).T for p in packed])).view(kind)[:, 0]
+
+
 def packed_anchors(chunk: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     """A chunk's anchors packed into one row for each bucket they go to; those settled here go to one below 0."""
     later, surroundings, _ = sort_out(chunk["h"], chunk["around"], chunk["doc"])
-    kind = np.where(later, WHOLE, np.where(surroundings >= CROWDED, OPEN, EDGE))
+    kind = np.where(later, WHOLE, np.where(surroundings >= DENSE, OPEN, EDGE))
     to = np.where(kind == EDGE, chunk["h"] % buckets, -1 - chunk["doc"][0] % buckets)
     # Other chunks may hold a few more places of a crowded anchor: a place of -1 tells its bucket.
     told = np.unique(chunk["h"][kind == OPEN])
@@ -96,18 +106,20 @@ def packed_anchors(chunk: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch
     to = np.concatenate((to, told % buckets))
     order = np.argsort(to, kind="stable")
     ends = np.flatnonzero(np.diff(to[order], append=np.iinfo(np.int64).max)) + 1
+    chunk["h"] = (chunk["h"] // buckets).astype(np.uint32)  # the bucket tells the rest
     columns = [pa.array(to[order][ends - 1])]
-    for values in chunk.values():
-        offsets = (np.concatenate(([0], ends)) * values.itemsize).astype(np.int32)
-        columns.append(pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]))
+    columns += [pa.array(map(by_place, np.split(values[order], ends[:-1])), pa.binary()) for values in chunk.values()]
     return pa.RecordBatch.from_arrays(columns, ["bucket", *chunk])
 
 
-def settle(table: pa.Table) -> pa.Table:
-    """One bucket's anchors whose surroundings repeat as a whole or have to be compared, as rows of ``FOUND``."""
-    own = {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (FIELDS | {"kind": np.int8}).items()}
-    kind = own["kind"].astype(np.int32)
-    if table["bucket"][0].as_py() >= 0:
+def settle(table: pa.Table, buckets: int) -> pa.Table:
+    """One bucket's anchors whose surroundings repeat as a whole or have to be compared, as rows of ``FOUND``.
+
+    Only anchors that are compared as a group keep their hash ``h``; the others have -1.
+    """
+    own = {name: from_places(table[name].to_pylist(), kind) for name, kind in (FIELDS | {"kind": np.int8}).items()}
+    kind, bucket = own["kind"].astype(np.int32), table["bucket"][0].as_py()
+    if bucket >= 0:
         told = own["at"] < 0
         crowded, own = np.unique(own["h"][told]), {name: values[~told] for name, values in own.items()}
         later, surroundings, differ = sort_out(own["h"], own["around"], own["doc"]) if len(own["h"]) else (np.empty(0, bool),) * 3
@@ -115,7 +127,8 @@ def settle(table: pa.Table) -> pa.Table:
         kind = np.where(later, WHOLE, np.where(elsewhere | (surroundings >= CROWDED), OPEN, EDGE)).astype(np.int32)
         wanted = later | elsewhere | (surroundings > 1) & differ
         kind, own = kind[wanted], {name: values[wanted] for name, values in own.items()}
-    return pa.table({"doc": own["doc"], "text_hash": own["text_hash"], "at": own["at"], "h": own["h"], "kind": kind})
+    return pa.table({"doc": own["doc"], "text_hash": own["text_hash"], "at": own["at"],
+                     "h": np.where(kind == EDGE, own["h"].astype(np.int64) * buckets + bucket, -1), "kind": kind})
 
 
 def earlier_strings(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
@@ -157,7 +170,7 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     steps = Steps(docs.sparkSession, "repeated-text")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("doc"), F.hash(text).alias("text_hash"), text.alias("text"))
     buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +186,7 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
                 if len(at):
                     row = np.searchsorted(offsets, at, "right") - 1
                     around = Hashes(data).spans(np.maximum(at - SIDE, offsets[row]), np.minimum(at + LENGTH, offsets[row + 1]))
-                    held.append({"h": hashes.astype(np.int64), "around": (around >> np.uint64(1)).astype(np.int64), "doc": doc[row + a],
+                    held.append({"h": (hashes % np.uint64(buckets << 32)).astype(np.int64), "around": (around >> np.uint64(1)).astype(np.int64), "doc": doc[row + a],
                                  "text_hash": text_hash[row + a], "at": (at - offsets[row]).astype(np.int32)})
                     size += len(data)
                 if size >= CHUNK:
@@ -183,13 +196,14 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
             yield hand_over()
 
     packed = rows.mapInArrow(find, "bucket long, " + ", ".join(f"{name} binary" for name in [*FIELDS, "kind"]))
-    found = steps.keep(packed.groupBy("bucket").applyInArrow(settle, FOUND), "found")
+    found = steps.keep(packed.groupBy("bucket").applyInArrow(lambda table: settle(table, buckets), FOUND), "found")
     start = F.greatest(F.col("at") - SIDE, F.lit(0))
     whole = (found.where(F.col("kind") == WHOLE).withColumn("start", start)
              .select("doc", "text_hash", "start", F.expr("shiftleft(1L, at - start + 1) - 1").alias("strings")))
     places = (found.where(F.col("kind") != WHOLE).groupBy("doc", "text_hash")
               .agg(F.collect_set(F.struct("at", start.alias("start"), "h", (F.col("kind") == OPEN).alias("crowded"))).alias("anchors")))
-    around = steps.keep(only_marked(rows, places, "text_hash").dropDuplicates(["doc", "text_hash"]).join(places, ["doc", "text_hash"])
+    row = F.xxhash64("doc", "text_hash").alias("row")
+    around = steps.keep(only_marked(rows.select("*", row), places.select(row), "row").dropDuplicates(["doc", "text_hash"]).join(places, ["doc", "text_hash"])
                         .select("doc", "text_hash", F.col("text").cast("binary").alias("bytes"), F.explode("anchors").alias("a"))
                         .select("doc", "text_hash", F.col("a.h").alias("h"), F.col("a.crowded").alias("crowded"), F.col("a.start").alias("start"),
                                 F.substring("bytes", F.col("a.start") + 1, F.col("a.at") + LENGTH - F.col("a.start")).alias("part")), "around")
@@ -209,7 +223,9 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
     every = F.expr(f"shiftleft(1L, length(part) - {LENGTH - 1}) - 1")
     strings = F.when(F.col("doc") > F.col("first"), every).otherwise(F.col("strings"))
     compared = around.join(judged, ["h", "part_hash"]).select("doc", "text_hash", "start", strings.alias("strings")).where("strings <> 0")
-    repeats = whole.union(compared).groupBy("doc", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings"))
+    repeats = steps.keep(whole.union(compared).groupBy("doc", "text_hash")
+                         .agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings")), "repeats")
+    steps.drop("found", "around")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
