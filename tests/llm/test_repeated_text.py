@@ -55,3 +55,15 @@ def test_a_phrase_in_ever_new_surroundings_makes_no_large_group(spark, monkeypat
     rows = [(i, pick.choice(letters) + " a phrase that everybody writes at least once " + pick.choice(letters)) for i in range(600)]
     got = find_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((*r[:4], bytes(r[4])) for r in got) == sorted(brute(rows))
+
+
+def test_a_phrase_that_single_chunks_hold_often(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "DENSE", 20)
+    pick = random.Random(4)
+    # Made-up texts: one phrase between random letters, often in the first rows and rarely in the last ones.
+    letters = ["".join(pick.choices("abcdefghij", k=40)) for _ in range(150)]
+    phrase = " a phrase that everybody writes at least once "
+    rows = [(i, pick.choice(letters) + (phrase if i < 200 or i % 20 == 0 else " ") + pick.choice(letters)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    got = find_repeated_text(table).collect()
+    assert sorted((*r[:4], bytes(r[4])) for r in got) == sorted(brute(rows))
