@@ -1,12 +1,11 @@
-"""Link documents whose sets of word shingles are similar: a Jaccard join that treats small and large sets apart.
+"""Link documents whose sets of word shingles are similar: a Jaccard join over the rarest shingles of each set.
 
 1. Every text becomes its set of distinct shingles, as 61-bit hashes in one order for all
    documents: rare shingles first, those of widely shared passages last.
-2. Two sets of the wanted similarity share at least one shingle of their prefixes, and two if
-   the prefixes are one longer. Large sets are found by scanning inverted lists of single
-   prefix shingles. Small sets are found by equal subsets of two prefix shingles, far more
-   selective but many for a long prefix. The boundary is the size up to which subsets cost
-   less than the lists' measured lengths.
+2. Two sets of the wanted similarity share at least one shingle of their prefixes, so each
+   prefix shingle that several sets have is an inverted list of candidates. Lists, whole sets
+   and pairs are made in slices, one after another, so that their shuffles never fill the
+   disks together.
 3. Rare shingles come first, so the place of a first common shingle limits how many can
    follow; pairs below the wanted similarity mostly fail that bound, or one from sketches of
    a few bits per shingle. Only the rest is compared in full. In a list whose sets are
@@ -28,12 +27,13 @@ from pyspark.sql import functions as F
 from quotelake.executors import ship_by_value
 from quotelake.llm.byte_arrays import Hashes, lower_ascii, spaced_words, text_slices
 from quotelake.llm.components import connected_components
-from quotelake.llm.scratch import Steps, free_shuffles
+from quotelake.llm.scratch import Steps, free_shuffles, only_marked
 
 ship_by_value(__name__)
 
 COMMON_KEPT = 1 << 16  # shingles whose order is adjusted; which ones only affects speed
 ROUNDS = 8  # the last one compares everything that is left
+SLICES = 4  # a shuffle takes this fraction of the disk it would take in one piece
 SKETCH = 1024  # bits at least; more only make the comparison of sketches rule out more pairs
 ROWS = "doc_id long, text_hash long, n_shingles long, set_id long, shingles array<long>, sketch array<long>"
 
@@ -87,7 +87,7 @@ def differing_bits(one: Column, two: Column) -> Column:
 def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarray], percent: int | None = None) -> DataFrame:
     """One row per document (id, text_hash, text): its set's size, id (equal for equal sets) and ordered shingles.
 
-    With ``percent``, only the prefix that sets of this similarity must share two shingles of.
+    With ``percent``, only the prefix that sets of this similarity must share a shingle of.
     The shingles and their sketch are null where the same task has already given them for another document.
     """
     known, levels = common
@@ -107,7 +107,7 @@ def shingle_sets(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarr
                     key = int(Hashes(own).spans(np.array([0]), np.array([n]))[0] >> np.uint64(1)) if n else None
                     ids.append(key)
                     sizes.append(n)
-                    part = own if percent is None else own[:n + 2 + -n * percent // 100]
+                    part = own if percent is None else own[:n + 1 + -n * percent // 100]
                     known_set = key is None or key in seen
                     sets.append(None if known_set else part.astype(np.int64))
                     sketches.append(None if known_set else parity_sketch(own))
@@ -156,16 +156,10 @@ def merge_equal_lists(keys: DataFrame) -> DataFrame:
             .agg(F.max("most").alias("most")))
 
 
-def with_hashes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts whose ``text_hash`` is wanted. Few others are shuffled.
-
-    A bitmap of the wanted hashes goes to all tasks first. It has at most 2**18 words of 64 bits,
-    whatever the number of texts.
-    """
-    word, bit = F.shiftrightunsigned("text_hash", 46), F.expr("shiftleft(1L, cast(text_hash & 63 as int))")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = texts.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return marked.join(wanted.select("text_hash"), "text_hash", "left_semi").select(texts.columns)
+def slices(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """The rows in ``SLICES`` parts by ``column``; equal values stay together."""
+    for i in range(SLICES):
+        yield rows.where(F.pmod(F.xxhash64(column, F.lit("slice")), F.lit(SLICES)) == i)
 
 
 @free_shuffles
@@ -190,60 +184,34 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
     common = common_shingles(texts.select("text"), width)
     rows = keep(shingle_sets(texts, width, common, percent), "rows")
     sets = rows.where("shingles is not null")
-    missing = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)).cast("int")
-
-    # Inverted lists of single shingles. ``most``: how many shingles can be common if this is the first common one.
-    lists = keep(_shared(sets.select("set_id", "n_shingles", F.posexplode(F.slice("shingles", F.lit(1), missing + 1)).alias("at", "key"))
-                         .select("key", "set_id", "n_shingles", (F.col("n_shingles") - F.col("at")).alias("most"))), "lists")
-    boundary = small_set_boundary(*list_costs(lists), percent)
-
-    prefix = F.slice("shingles", F.lit(1), missing + 2)
-    small = sets.where((F.col("n_shingles") <= boundary) & (F.col("n_shingles") > 1))
-    subsets = (small.select("set_id", "n_shingles", F.posexplode(prefix).alias("at", "one"), prefix.alias("prefix"))
-               .select("set_id", "n_shingles", "at", "one", F.posexplode(F.slice("prefix", F.col("at") + 2, F.size("prefix"))).alias("after", "two"))
-               .select(F.xxhash64("one", "two").alias("key"), "set_id", "n_shingles", (F.col("n_shingles") - F.col("at") - F.col("after")).alias("most")))
-    # Sets just below the boundary can link with larger ones, so the lists hold them as well.
-    keys = lists.where(F.col("n_shingles") * 100 > boundary * percent).union(keep(_shared(subsets), "subsets")) if boundary else lists
-    keys = keep(merge_equal_lists(keys), "merged")
-    steps.drop("lists", "subsets")
-
-    def full_sets(wanted: DataFrame) -> DataFrame:
-        """The whole sets of the wanted ids, made again from one text each."""
+
+    # Inverted lists of prefix shingles. ``most``: how many shingles can be common if this is the first common one.
+    prefixes = (sets.select("set_id", "n_shingles", F.posexplode("shingles").alias("at", "key"))
+                .select("key", "set_id", "n_shingles", (F.col("n_shingles") - F.col("at")).alias("most")))
+    lists = steps.keep_parts((_shared(part) for part in slices(prefixes, "key")), "lists")
+    keys = keep(merge_equal_lists(lists), "merged")
+    steps.drop("lists")
+
+    def full_sets(wanted: DataFrame) -> Iterator[DataFrame]:
+        """The whole sets of the wanted ids and a few others, made again from one text each."""
         one = rows.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
-        own = with_hashes(texts, one).select("id", "text_hash", "text")
-        return (shingle_sets(own, width, common).where("shingles is not null").groupBy("set_id")
-                .agg(F.first("shingles").alias("shingles")))
+        for part in slices(one, "text_hash"):
+            own = only_marked(texts, part, "text_hash").select("id", "text_hash", "text")
+            yield (shingle_sets(own, width, common).where("shingles is not null").select("set_id", "shingles")
+                   .join(part.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
 
     sketches = sets.groupBy("set_id", "n_shingles").agg(F.first("sketch").alias("sketch"))
     found = compare_lists(keys, sketches, full_sets, percent, steps)
     of_set = connected_components(found).withColumnRenamed("vertex", "set_id")
-    grouped = rows.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
+    members = keep(rows.select("doc_id", "n_shingles", "set_id"), "members")
+    steps.drop_all_but("members")  # the result is read later, so only what it needs stays
+    grouped = members.join(of_set, "set_id", "left")
     group = F.coalesce("component", "set_id")
     smallest = grouped.where("set_id is not null").groupBy(group.alias("group")).agg(F.min("doc_id").alias("smallest"))
     return (grouped.withColumn("group", group).join(smallest, "group", "left")
             .select("doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")))
 
 
-def list_costs(lists: DataFrame, largest: int = 200) -> tuple[dict[int, int], dict[int, int]]:
-    """For each size of set up to ``largest``: rows read by scanning its sets' lists, and about how many sets there are."""
-    by_size = lists.groupBy("key", F.least("n_shingles", F.lit(largest)).alias("n")).count()
-    by_key = by_size.groupBy("key").agg(F.sum("count").alias("n_sets"), F.collect_list(F.struct("n", "count")).alias("sizes"))
-    reading = by_key.select("n_sets", F.inline("sizes")).where(F.col("n") < largest).groupBy("n").agg(F.sum(F.col("n_sets") * F.col("count")))
-    members = lists.where(F.col("n_shingles") < largest).groupBy("n_shingles").agg(F.approx_count_distinct("set_id"))
-    return dict(map(tuple, reading.collect())), dict(map(tuple, members.collect()))
-
-
-def small_set_boundary(reading: dict[int, int], members: dict[int, int], percent: int) -> int:
-    """The size up to which enumerating subsets of two costs less in total than reading the lists."""
-    best, boundary, total = 0, 0, 0
-    for n in sorted(members):
-        prefix = n - -(-n * percent // 100) + 2
-        total += members[n] * prefix * (prefix - 1) // 2 - reading.get(n, 0)
-        if total < best:
-            best, boundary = total, n
-    return boundary
-
-
 def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int, steps: Steps) -> DataFrame:
     """Links (a, b) between sets that connect all sets of the wanted similarity that share a key."""
     keep = steps.keep
@@ -261,7 +229,7 @@ def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int,
                 .select("a", "b", (F.col("gap") / F.col("size")).alias("gap")))
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        full = keep(full_sets(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()), f"{name}-sets")
+        full = steps.keep_parts(full_sets(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()), f"{name}-sets")
         a = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
         b = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
@@ -295,11 +263,10 @@ def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int,
         if not pairs:
             break
         if step and (pairs <= 8 * rows or pairs > 0.7 * last) or step == ROUNDS - 1:
-            one, two = groups.select("key", F.col("component").alias("c1")), groups.select("key", F.col("component").alias("c2"))
-            apart = one.join(two, "key").where("c1 < c2")
             a = open_keys.select("key", F.col("component").alias("c1"), F.col("set_id").alias("a"), F.col("n_shingles").alias("n"), F.col("most").alias("most_a"))
             b = open_keys.select("key", F.col("component").alias("c2"), F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("most").alias("most_b"))
-            new = connecting(keep(likely(enough(apart.join(a, ["key", "c1"]).join(b, ["key", "c2"]))), f"pairs-{step}"), f"links-{step}")
+            near = (likely(enough(part.join(b, "key").where("c1 < c2"))) for part in slices(a, "key"))
+            new = connecting(steps.keep_parts(near, f"pairs-{step}").distinct(), f"links-{step}")
             return new if links is None else links.union(new)
         last = pairs
         around = open_keys.where(F.col("component") != F.col("middle.component")).select(

@@ -2,6 +2,7 @@
 
 import random
 import re
+from glob import glob
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
 from quotelake.llm.near_copies import differing_bits, find_near_copies, parity_sketch
+from quotelake.session import shared_dir
 
 
 def groups(n, links):
@@ -87,3 +89,13 @@ def test_connected_components(spark):
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     expected = {i: g for i, g in enumerate(groups(401, links)) if any(i in x and x[0] != x[1] for x in links)}
     assert got == expected
+
+
+def test_shingles_leave_the_disk_with_the_search(spark):
+    """Made-up texts: only ids and sizes may stay for the result, which is read later."""
+    def folders():
+        return {f for f in glob(f"{shared_dir(spark)}/quotelake/near-copies-*/*")}
+    before = folders()
+    found = find_near_copies(spark.createDataFrame(corpus(4), "doc_id long, text string"))
+    left = [f for f in folders() - before if "shingles" in spark.read.parquet(f).columns or "key" in spark.read.parquet(f).columns]
+    assert left == [] and found.count() == len(corpus(4))
