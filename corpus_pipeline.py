@@ -22,6 +22,7 @@ from quotelake.llm.decontamination import find_passages
 from quotelake.llm.language_id import identify_languages, learn_languages
 from quotelake.llm.mixing import mix_sources, restore_order
 from quotelake.llm.near_copies import find_near_copies
+from quotelake.llm.scratch import Steps, free_shuffles
 from quotelake.llm.token_files import token_digests, write_token_files
 from quotelake.session import fresh_dir
 from quotelake.sources.files import read_table
@@ -65,9 +66,15 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mix_sources(docs).select(docs.columns)
 
 
+@free_shuffles
+def keep_in_order(docs: DataFrame) -> DataFrame:
+    """Ids, texts and places of a mixture, written down so that the shuffle behind them is gone before the next one."""
+    return Steps(docs.sparkSession, "corpus-order").keep(restore_order(docs).select("doc_id", "text", "mix_order"), "placed")
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    files = write_token_files(restore_order(docs), tokenizer_file, fresh_dir(spark, "corpus-tokens"), order=["mix_order"])
+    files = write_token_files(keep_in_order(docs), tokenizer_file, fresh_dir(spark, "corpus-tokens"), order=["mix_order"])
     return token_digests(files)
 
 
