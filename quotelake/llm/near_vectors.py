@@ -9,6 +9,9 @@ in tiles of bounded size. A tile first multiplies vectors rounded to 8-bit integ
 rounding error of each vector bounds the product's error, and only pairs whose product lies
 within that bound of the threshold are computed again in double precision.
 
+Cells are dealt to rounds that each shuffle a few copies of the table at most, so the disk
+needed grows with the number of vectors, though the number of comparisons grows faster.
+
 A tile returns its link counts and one link per vertex and component, not its pairs, and
 equal vectors are one vertex with a weight, so large groups of copies stay small.
 """
@@ -24,12 +27,14 @@ from pyspark.sql import functions as F
 
 from quotelake.executors import ship_by_value
 from quotelake.llm.components import connected_components
+from quotelake.llm.scratch import free_shuffles
 from quotelake.session import fresh_dir
 
 ship_by_value(__name__)
 
 TILE = 2048
 MOST_PIVOTS = 1024
+COPIES = 2  # of all vectors, which a round of cells may shuffle
 TILE_RESULT = "vertex long, n_links long, linked long"
 
 
@@ -69,6 +74,19 @@ def _roots(links: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray,
         x, y = new_x, new_y
 
 
+def rounds_of_cells(rows: dict[int, int], most: int) -> list[list[int]]:
+    """Cells in rounds of up to ``most`` rows together; a larger cell has a round of its own."""
+    rounds, filled = [[]], 0
+    for cell, n in sorted(rows.items()):
+        if rounds[-1] and filled + n > most:
+            rounds.append([])
+            filled = 0
+        rounds[-1].append(cell)
+        filled += n
+    return rounds
+
+
+@free_shuffles
 def find_near_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "vec_id",
                       vector_column: str = "embedding") -> DataFrame:
     """Return (vec_id, n_links, component_id, kept), one row per input row.
@@ -145,14 +163,15 @@ def _compare(distinct: DataFrame, width: int, n: int, least: float, folder: str)
     at_home = dict(visits.groupBy("home").count().collect())
     visitors = dict(visits.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect())
     parts = {c: (at_home.get(c, 0) // TILE + 1, m // (2 * TILE) + 1) for c, m in visitors.items() if at_home.get(c)}
-    size = spark.createDataFrame([(c, *p) for c, p in parts.items()], "cell int, home_parts int, visit_parts int")
     part = lambda count: F.pmod(F.xxhash64("vertex"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    home = (visits.select("vertex", "vector", "weight", F.col("home").alias("cell")).join(F.broadcast(size), "cell")
-            .select("cell", part("home_parts").alias("h"), every("visit_parts").alias("v"), "vertex", "vector", "weight", F.lit(True).alias("at_home"), F.lit(False).alias("away")))
-    visit_rows = (visits.select("vertex", "vector", "weight", "home", F.explode("cells").alias("cell")).join(F.broadcast(size), "cell")
-                  .select("cell", every("home_parts").alias("h"), part("visit_parts").alias("v"), "vertex", "vector", "weight", F.lit(False).alias("at_home"),
-                          (F.col("home") != F.col("cell")).alias("away")))
+    home = lambda size: (
+        visits.select("vertex", "vector", "weight", F.col("home").alias("cell")).join(F.broadcast(size), "cell")
+        .select("cell", part("home_parts").alias("h"), every("visit_parts").alias("v"), "vertex", "vector", "weight", F.lit(True).alias("at_home"), F.lit(False).alias("away")))
+    visitors_of = lambda size: (
+        visits.select("vertex", "vector", "weight", "home", F.explode("cells").alias("cell")).join(F.broadcast(size), "cell")
+        .select("cell", every("home_parts").alias("h"), part("visit_parts").alias("v"), "vertex", "vector", "weight", F.lit(False).alias("at_home"),
+                (F.col("home") != F.col("cell")).alias("away")))
 
     def tile(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -170,5 +189,9 @@ def _compare(distinct: DataFrame, width: int, n: int, least: float, folder: str)
                          "n_links": np.concatenate((links @ weights[own][y], from_away @ links)),
                          "linked": np.concatenate((roots_x, roots_y))})
 
-    home.union(visit_rows).groupBy("cell", "h", "v").applyInArrow(tile, TILE_RESULT).write.parquet(f"{folder}/links")
+    shuffled = {c: at_home[c] * v + visitors[c] * h for c, (h, v) in parts.items()}
+    for cells in rounds_of_cells(shuffled, COPIES * n):
+        size = spark.createDataFrame([(c, *parts[c]) for c in cells], "cell int, home_parts int, visit_parts int")
+        (home(size).union(visitors_of(size)).groupBy("cell", "h", "v").applyInArrow(tile, TILE_RESULT)
+         .write.mode("append").parquet(f"{folder}/links"))
     return spark.read.schema(TILE_RESULT).parquet(f"{folder}/links")

@@ -43,3 +43,11 @@ def test_undecided_pairs_are_computed_exactly():
 
 def test_empty_table(spark):
     assert nv.find_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_cells_are_dealt_to_rounds_of_bounded_size():
+    rows = {i: 10 + i % 7 for i in range(50)} | {99: 500}
+    rounds = nv.rounds_of_cells(rows, 100)
+    assert sorted(c for cells in rounds for c in cells) == sorted(rows)
+    assert all(sum(rows[c] for c in cells) <= 100 for cells in rounds if cells != [99])
+    assert len(rounds) < 12
