@@ -10,6 +10,9 @@ from quotelake.plans.portfolio import KEY, SERIES
 
 # Distinct days of a market's whole history, with room to spare.
 MOST_DAYS = 200_000
+# Holdings that may be sent to all tasks, and positions that a task can sort in memory.
+MOST_HOLDINGS = 500_000
+POSITIONS_PER_TASK = 1_000_000
 
 
 def _share_order(part: Column, whole: Column) -> list[Column]:
@@ -88,6 +91,41 @@ def change_attribution(positions: DataFrame) -> DataFrame:
         (F.try_divide(F.col("contribution").cast("double"), F.col("total").cast("double")) * 100).alias("contribution_pct"))
 
 
+def quote_change_attribution(quotes: DataFrame, holdings: DataFrame) -> DataFrame:
+    """``change_attribution`` of the positions of ``holdings`` at ``quotes``, without shuffling any position.
+
+    A portfolio's previous day is the latest earlier day on which one of its tickers was
+    quoted. So each day's tickers first learn their own latest earlier quote, in a table of
+    tickers and days that knows no portfolios. Dealt by day and joined with the holdings, it
+    has all that a portfolio's day needs in one task.
+    """
+    money = "decimal(38,2)"
+    held = holdings.groupBy(*SERIES, "ticker").agg(F.sum(F.col("quantity").cast("decimal(10,0)")).cast("decimal(10,0)").alias("quantity"))
+    prices = (quotes.join(F.broadcast(held.select("ticker").distinct()), "ticker", "left_semi")
+              .groupBy("ticker", "trade_date").agg(F.sum("price").cast("decimal(28,2)").alias("price")))
+    grid = prices.select("ticker").distinct().crossJoin(prices.select("trade_date").distinct())
+    quote = F.when(F.col("price").isNotNull(), F.struct("trade_date", "price"))
+    earlier = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = (grid.join(prices, ["ticker", "trade_date"], "left").withColumn("_last", F.last(quote, ignorenulls=True).over(earlier))
+             .where(F.col("price").isNotNull() | F.col("_last").isNotNull()))
+    holders = held.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+    n_positions = prices.groupBy("ticker").count().join(holders, "ticker").agg(F.sum(F.col("count") * F.col("n"))).first()[0] or 0
+    days = known.repartition(max(n_positions // POSITIONS_PER_TASK, 1) + quotes.sparkSession.sparkContext.defaultParallelism, "trade_date")
+    positions = days.join(broadcast_if_small(held, MOST_HOLDINGS), "ticker").select(
+        *KEY, "ticker", (F.col("price") * F.col("quantity")).cast(money).alias("position_value"),
+        F.col("_last.trade_date").alias("_last_date"), (F.col("_last.price") * F.col("quantity")).cast(money).alias("_last_value"))
+    day = Window.partitionBy(*KEY)
+    rows = positions.select("*", F.max("_last_date").over(day).alias("_previous"), F.sum("position_value").over(day).alias("_total"),
+                            F.count("position_value").over(day).alias("_quoted")).where("_quoted > 0")
+    rows = rows.withColumn("previous_value", F.when(F.col("_last_date") == F.col("_previous"), F.col("_last_value")))
+    zero = F.lit(0).cast(money)
+    change = F.when(F.col("_previous").isNull(), zero).otherwise(
+        F.coalesce("position_value", zero) - F.coalesce("previous_value", zero)).cast(money)
+    return (rows.where(F.col("position_value").isNotNull() | F.col("previous_value").isNotNull()).withColumn("contribution", change)
+            .select(*KEY, "ticker", "position_value", "previous_value", "contribution",
+                    (F.try_divide(F.col("contribution").cast("double"), F.col("_total").cast("double")) * 100).alias("contribution_pct")))
+
+
 def value_at_risk(returns: DataFrame, history: int = 250, least: int = 20, one_in: int = 20) -> DataFrame:
     """The return that one in ``one_in`` of the last ``history`` returns fell to or below, and whether the day's is lower.
 

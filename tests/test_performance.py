@@ -10,6 +10,7 @@ import pytest
 from quotelake.operators.joins import as_of
 from quotelake.plans import performance, restatements
 from quotelake.plans.aftershocks import find_aftershocks, reach_days, reach_km, surface_km
+from quotelake.plans.feed import complete_day_quotes
 from quotelake.plans.portfolio import portfolio_positions
 from quotelake.schemas import HOLDINGS, MESSAGES
 
@@ -89,6 +90,24 @@ def test_attribution_covers_holdings_that_appear_and_vanish(spark):
                    (day(1), "A"): (d(20), d(25), d(-5)), (day(1), "B"): (None, d(20), d(-20)), (day(1), "C"): (d(40), None, d(40))}
 
 
+def test_attribution_of_a_feed_shuffles_no_positions(spark):
+    """Made-up feed of random gaps: the same rows as from the positions, which no exchange has moved."""
+    rng = random.Random(8)
+    rows = []
+    for n in range(25):
+        for part in (0, 1):
+            body = {"tickers": [{"TICK": t, "PRICE": rng.randint(100, 999) / 100, "TS": day(n).isoformat()} for t in "ABCDE" if t == "E" or rng.random() < 0.4]}
+            rows.append(("quotes.t", part, n, day(n).isoformat(), json.dumps(body), dt.datetime(2000, 1, 3)))
+    messages = spark.createDataFrame(rows, MESSAGES)
+    holdings = spark.createDataFrame([("I", p, t, rng.randint(1, 9)) for p in ("AB", "BCD", "D", "ACE") for t in p], HOLDINGS)
+    found = performance.quote_change_attribution(complete_day_quotes(messages), holdings)
+    expected = performance.change_attribution(portfolio_positions(messages, holdings))
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    above_the_join = plan[:plan.index("Join Inner")]
+    assert "Repartition" not in above_the_join and "Aggregate" not in above_the_join
+
+
 def test_as_of_carries_the_latest_row_forward_within_its_group(spark):
     left = spark.createDataFrame([("a", 1), ("a", 5), ("a", 5), ("b", 9), (None, 3)], "g string, t int")
     right = spark.createDataFrame([("a", 5, "five"), ("a", 2, "two"), ("b", 10, "ten"), (None, 3, "none")], "g string, at int, v string")
