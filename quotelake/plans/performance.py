@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
+from quotelake.executors import ship_by_value
 from quotelake.operators.joins import as_of, broadcast_if_small
 from quotelake.plans.portfolio import KEY, SERIES
 
+ship_by_value(__name__)
+
 # Distinct days of a market's whole history, with room to spare.
 MOST_DAYS = 200_000
 # Holdings that may be sent to all tasks, and positions that a task can sort in memory.
@@ -126,18 +132,43 @@ def quote_change_attribution(quotes: DataFrame, holdings: DataFrame) -> DataFram
                     (F.try_divide(F.col("contribution").cast("double"), F.col("_total").cast("double")) * 100).alias("contribution_pct")))
 
 
+def least_before(values: np.ndarray, history: int, one_in: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each value: how many of up to ``history`` values lie before it, and the one that one in ``one_in`` of them doesn't exceed.
+
+    Where none lies before, the second result is infinite.
+    """
+    counts = np.minimum(np.arange(len(values)), history)
+    found = np.full(len(values), np.inf)
+    padded = np.concatenate((np.full(history, np.inf), values))  # what fills up a short history comes last in order
+    before = np.lib.stride_tricks.sliding_window_view(padded, history)[:len(values)]
+    places = -(-counts // one_in) - 1
+    for i in range(0, len(values), 4096):
+        of = places[i:i + 4096]
+        wanted = np.unique(of[of >= 0])
+        if len(wanted):
+            ordered = np.partition(before[i:i + 4096], wanted, axis=1)
+            found[i:i + 4096] = np.where(of >= 0, ordered[np.arange(len(of)), of], np.inf)
+    return counts, found
+
+
 def value_at_risk(returns: DataFrame, history: int = 250, least: int = 20, one_in: int = 20) -> DataFrame:
     """The return that one in ``one_in`` of the last ``history`` returns fell to or below, and whether the day's is lower.
 
     ``returns`` holds ``return_pct`` per portfolio and day. Days with fewer than ``least``
-    returns before them are left out. A day's history is a window of at most ``history`` rows.
+    returns before them are left out. A portfolio's returns, one a day, are handled together.
     """
-    w = Window.partitionBy(*SERIES).orderBy("trade_date").rowsBetween(-history, -1)
-    rows = returns.select(*KEY, "return_pct", F.sort_array(F.collect_list("return_pct").over(w)).alias("_past"))
-    rows = rows.withColumn("history_days", F.size("_past")).where(F.col("history_days") >= least)
-    place = F.ceil(F.col("history_days") / one_in).cast("int")
-    return rows.withColumn("var_pct", F.element_at("_past", place)).select(
-        *KEY, "return_pct", "history_days", "var_pct", (F.col("return_pct") < F.col("var_pct")).alias("breached"))
+    def of_portfolio(table: pa.Table) -> pa.Table:
+        table = table.sort_by("trade_date")
+        values = table["return_pct"].to_numpy()
+        counts, found = least_before(values, history, one_in)
+        for name, column in [("history_days", counts.astype(np.int32)), ("var_pct", found), ("breached", values < found)]:
+            table = table.append_column(name, pa.array(column))
+        return table.filter(pa.array(counts >= max(least, 1)))
+
+    rows = returns.select(*KEY, "return_pct")
+    kind = StructType([*rows.schema.fields, StructField("history_days", IntegerType()), StructField("var_pct", DoubleType()),
+                       StructField("breached", BooleanType())])
+    return rows.groupBy(*SERIES).applyInArrow(of_portfolio, kind)
 
 
 def fund_prices(navs: DataFrame) -> DataFrame:

@@ -145,3 +145,14 @@ def test_aftershocks_across_the_date_line_and_at_the_poles(spark):
     got = {r.quake_id: r.mainshock_id for r in find_aftershocks(quakes).collect()}
     assert got == {i: best[i][2] if i in best else None for i in range(400)}
     assert len(best) > 50
+
+
+def test_least_of_history_equals_sorting_each_history():
+    import numpy as np
+    from quotelake.plans.performance import least_before
+    values = np.round(np.random.default_rng(1).normal(size=5000), 1)  # many equal ones, more than one slice
+    counts, found = least_before(values, 250, 20)
+    for i in [*range(600), 4095, 4096, 4097, 4999]:
+        before = sorted(values[max(0, i - 250):i])
+        assert counts[i] == len(before)
+        assert found[i] == (before[-(-len(before) // 20) - 1] if before else np.inf)
