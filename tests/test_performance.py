@@ -156,3 +156,9 @@ def test_least_of_history_equals_sorting_each_history():
         before = sorted(values[max(0, i - 250):i])
         assert counts[i] == len(before)
         assert found[i] == (before[-(-len(before) // 20) - 1] if before else np.inf)
+
+
+def test_valuations_are_dealt_by_portfolio_once(spark, root):
+    from quotelake.jobs.portfolio import portfolio_valuation
+    plan = portfolio_valuation(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(investor_id") == 1
