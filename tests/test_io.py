@@ -160,3 +160,10 @@ def test_command_line_lists_every_job():
     from quotelake.__main__ import available_jobs
     jobs = available_jobs()
     assert "portfolio_valuation" in jobs and "quote_feed_valuation" in jobs and "feed_stream" not in jobs
+
+
+def test_topic_files_are_packed(spark, scratch):
+    from quotelake.sinks.topics import write_topic
+    write_topic(spark.createDataFrame([("t", None, "{}")], "topic string, key string, value string"), path=scratch)
+    files = spark.read.parquet(scratch).select("_metadata.file_name").collect()
+    assert files and all(f[0].endswith(".zstd.parquet") for f in files)
