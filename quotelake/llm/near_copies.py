@@ -6,13 +6,14 @@
    prefix shingle that several sets have is an inverted list of candidates. Lists, whole sets
    and pairs are made in slices, one after another, so that their shuffles never fill the
    disks together.
-3. Rare shingles come first, so the place of a first common shingle limits how many can
-   follow; pairs below the wanted similarity mostly fail that bound, or one from sketches of
-   a few bits per shingle. Only the rest is compared in full. In a list whose sets are
-   already connected there is nothing to find, so lists are first searched around one member
-   each, a different one in each round; what is left between separate components is compared
-   pair by pair. A group of near copies thus costs a few comparisons per document, and no
-   link between components is missed.
+3. Lists that share a member chosen by hash are one group, so that the many lists of a group of
+   near copies are searched once. Tasks compare the members of groups in blocks of bounded size:
+   rare shingles come first, so the place of a first common shingle limits how many can follow,
+   and sketches of a few bits per shingle limit it further. What a block returns doesn't grow
+   with its pairs but with its members: the closest pairs that connect all that may be similar.
+4. These pairs are compared in full. Then the groups are searched again for pairs that may be
+   similar and are not connected yet, which are few, and these are compared too. So no link
+   between components is missed.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.executors import ship_by_value
-from quotelake.llm.byte_arrays import Hashes, lower_ascii, spaced_words, text_slices
+from quotelake.llm.byte_arrays import Hashes, flat_ranges, lower_ascii, spaced_words, text_slices
 from quotelake.llm.components import connected_components
 from quotelake.llm.scratch import Steps, free_shuffles, only_marked
 
 ship_by_value(__name__)
 
 COMMON_KEPT = 1 << 16  # shingles whose order is adjusted; which ones only affects speed
-ROUNDS = 8  # the last one compares everything that is left
+BLOCK = 1024  # members of a group that are compared with as many others at a time
 SLICES = 4  # a shuffle takes this fraction of the disk it would take in one piece
 SKETCH = 1024  # bits at least; more only make the comparison of sketches rule out more pairs
 ROWS = "doc_id long, text_hash long, n_shingles long, set_id long, shingles array<long>, sketch array<long>"
@@ -149,11 +150,83 @@ def _shared(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(keep_runs, keys.schema)
 
 
-def merge_equal_lists(keys: DataFrame) -> DataFrame:
-    """One list for all keys that the same sets have, such as those of one passage. No pair is lost, as ``most`` is the largest."""
-    members = keys.groupBy("key").agg(F.bit_xor(F.xxhash64("set_id")).alias("members"))
-    return (keys.join(members, "key").groupBy(F.col("members").alias("key"), "set_id", "n_shingles")
-            .agg(F.max("most").alias("most")))
+def groups_of_lists(lists: DataFrame) -> DataFrame:
+    """One group for all lists with the same chosen member. No pair is lost, as ``most`` is the largest."""
+    chosen = lists.groupBy("key").agg(F.min_by("set_id", F.xxhash64("set_id", F.lit("chosen"))).alias("of"))
+    return lists.join(chosen, "key").groupBy("of", "set_id", "n_shingles").agg(F.max("most").alias("most"))
+
+
+def in_blocks(groups: DataFrame) -> DataFrame:
+    """Deal each group to blocks: any two members meet in one, on different sides or both on side 0."""
+    size = groups.groupBy("of").agg(F.floor(F.count(F.lit(1)) / BLOCK).cast("int").alias("last"))
+    own = F.pmod(F.xxhash64("set_id", F.lit("part")), F.col("last") + 1).cast("int")
+    dealt = groups.join(size, "of").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+    return dealt.select(F.xxhash64("of", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
+                        F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "set_id", "n_shingles", "most")
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by block, in tables of a few thousand that split no block."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        rows = pa.Table.from_batches(held)
+        last = int(np.searchsorted(rows["block"].to_numpy(), rows["block"][-1].as_py()))
+        if last >= BLOCK:
+            yield rows.slice(0, last)
+            held = rows.slice(last).combine_chunks().to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def pairs_in_blocks(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows of a block and different components that may be similar, and their differing bits per shingle."""
+    block, side, n, most, component = (rows[c].to_numpy() for c in ("block", "side", "n_shingles", "most", "component"))
+    sketches = rows["sketch"].combine_chunks()
+    words, flat = np.diff(sketches.offsets.to_numpy()), sketches.flatten().to_numpy().view(np.uint64)
+    first = np.cumsum(words) - words
+    after = np.searchsorted(block, block, "right")
+    partners = after - np.arange(len(block)) - 1
+    before = np.concatenate(([0], np.cumsum(partners)))
+    found, a = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    while a < len(block):
+        b = max(a + 1, int(np.searchsorted(before, before[a] + (1 << 20), "right")) - 1)
+        i, j = np.repeat(np.arange(a, b), partners[a:b]), flat_ranges(np.arange(a, b) + 1, partners[a:b])
+        able = ((side[i] != side[j]) | (side[i] == 0)) & (component[i] != component[j])
+        able &= np.minimum(most[i], most[j]) * (100 + percent) >= (n[i] + n[j]) * percent
+        i, j = i[able], j[able]
+        width = np.minimum(words[i], words[j])
+        for w in np.unique(width):
+            of_width = np.flatnonzero(width == w)
+            used = np.unique(np.concatenate((i[of_width], j[of_width])))
+            folded = np.stack([np.bitwise_xor.reduce(flat[first[k]:first[k] + words[k]].reshape(-1, w)) for k in used])
+            for c in range(0, len(of_width), max(1, (1 << 20) // w)):
+                k = of_width[c:c + max(1, (1 << 20) // w)]
+                x, y = i[k], j[k]
+                gap = np.bitwise_count(folded[np.searchsorted(used, x)] ^ folded[np.searchsorted(used, y)]).sum(1, dtype=np.int64)
+                size = n[x] + n[y]
+                near = (size - gap) * (100 + percent) >= 2 * percent * size
+                found.append((x[near], y[near], gap[near] / size[near]))
+        a = b
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def closest_connecting(i: np.ndarray, j: np.ndarray, gap: np.ndarray, n: int) -> np.ndarray:
+    """Which of the pairs connect all that the pairs connect, the closest first: fewer than ``n``, the number of rows."""
+    left = np.argsort(gap, kind="stable")
+    root, chosen = np.arange(n), [np.empty(0, np.int64)]
+    while len(left := left[root[i[left]] != root[j[left]]]):
+        ends = np.stack((root[i[left]], root[j[left]]), axis=1).ravel()
+        closest = left[np.unique(np.unique(ends, return_index=True)[1] // 2)]  # of each tree, to another one
+        chosen.append(closest)
+        x, y = root[i[closest]], root[j[closest]]
+        while (root[x] != root[y]).any():
+            low = np.minimum(root[x], root[y])
+            np.minimum.at(root, x, low)
+            np.minimum.at(root, y, low)
+        while (root[root] != root).any():
+            root = root[root]
+    return np.concatenate(chosen)
 
 
 def slices(rows: DataFrame, column: str) -> Iterator[DataFrame]:
@@ -189,7 +262,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
     prefixes = (sets.select("set_id", "n_shingles", F.posexplode("shingles").alias("at", "key"))
                 .select("key", "set_id", "n_shingles", (F.col("n_shingles") - F.col("at")).alias("most")))
     lists = steps.keep_parts((_shared(part) for part in slices(prefixes, "key")), "lists")
-    keys = keep(merge_equal_lists(lists), "merged")
+    groups = keep(groups_of_lists(lists), "groups")
     steps.drop("lists")
 
     def full_sets(wanted: DataFrame) -> Iterator[DataFrame]:
@@ -201,7 +274,7 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
                    .join(part.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
 
     sketches = sets.groupBy("set_id", "n_shingles").agg(F.first("sketch").alias("sketch"))
-    found = compare_lists(keys, sketches, full_sets, percent, steps)
+    found = compare_groups(groups, sketches, full_sets, percent, steps)
     of_set = connected_components(found).withColumnRenamed("vertex", "set_id")
     members = keep(rows.select("doc_id", "n_shingles", "set_id"), "members")
     steps.drop_all_but("members")  # the result is read later, so only what it needs stays
@@ -212,68 +285,43 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5,
             .select("doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")))
 
 
-def compare_lists(keys: DataFrame, sketches: DataFrame, full_sets, percent: int, steps: Steps) -> DataFrame:
-    """Links (a, b) between sets that connect all sets of the wanted similarity that share a key."""
+def compare_groups(groups: DataFrame, sketches: DataFrame, full_sets, percent: int, steps: Steps) -> DataFrame:
+    """Links (a, b) between sets that connect all sets of the wanted similarity that share a group."""
     keep = steps.keep
 
-    def enough(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs, from rows (a, n, most_a, b, m, most_b), that can be similar if the key is their first common one."""
-        return pairs.where(F.least("most_a", "most_b") * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b").distinct()
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sketches don't rule them out, with the number of bits that differ."""
-        a, b = (sketches.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"of_{x}")) for x in "ab")
-        size = F.col("n_a") + F.col("n_b")
-        return (pairs.join(a, "a").join(b, "b").select("a", "b", size.alias("size"), differing_bits(F.col("of_a"), F.col("of_b")).alias("gap"))
-                .where((F.col("size") - F.col("gap")) * (100 + percent) >= 2 * percent * F.col("size"))
-                .select("a", "b", (F.col("gap") / F.col("size")).alias("gap")))
-
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         full = steps.keep_parts(full_sets(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()), f"{name}-sets")
         a = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
         b = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
-        found = keep(pairs.select("a", "b").join(a, "a").join(b, "b")
+        found = keep(pairs.join(a, "a").join(b, "b")
                      .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b"), name)
         steps.drop(f"{name}-sets")
         return found
 
-    def connecting(pairs: DataFrame, name: str) -> DataFrame:
-        """Links that connect what all similar pairs would: each set's closest pair first, then those still apart."""
-        closest = keep(pairs.groupBy("a").agg(F.min_by("b", "gap").alias("b"))
-                       .union(pairs.groupBy("b").agg(F.min_by("a", "gap").alias("a")).select("a", "b")).distinct(), f"{name}-closest")
-        first = similar(closest, f"{name}-first")
-        of = keep(connected_components(first), f"{name}-components")
-        left = pairs.join(closest, ["a", "b"], "left_anti")
-        for x in "ab":
-            left = left.join(of.select(F.col("vertex").alias(x), F.col("component").alias(f"c_{x}")), x, "left")
-        apart = F.coalesce("c_a", "a") != F.coalesce("c_b", "b")
-        return first.union(similar(keep(left.where(apart).select("a", "b"), f"{name}-left"), f"{name}-others"))
-
-    links, of_set, last = None, None, None
-    for step in range(ROUNDS):
-        now = keys.withColumn("component", F.col("set_id")) if of_set is None else (
-            keys.join(of_set, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-        mixed = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.min_by(F.struct("set_id", "n_shingles", "most", "component"), F.xxhash64("set_id", F.lit(step))).alias("middle"))
-        open_keys = keep(now.join(mixed.where("low < high").select("key", "middle"), "key"), f"open-{step}")
-        groups = open_keys.groupBy("key", "component").count()
-        crossing = groups.groupBy("key").agg(((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"))
-        rows, pairs = open_keys.count(), crossing.agg(F.sum("pairs")).first()[0] or 0
-        if not pairs:
-            break
-        if step and (pairs <= 8 * rows or pairs > 0.7 * last) or step == ROUNDS - 1:
-            a = open_keys.select("key", F.col("component").alias("c1"), F.col("set_id").alias("a"), F.col("n_shingles").alias("n"), F.col("most").alias("most_a"))
-            b = open_keys.select("key", F.col("component").alias("c2"), F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("most").alias("most_b"))
-            near = (likely(enough(part.join(b, "key").where("c1 < c2"))) for part in slices(a, "key"))
-            new = connecting(steps.keep_parts(near, f"pairs-{step}").distinct(), f"links-{step}")
-            return new if links is None else links.union(new)
-        last = pairs
-        around = open_keys.where(F.col("component") != F.col("middle.component")).select(
-            F.col("middle.set_id").alias("a"), F.col("middle.n_shingles").alias("n"), F.col("middle.most").alias("most_a"),
-            F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("most").alias("most_b"))
-        new = similar(keep(likely(enough(around)), f"pairs-{step}"), f"links-{step}")
-        links = new if links is None else links.union(new)
-        of_set = keep(connected_components(links).withColumnRenamed("vertex", "set_id"), f"components-{step}")
-        steps.drop(f"open-{step}", f"pairs-{step}")
-    return links if links is not None else keys.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    def possible(members: DataFrame, connecting: bool) -> DataFrame:
+        """Pairs (a, b), a below b, that may be similar: all between components or, if ``connecting``, the closest that connect as much."""
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in whole_blocks(batches):
+                i, j, gap = pairs_in_blocks(rows, percent)
+                if connecting:
+                    chosen = closest_connecting(i, j, gap, len(rows))
+                    i, j = i[chosen], j[chosen]
+                of, block = rows["set_id"].to_numpy(), rows["block"].to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(of[i], of[j]), np.maximum(of[i], of[j]), block[i])], ["a", "b", "block"])
+
+        return (members.join(sketches.select("set_id", "sketch"), "set_id").repartition("block").sortWithinPartitions("block")
+                .mapInArrow(search, "a long, b long, block long"))
+
+    blocks = keep(in_blocks(groups), "blocks")
+    closest = keep(possible(blocks.withColumn("component", F.col("set_id")), connecting=True), "closest")
+    links = similar(closest.select("a", "b").distinct(), "links")
+    # Where all these pairs are similar, no other pair can connect more.
+    unlike = keep(closest.join(links, ["a", "b"], "left_anti"), "unlike")
+    if unlike.isEmpty():
+        return links
+    of_set = keep(connected_components(links).withColumnRenamed("vertex", "set_id"), "components")
+    again = (blocks.join(unlike.select("block").distinct(), "block", "left_semi").join(of_set, "set_id", "left")
+             .withColumn("component", F.coalesce("component", "set_id")))
+    others = keep(possible(again, connecting=False).select("a", "b").distinct().join(unlike, ["a", "b"], "left_anti"), "others")
+    return links.union(similar(others, "more-links"))

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.llm import near_copies
 from quotelake.llm.components import connected_components
 from quotelake.llm.near_copies import differing_bits, find_near_copies, parity_sketch
+from quotelake.llm.scratch import Steps
 from quotelake.session import shared_dir
 
 
@@ -99,3 +101,31 @@ def test_shingles_leave_the_disk_with_the_search(spark):
     found = find_near_copies(spark.createDataFrame(corpus(4), "doc_id long, text string"))
     left = [f for f in folders() - before if "shingles" in spark.read.parquet(f).columns or "key" in spark.read.parquet(f).columns]
     assert left == [] and found.count() == len(corpus(4))
+
+
+@pytest.mark.parametrize("block, most", [(1024, 5), (64, 15)])
+def test_a_large_group_of_near_copies_takes_few_comparisons_in_full(spark, monkeypatch, block, most):
+    """Made-up texts: one text with up to four words exchanged, so that most pairs share rare shingles but few are linked."""
+    pick = random.Random(6)
+    text = [f"w{i}" for i in range(150)]
+    docs = []
+    for i in range(400):
+        own = list(text)
+        for _ in range(pick.choice([1, 2, 3, 4])):
+            own[pick.randrange(150)] = f"x{pick.randrange(10**9)}"
+        docs.append((i, " ".join(own)))
+    compared = []
+
+    def counted(keep):
+        def run(*args):
+            kept = keep(*args)
+            if {"a", "b"} <= set(kept.columns):
+                compared.append(kept.count())
+            return kept
+        return run
+    for name in ("keep", "keep_parts"):
+        monkeypatch.setattr(Steps, name, counted(getattr(Steps, name)))
+    monkeypatch.setattr(near_copies, "BLOCK", block, raising=False)
+    got = [tuple(r) for r in find_near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()]
+    assert sorted(got) == sorted(brute(docs))
+    assert max(compared) < most * len(docs)
