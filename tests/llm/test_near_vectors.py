@@ -51,3 +51,12 @@ def test_cells_are_dealt_to_rounds_of_bounded_size():
     assert sorted(c for cells in rounds for c in cells) == sorted(rows)
     assert all(sum(rows[c] for c in cells) <= 100 for cells in rounds if cells != [99])
     assert len(rounds) < 12
+
+
+def test_evenly_spread_vectors_are_copied_to_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nv, "TILE", 128)
+    copies, deal = [], nv.rounds_of_cells
+    monkeypatch.setattr(nv, "rounds_of_cells", lambda rows, most: copies.append(sum(rows.values())) or deal(rows, most))
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(2000, 64)).tolist()))
+    assert nv.find_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("n_links > 0").count() == 0
+    assert copies[0] < 9 * len(rows)
